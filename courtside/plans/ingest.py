@@ -22,6 +22,7 @@ from courtside.functions.expressions import (
 )
 from courtside.operators.box_scores import TEAM_TOTALS_ID
 from courtside.operators.merge import merge_latest, path_exists, read_current
+from courtside.plans import sql_text, team_seasons
 from courtside.plans.team_seasons import build_team_season_stats
 from courtside.session import processed_root, scratch_path, use_utc
 from courtside.sources import catalog, raw
@@ -242,3 +243,33 @@ def incremental_season_refresh(
     use_utc(spark)
     games = raw.read_declared(spark, source_dir, raw.GAMES)
     return incremental_refresh(spark, games, work_dir or scratch_path(spark, "incremental"), cutoff)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_GAME_OK = (
+    "game_date IS NOT NULL AND regexp_full_match(game_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+    "AND try_strptime(game_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND season_type IS NOT NULL"
+)
+_BOX_OK = f"gameDate IS NOT NULL AND {sql_text.tipoff_parses('gameDate')} AND gameType IS NOT NULL"
+
+INGEST_GAMES_SQL = (
+    f"SELECT count(*) FILTER (WHERE {_GAME_OK}) AS accepted_rows, "
+    f"count(*) FILTER (WHERE NOT ({_GAME_OK})) AS quarantined_rows, "
+    f"count(DISTINCT game_id) FILTER (WHERE {_GAME_OK}) AS accepted_games FROM games_detail"
+)
+
+INGEST_BOX_SCORES_SQL = (
+    f"SELECT count(*) FILTER (WHERE {_BOX_OK}) AS accepted_rows, "
+    f"count(*) FILTER (WHERE NOT ({_BOX_OK})) AS quarantined_rows, "
+    f"count(DISTINCT gameId) FILTER (WHERE {_BOX_OK}) AS accepted_games, "
+    f"count(DISTINCT personId) FILTER (WHERE {_BOX_OK} AND personId <> 0) AS accepted_players "
+    "FROM player_statistics"
+)
+
+UPSERT_GAMES_SQL = sql_text.CURRENT_GAMES
+UPSERT_BOX_SCORES_SQL = sql_text.CURRENT_BOX_SCORES
+
+INCREMENTAL_SEASON_REFRESH_SQL = team_seasons.TEAM_SEASON_STATS_SQL.replace(
+    "games_detail", f"({sql_text.CURRENT_GAMES})"
+).replace(f"FROM (({sql_text.CURRENT_GAMES}))", f"FROM ({sql_text.CURRENT_GAMES})")

@@ -27,6 +27,7 @@ from courtside.functions.expressions import (
 from courtside.functions.text import nfc
 from courtside.operators.box_scores import TEAM_TOTALS_ID, played, season_of_game
 from courtside.operators.deliveries import latest_per_key
+from courtside.plans import sql_text
 from courtside.session import use_utc
 from courtside.sources import raw
 
@@ -499,3 +500,152 @@ def roster_gaps(box: DataFrame, players: DataFrame) -> DataFrame:
 
 def roster_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster_gaps(raw.read_box_scores(spark, source_dir), raw.read_players(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LINES = f"({sql_text.CURRENT_LINES})"
+_PLAYED = f"({sql_text.PLAYED})"
+_REG = f"({sql_text.REGULAR_PLAYED})"
+_SEASON_LINES = (
+    "(SELECT personId, season, count(DISTINCT gameId) AS games, sum(points) AS points, "
+    f"sum(reboundsTotal) AS rebounds, sum(assists) AS assists FROM {_REG} GROUP BY personId, season)"
+)
+
+DNP_REASONS_SQL = (
+    "SELECT season, reason, count(*) AS row_count, count(DISTINCT personId) AS players, "
+    f"CAST(sum(CASE WHEN length(comment) > {LONG_NOTE_CHARS} THEN 1 ELSE 0 END) AS BIGINT) AS long_notes "
+    "FROM (SELECT *, trim(CASE WHEN strpos(comment, ' - ') = 0 THEN comment "
+    "WHEN strpos(substr(comment, strpos(comment, ' - ') + 3), ' - ') = 0 THEN comment "
+    "ELSE substr(comment, 1, strpos(comment, ' - ') + 1 + strpos(substr(comment, strpos(comment, ' - ') + 3), ' - ')) END) AS reason "
+    f"FROM {_LINES} WHERE points IS NULL AND comment IS NOT NULL) GROUP BY season, reason"
+)
+
+GAME_TOP_SCORERS_SQL = (
+    "SELECT gameId, max(points) AS top_points, count(*) AS scorers, min(personId) AS top_personId "
+    f"FROM (SELECT *, max(points) OVER (PARTITION BY gameId) AS top FROM {_PLAYED}) "
+    "WHERE points = top GROUP BY gameId"
+)
+
+PLAYER_CAREER_TOTALS_SQL = (
+    "SELECT personId, CAST(sum(games) AS BIGINT) AS games, count(*) AS seasons, "
+    "min(season) AS first_season, max(season) AS last_season, CAST(sum(points) AS BIGINT) AS points, "
+    "CAST(sum(rebounds) AS BIGINT) AS rebounds, CAST(sum(assists) AS BIGINT) AS assists, "
+    f"sum(points) / sum(games) AS ppg FROM {_SEASON_LINES} GROUP BY personId"
+)
+
+
+def _nz(n: str, d: str) -> str:
+    return f"CASE WHEN {d} <> 0 THEN CAST({n} AS DOUBLE) / {d} END"
+
+
+PLAYER_SEASON_TOTALS_SQL = (
+    "SELECT personId, season, games, minutes, points, fgm, fga, fg3m, fg3a, ftm, fta, "
+    f"{_nz('fgm', 'fga')} AS fg_pct, {_nz('fg3m', 'fg3a')} AS fg3_pct, {_nz('ftm', 'fta')} AS ft_pct, "
+    f"{_nz('points', '(2 * (fga + 0.44 * fta))')} AS ts_pct FROM ("
+    "SELECT personId, season, count(DISTINCT gameId) AS games, sum(numMinutes) AS minutes, "
+    "CAST(sum(points) AS BIGINT) AS points, CAST(sum(fieldGoalsMade) AS BIGINT) AS fgm, "
+    "CAST(sum(fieldGoalsAttempted) AS BIGINT) AS fga, CAST(sum(threePointersMade) AS BIGINT) AS fg3m, "
+    "CAST(sum(threePointersAttempted) AS BIGINT) AS fg3a, CAST(sum(freeThrowsMade) AS BIGINT) AS ftm, "
+    f"CAST(sum(freeThrowsAttempted) AS BIGINT) AS fta FROM {_REG} GROUP BY personId, season)"
+)
+
+SEASON_LEADERS_SQL = (
+    "SELECT season, metric, personId, CAST(leader_rank AS INTEGER) AS leader_rank, games, per_game FROM ("
+    "SELECT *, rank() OVER (PARTITION BY season, metric ORDER BY per_game DESC) AS leader_rank FROM ("
+    "SELECT season, 'points' AS metric, personId, games, CAST(points AS DOUBLE) / games AS per_game "
+    f"FROM {_SEASON_LINES} WHERE games >= {QUALIFYING_GAMES} UNION ALL "
+    "SELECT season, 'rebounds', personId, games, CAST(rebounds AS DOUBLE) / games "
+    f"FROM {_SEASON_LINES} WHERE games >= {QUALIFYING_GAMES} UNION ALL "
+    "SELECT season, 'assists', personId, games, CAST(assists AS DOUBLE) / games "
+    f"FROM {_SEASON_LINES} WHERE games >= {QUALIFYING_GAMES}) WHERE per_game IS NOT NULL) "
+    f"WHERE leader_rank <= {LEADERS}"
+)
+
+PLAYER_GAME_HIGHS_SQL = (
+    "SELECT personId, season, max(points) AS high_points, count(*) AS high_games, "
+    "min(gameId) AS high_game_id FROM (SELECT *, max(points) OVER (PARTITION BY personId, season) AS top "
+    f"FROM {_PLAYED}) WHERE points = top GROUP BY personId, season"
+)
+
+DOUBLE_DOUBLES_SQL = (
+    "SELECT personId, season, count(*) AS games, "
+    "CAST(sum(CASE WHEN tens >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS double_doubles, "
+    "CAST(sum(CASE WHEN tens >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS triple_doubles FROM ("
+    "SELECT *, (CASE WHEN points >= 10 THEN 1 ELSE 0 END) + (CASE WHEN reboundsTotal >= 10 THEN 1 ELSE 0 END)"
+    " + (CASE WHEN assists >= 10 THEN 1 ELSE 0 END) + (CASE WHEN steals >= 10 THEN 1 ELSE 0 END)"
+    f" + (CASE WHEN blocks >= 10 THEN 1 ELSE 0 END) AS tens FROM {_REG}) GROUP BY personId, season"
+)
+
+PLAYER_PER36_SQL = (
+    "SELECT personId, season, minutes, 36.0 * pts / minutes AS pts_per36, "
+    "36.0 * reb / minutes AS reb_per36, 36.0 * ast / minutes AS ast_per36 FROM ("
+    "SELECT personId, season, sum(numMinutes) AS minutes, sum(points) AS pts, sum(reboundsTotal) AS reb, "
+    f"sum(assists) AS ast FROM {_REG} WHERE numMinutes IS NOT NULL GROUP BY personId, season) "
+    f"WHERE minutes >= {MIN_PER36_MINUTES}"
+)
+
+PLAYER_TEAM_STINTS_SQL = (
+    "SELECT personId, season, CAST(len(teams) AS INTEGER) AS team_count, teams FROM ("
+    "SELECT personId, season, list_sort(list(DISTINCT playerteamCity || ' ' || playerteamName) "
+    "FILTER (WHERE playerteamCity IS NOT NULL AND playerteamName IS NOT NULL)) AS teams "
+    f"FROM {_LINES} GROUP BY personId, season) WHERE len(teams) > 1"
+)
+
+PLAYER_AGE_PROFILE_SQL = (
+    "SELECT age, count(DISTINCT personId) AS players, count(*) AS games, avg(points) AS avg_points FROM ("
+    "SELECT r.personId, r.points, CAST(year(d) - year(p.birthdate) - CASE WHEN month(d) < month(p.birthdate) "
+    "OR (month(d) = month(p.birthdate) AND day(d) < day(p.birthdate)) THEN 1 ELSE 0 END AS INTEGER) AS age "
+    f"FROM (SELECT *, CAST(substr(gameDate, 1, 10) AS DATE) AS d FROM {_REG} "
+    f"WHERE {sql_text.tipoff_parses('gameDate')}) r JOIN players p ON r.personId = p.personId) GROUP BY age"
+)
+
+PLAYER_ROLLING_POINTS_SQL = (
+    "SELECT gameId, personId, home, season, points, "
+    "avg(points) OVER w AS rolling_avg, CAST(count(points) OVER w AS INTEGER) AS window_games "
+    f"FROM (SELECT *, {sql_text.utc_of_tipoff('gameDate')} AS tip FROM {_PLAYED} "
+    f"WHERE {sql_text.tipoff_parses('gameDate')}) "
+    "WINDOW w AS (PARTITION BY personId, season ORDER BY tip, gameId ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"
+)
+
+PLAYER_CONSISTENCY_SQL = (
+    "SELECT personId, season, games, mean_points, sd_points, "
+    "CASE WHEN mean_points <> 0 THEN sd_points / mean_points END AS cv FROM ("
+    "SELECT personId, season, count(*) AS games, avg(points) AS mean_points, "
+    f"stddev_samp(points) AS sd_points FROM {_REG} GROUP BY personId, season) "
+    f"WHERE games >= {QUALIFYING_GAMES}"
+)
+
+PLAYER_SEASON_PERCENTILE_SQL = (
+    "SELECT personId, season, ppg, percent_rank() OVER (PARTITION BY season ORDER BY ppg) AS pct_rank "
+    f"FROM (SELECT personId, season, CAST(points AS DOUBLE) / games AS ppg FROM {_SEASON_LINES} "
+    f"WHERE games >= {QUALIFYING_GAMES})"
+)
+
+ROOKIE_SEASONS_SQL = (
+    "SELECT personId, season AS first_season, games, CAST(points AS DOUBLE) / games AS ppg FROM "
+    f"{_SEASON_LINES} QUALIFY row_number() OVER (PARTITION BY personId ORDER BY season) = 1"
+)
+
+PLAYER_YEAR_OVER_YEAR_SQL = (
+    "SELECT a.personId, a.season, a.games, a.ppg, b.ppg AS prev_ppg, a.ppg - b.ppg AS delta FROM "
+    f"(SELECT personId, season, games, CAST(points AS DOUBLE) / games AS ppg FROM {_SEASON_LINES}) a "
+    f"LEFT JOIN (SELECT personId, season, CAST(points AS DOUBLE) / games AS ppg FROM {_SEASON_LINES}) b "
+    "ON a.personId = b.personId AND b.season = a.season - 1"
+)
+
+PLAYER_NAME_VARIANTS_SQL = (
+    "SELECT v.personId, v.spellings, v.normalized_spellings, p.firstName AS player_first, "
+    "p.lastName AS player_last FROM (SELECT personId, count(*) AS spellings, "
+    "count(DISTINCT (lower(regexp_replace(nfc_normalize(coalesce(firstName, '')), '^\\s+|\\s+$', '', 'g')), "
+    "lower(regexp_replace(nfc_normalize(coalesce(lastName, '')), '^\\s+|\\s+$', '', 'g')))) AS normalized_spellings "
+    "FROM (SELECT DISTINCT personId, firstName, lastName FROM player_statistics WHERE personId <> 0) "
+    "GROUP BY personId HAVING count(*) > 1) v LEFT JOIN players p ON v.personId = p.personId"
+)
+
+ROSTER_COVERAGE_SQL = (
+    "SELECT coalesce(b.personId, p.personId) AS personId, p.personId IS NOT NULL AS in_players, "
+    "coalesce(b.box_rows, 0) AS box_rows FROM (SELECT personId, count(*) AS box_rows FROM player_statistics "
+    "WHERE personId <> 0 GROUP BY personId) b FULL OUTER JOIN (SELECT DISTINCT personId FROM players) p "
+    "ON b.personId = p.personId WHERE b.personId IS NULL OR p.personId IS NULL"
+)

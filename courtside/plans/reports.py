@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.expressions import round_half_up_1
 from courtside.functions.metrics import PLAYER_SEASON_KEYS
+from courtside.plans import player_seasons, sql_text, team_seasons
 from courtside.plans.player_seasons import build_player_season_stats
 from courtside.plans.team_seasons import team_season_stats_view
 from courtside.session import use_utc
@@ -112,3 +113,40 @@ def top_scorers(spark: SparkSession, source_dir: str, n: int = TOP_SCORERS_LIMIT
         raw.read_box_scores(spark, source_dir), raw.read_games(spark, source_dir)
     )
     return top_rows_by_points(table, n)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TEAM = f"({team_seasons.TEAM_SEASON_STATS_SQL})"
+_PLAYER = f"({player_seasons.PLAYER_SEASON_STATS_SQL})"
+
+LEAGUE_SUMMARY_SQL = (
+    "SELECT count(DISTINCT team) AS total_teams, count(DISTINCT season) AS total_seasons, "
+    f"max(season) AS latest_season FROM {_TEAM}"
+)
+
+DISTINCT_SEASONS_SQL = (
+    f"SELECT DISTINCT season FROM {_TEAM} WHERE season IS NOT NULL ORDER BY season DESC"
+)
+
+LEAGUE_PPG_TREND_SQL = (
+    f"SELECT season, {sql_text.round_half_up_1('avg(CAST(team_pts AS DOUBLE))')} AS avg_ppg "
+    f"FROM {_TEAM} GROUP BY season ORDER BY season"
+)
+
+TOP_SCORERS_SQL = (
+    f"SELECT * FROM {_PLAYER} ORDER BY \"PTS\" DESC NULLS LAST, season ASC NULLS LAST, "
+    "firstName ASC NULLS LAST, lastName ASC NULLS LAST, personId ASC NULLS LAST, "
+    f"gameType ASC NULLS LAST LIMIT {TOP_SCORERS_LIMIT}"
+)
+
+TEAM_STANDINGS_SQL = (
+    "SELECT team_name, season, wins, losses, total_games, "
+    f"{sql_text.round_half_up_1('CAST(wins AS DOUBLE) * 100 / total_games')} AS win_pct, "
+    f"{sql_text.round_half_up_1('team_pts')} AS ppg, "
+    f"{sql_text.round_half_up_1('opponent_pts')} AS opp_ppg, "
+    f"{sql_text.round_half_up_1('CAST(team_pts AS DOUBLE) - CAST(opponent_pts AS DOUBLE)')} AS point_diff "
+    f"FROM {_TEAM} WHERE CAST(season AS VARCHAR) LIKE '%' "
+    "ORDER BY season DESC NULLS LAST, wins DESC NULLS LAST, season_id ASC NULLS LAST, "
+    "team ASC NULLS LAST, team_name ASC NULLS LAST"
+)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from courtside.functions.expressions import start_year_of_game, try_instant
 from courtside.operators.box_scores import TEAM_TOTALS_ID
 from courtside.operators.merge import merge_latest, path_exists, read_current
+from courtside.plans import sql_text
 from courtside.plans.ingest import PARTITION, upsert
 from courtside.session import checkpoint_root, scratch_path, use_utc
 from courtside.sources import catalog, raw
@@ -313,3 +314,43 @@ def live_scoring_leaders(
         .where(F.col("leader_rank") <= top)
         .select(F.col("season").cast("int").alias("season"), "personId", "points", "games", "leader_rank")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+BOX_SCORE_STREAM_INGEST_SQL = sql_text.CURRENT_BOX_SCORES
+GAMES_STREAM_INGEST_SQL = sql_text.CURRENT_GAMES
+
+LIVE_TEAM_STANDINGS_SQL = (
+    "WITH g AS (SELECT * FROM (" + sql_text.CURRENT_GAMES + ") WHERE wl_home IS NOT NULL AND wl_away IS NOT NULL), "
+    "s AS (SELECT season_id, team_abbreviation_home AS team, wl_home AS wl FROM g UNION ALL "
+    "SELECT season_id, team_abbreviation_away, wl_away FROM g) "
+    "SELECT season_id, team, count(*) AS games, CAST(sum(CASE WHEN wl = 'W' THEN 1 ELSE 0 END) AS BIGINT) AS wins, "
+    "CAST(sum(CASE WHEN wl = 'L' THEN 1 ELSE 0 END) AS BIGINT) AS losses FROM s GROUP BY season_id, team"
+)
+
+LATE_ARRIVAL_MONITOR_SQL = (
+    "WITH r AS (SELECT CAST(loaded_at AS DATE) AS load_date, CASE WHEN "
+    + sql_text.tipoff_parses("gameDate")
+    + " THEN (epoch_us(loaded_at) - epoch_us("
+    + sql_text.utc_of_tipoff("gameDate")
+    + ")) / 3600000000.0 END AS h FROM player_statistics) "
+    f"SELECT load_date, count(*) AS row_count, CAST(sum(CASE WHEN h > {LATE_HOURS} THEN 1 ELSE 0 END) AS BIGINT) "
+    "AS late_rows, max(h) AS max_delay_hours FROM r GROUP BY load_date"
+)
+
+LOAD_VOLUME_WINDOWS_SQL = (
+    "SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS row_count, "
+    "count(DISTINCT gameId) AS games, count(DISTINCT CASE WHEN personId <> 0 THEN personId END) AS players "
+    "FROM player_statistics GROUP BY ALL"
+)
+
+LIVE_SCORING_LEADERS_SQL = (
+    "WITH t AS (SELECT " + sql_text.game_season("gameId") + " AS season, personId, "
+    "CAST(sum(points) AS BIGINT) AS points, count(DISTINCT gameId) AS games FROM ("
+    + sql_text.CURRENT_BOX_SCORES
+    + ") WHERE gameId // 10000000000000 = 2 AND personId <> 0 AND points IS NOT NULL GROUP BY ALL) "
+    "SELECT season, personId, points, games, leader_rank FROM (SELECT *, "
+    "CAST(rank() OVER (PARTITION BY season ORDER BY points DESC) AS INTEGER) AS leader_rank FROM t) "
+    f"WHERE leader_rank <= {LEADERS}"
+)

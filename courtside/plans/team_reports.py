@@ -17,6 +17,7 @@ from courtside.functions.expressions import local_datetime, round_half_up_1, sea
 from courtside.functions.metrics import TEAM_METRICS
 from courtside.operators.deliveries import latest_per_key
 from courtside.operators.team_games import finished_team_games
+from courtside.plans import sql_text, team_seasons
 from courtside.plans.team_seasons import team_season_stats_view
 from courtside.session import use_utc
 from courtside.sources import raw
@@ -289,3 +290,114 @@ def scoring_percentiles(tg: DataFrame, percents: tuple[int, ...] = (10, 50, 90))
 
 def team_scoring_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring_percentiles(_team_games(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TG = f"({sql_text.FINISHED_TEAM_GAMES})"
+_DATED = f"(SELECT *, CAST(game_date AS TIMESTAMP) AS d FROM {_TG} WHERE game_date IS NOT NULL)"
+
+HOME_AWAY_SPLITS_SQL = (
+    "SELECT season_id, team, location, count(*) AS games, CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS wins, "
+    "count(*) - CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS losses, avg(points_for) AS avg_points_for, "
+    f"avg(points_against) AS avg_points_against FROM {_TG} GROUP BY season_id, team, location"
+)
+
+HEAD_TO_HEAD_SQL = (
+    "SELECT season_id, team, opponent, count(*) AS games, CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS wins, "
+    "count(*) - CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS losses, "
+    "CAST(sum(points_for) AS BIGINT) AS points_for, CAST(sum(points_against) AS BIGINT) AS points_against "
+    f"FROM {_TG} GROUP BY season_id, team, opponent"
+)
+
+CONFERENCE_STANDINGS_SQL = (
+    "WITH rec AS (SELECT season_id, team, CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS wins, "
+    "count(*) - CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS losses "
+    f"FROM {_TG} WHERE season_id // 10000 = 2 GROUP BY season_id, team), "
+    "c AS (SELECT r.*, t.conference, CAST(r.wins AS DOUBLE) / (r.wins + r.losses) AS win_pct "
+    "FROM rec r LEFT JOIN teams t ON r.team = t.abbreviation), "
+    "ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY season_id, conference ORDER BY win_pct DESC) AS INTEGER) "
+    "AS conf_rank FROM c), "
+    "lead AS (SELECT *, max(CASE WHEN conf_rank = 1 THEN wins END) OVER (PARTITION BY season_id, conference) "
+    "AS lw FROM ranked), "
+    "lead2 AS (SELECT *, max(CASE WHEN conf_rank = 1 AND wins = lw THEN losses END) "
+    "OVER (PARTITION BY season_id, conference) AS ll FROM lead) "
+    "SELECT season_id, conference, team, wins, losses, win_pct, conf_rank, "
+    "((lw - wins) + (losses - ll)) / 2.0 AS games_behind FROM lead2"
+)
+
+TEAM_WIN_STREAKS_SQL = (
+    "WITH s AS (SELECT *, row_number() OVER (PARTITION BY season_id, team ORDER BY d, game_id) "
+    "- row_number() OVER (PARTITION BY season_id, team, win ORDER BY d, game_id) AS run "
+    f"FROM {_DATED}), runs AS (SELECT season_id, team, win, run, count(*) AS len FROM s "
+    "GROUP BY season_id, team, win, run) "
+    "SELECT season_id, team, CAST(sum(len) AS BIGINT) AS games, "
+    "CAST(coalesce(max(CASE WHEN win THEN len END), 0) AS INTEGER) AS longest_win_streak, "
+    "CAST(coalesce(max(CASE WHEN NOT win THEN len END), 0) AS INTEGER) AS longest_loss_streak "
+    "FROM runs GROUP BY season_id, team"
+)
+
+TEAM_ROLLING_FORM_SQL = (
+    "SELECT game_id, team, season_id, CAST(count(*) OVER w AS INTEGER) AS prior_games, "
+    "CAST(coalesce(sum(CAST(win AS INTEGER)) OVER w, 0) AS INTEGER) AS prior_wins "
+    f"FROM {_DATED} WINDOW w AS (PARTITION BY season_id, team ORDER BY d, game_id "
+    f"ROWS BETWEEN {FORM_GAMES} PRECEDING AND 1 PRECEDING)"
+)
+
+BACK_TO_BACK_RESULTS_SQL = (
+    f"WITH r AS (SELECT *, CAST(d AS DATE) AS day FROM {_DATED}), "
+    "days AS (SELECT DISTINCT team, day + 1 AS day FROM r), "
+    "f AS (SELECT r.*, days.team IS NOT NULL AS b2b FROM r LEFT JOIN days ON r.team = days.team AND r.day = days.day) "
+    "SELECT season_id, team, CAST(sum(CAST(b2b AS INTEGER)) AS BIGINT) AS b2b_games, "
+    "CAST(sum(CASE WHEN b2b AND win THEN 1 ELSE 0 END) AS BIGINT) AS b2b_wins, "
+    "CAST(sum(CAST(NOT b2b AS INTEGER)) AS BIGINT) AS other_games, "
+    "CAST(sum(CASE WHEN NOT b2b AND win THEN 1 ELSE 0 END) AS BIGINT) AS other_wins "
+    "FROM f GROUP BY season_id, team"
+)
+
+MARGIN_DISTRIBUTION_SQL = (
+    "WITH g AS (SELECT season_id, abs(pts_home - pts_away) AS m FROM (" + sql_text.CURRENT_GAMES + ") "
+    "WHERE wl_home IS NOT NULL AND pts_home IS NOT NULL AND pts_away IS NOT NULL), "
+    "b AS (SELECT season_id, CASE WHEN m = 0 THEN '0' WHEN m <= 3 THEN '1-3' WHEN m <= 10 THEN '4-10' "
+    "WHEN m <= 20 THEN '11-20' ELSE '21+' END AS bucket, count(*) AS games FROM g GROUP BY ALL) "
+    "SELECT season_id, bucket, games, games / sum(games) OVER (PARTITION BY season_id) AS share FROM b"
+)
+
+LEAGUE_SEASON_AVERAGES_SQL = (
+    "SELECT season_id, count(*) AS games, "
+    + ", ".join(
+        f"CASE WHEN count({m}_home) + count({m}_away) > 0 THEN "
+        f"(coalesce(sum({m}_home), 0) + coalesce(sum({m}_away), 0)) / (count({m}_home) + count({m}_away)) END "
+        f"AS avg_{m}"
+        for m in TEAM_METRICS
+    )
+    + " FROM (" + sql_text.CURRENT_GAMES + ") GROUP BY season_id"
+)
+
+CLOSE_GAME_RECORDS_SQL = (
+    "SELECT season_id, team, close_games, close_wins, "
+    "CASE WHEN close_games > 0 THEN CAST(close_wins AS DOUBLE) / close_games END AS close_win_pct FROM ("
+    f"SELECT season_id, team, CAST(sum(CASE WHEN abs(points_for - points_against) <= {CLOSE_MARGIN} "
+    "THEN 1 ELSE 0 END) AS BIGINT) AS close_games, "
+    f"CAST(sum(CASE WHEN abs(points_for - points_against) <= {CLOSE_MARGIN} AND win THEN 1 ELSE 0 END) "
+    f"AS BIGINT) AS close_wins FROM {_TG} GROUP BY season_id, team)"
+)
+
+TEAM_METRIC_RANKS_SQL = (
+    "SELECT season_id, team, team_name, "
+    "CAST(rank() OVER (PARTITION BY season_id ORDER BY team_pts DESC NULLS LAST) AS INTEGER) AS offense_rank, "
+    "CAST(rank() OVER (PARTITION BY season_id ORDER BY opponent_pts ASC NULLS LAST) AS INTEGER) AS defense_rank, "
+    "CAST(rank() OVER (PARTITION BY season_id ORDER BY CAST(team_pts AS DOUBLE) - CAST(opponent_pts AS DOUBLE) "
+    "DESC NULLS LAST) AS INTEGER) AS diff_rank "
+    f"FROM ({team_seasons.TEAM_SEASON_STATS_SQL})"
+)
+
+TEAM_SCORING_PERCENTILES_SQL = (
+    "WITH v AS (SELECT season_id, points_for AS v, count(*) OVER (PARTITION BY season_id) AS n, "
+    "row_number() OVER (PARTITION BY season_id ORDER BY points_for) AS pos FROM " + _TG + ") "
+    "SELECT season_id, max(n) AS n, "
+    "CAST(min(CASE WHEN pos = (n * 10 + 99) // 100 THEN v END) AS DOUBLE) AS p10, "
+    "CAST(min(CASE WHEN pos = (n * 50 + 99) // 100 THEN v END) AS DOUBLE) AS p50, "
+    "CAST(min(CASE WHEN pos = (n * 90 + 99) // 100 THEN v END) AS DOUBLE) AS p90, "
+    "CAST(max(v) AS DOUBLE) AS max_points FROM v GROUP BY season_id"
+)
