@@ -10,8 +10,6 @@ failure therefore changes nothing, and no row is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,39 +22,12 @@ from courtside.plans.ingest import PARTITION, upsert
 from courtside.session import checkpoint_root, scratch_path, use_utc
 from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
+from courtside.streaming.files import delivery_stream, run_until_drained
 
 LATE_HOURS = 72
-FILES_PER_TRIGGER = 1
 LEADERS = 10
 
 
-def delivery_stream(
-    spark: SparkSession, landing_dir: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER
-) -> DataFrame:
-    """New files named ``<table>.parquet`` or ``<table>-*.parquet`` under ``landing_dir``."""
-    return (
-        spark.readStream.schema(raw.DECLARED[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(landing_dir)
-    )
-
-
-def run_until_drained(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str
-) -> None:
-    """Process every file available now, one micro-batch at a time, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def _run_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     base = work_dir or scratch_path(spark, name)
     return f"{base}/table", f"{base}/_checkpoint"
