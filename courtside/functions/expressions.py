@@ -87,6 +87,19 @@ def start_year_of_game(game_id: str | Column) -> Column:
     return (F.lit(2000) + F.pmod(F.floor(g / F.lit(10**11)), F.lit(100))).cast("int")
 
 
+GAME_BLOCK = 10**5
+
+
+def game_block(game_id: str | Column, block: int = GAME_BLOCK) -> Column:
+    """Block of ``block`` consecutive game numbers within one season type and year.
+
+    Game ids number a season's games in order, so the deliveries of one
+    stretch of the calendar fall in few blocks, and a correction of an old
+    game touches only its own block.  A key's block never changes.
+    """
+    return F.floor(col_(game_id) / F.lit(block)).cast("long")
+
+
 def game_type_digit(game_id: str | Column) -> Column:
     """Leading digit of a game id: 1 pre season, 2 regular, 4 playoffs, 5 play-in."""
     return F.floor(col_(game_id) / F.lit(10**13)).cast("int")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.expressions import (
     TIPOFF_PATTERN,
+    game_block,
     start_year_of_game,
     try_local_datetime,
 )
@@ -29,7 +30,7 @@ from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
 
 REFRESH_LAG = dt.timedelta(days=30)
-PARTITION = "_key_season"
+PARTITION = "_key_block"
 
 
 # ---------------------------------------------------------------- ingest
@@ -128,20 +129,19 @@ def upsert(
     deliveries: DataFrame,
     target_path: str,
     keys: Sequence[str],
-    key_season_col: str,
+    key_game_col: str,
     batch_id: str | None = None,
 ) -> None:
     """Merge one batch of deliveries into the current table at ``target_path``.
 
-    With a ``batch_id``, a batch already applied is skipped, so a rerun after
+    The table is partitioned by blocks of consecutive game ids, so a batch
+    rewrites only the blocks its games fall in.  With a ``batch_id``, a batch already applied is skipped, so a rerun after
     a stop resumes from the last applied batch; re-applying is harmless
     anyway because a merge is idempotent.
     """
     if batch_id is not None and path_exists(spark, _applied_marker(target_path, batch_id)):
         return
-    merge_latest(
-        spark, deliveries, target_path, keys, PARTITION, start_year_of_game(key_season_col)
-    )
+    merge_latest(spark, deliveries, target_path, keys, PARTITION, game_block(key_game_col))
     if batch_id is not None:
         spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(
             _applied_marker(target_path, batch_id)
@@ -153,7 +153,7 @@ def upsert_in_batches(
     deliveries: DataFrame,
     target_path: str,
     keys: Sequence[str],
-    key_season_col: str,
+    key_game_col: str,
     cutoffs: Sequence[dt.datetime] = (),
 ) -> DataFrame:
     """Apply deliveries in loaded_at order as batches split at ``cutoffs``."""
@@ -164,7 +164,7 @@ def upsert_in_batches(
             batch = batch.where(F.col("loaded_at") > F.lit(lo))
         if hi is not None:
             batch = batch.where(F.col("loaded_at") <= F.lit(hi))
-        upsert(spark, batch, target_path, keys, key_season_col, batch_id=f"batch-{i:05d}")
+        upsert(spark, batch, target_path, keys, key_game_col, batch_id=f"batch-{i:05d}")
     return read_current(spark, target_path, deliveries.columns)
 
 

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from courtside.functions.expressions import start_year_of_game, try_instant
+from courtside.functions.expressions import (
+    game_block,
+    game_type_digit,
+    start_year_of_game,
+    try_instant,
+)
 from courtside.operators.box_scores import TEAM_TOTALS_ID
-from courtside.operators.merge import merge_latest, path_exists, read_current
+from courtside.operators.merge import merge_latest, read_current
 from courtside.plans import sql_text
 from courtside.plans.ingest import PARTITION, upsert
 from courtside.session import checkpoint_root, scratch_path, use_utc
@@ -87,6 +91,55 @@ def standings_rows(current_games: DataFrame) -> DataFrame:
     )
 
 
+def _block_partials(blocks: DataFrame, partials: DataFrame, partials_path: str) -> None:
+    """Rewrite the partial aggregates of the touched game blocks.
+
+    ``partials`` is computed from the current rows of ``blocks`` only.  Each
+    touched block also gets a marker row with null keys, so a block whose
+    rows all stopped counting is still rewritten (emptied) rather than left
+    with stale partials.
+    """
+    markers = blocks.select(
+        PARTITION, *[F.lit(None).cast(t).alias(c) for c, t in partials.dtypes if c != PARTITION]
+    )
+    (
+        partials.unionByName(markers)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(partials_path)
+    )
+
+
+def _touched_blocks(batch: DataFrame, key_col: str) -> DataFrame:
+    # one batch covers a stretch of the calendar: a handful of blocks
+    return batch.select(game_block(key_col).alias(PARTITION)).distinct()
+
+
+def standings_rows(current_games: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """Games, wins and losses per (season_id, team) over finished current games."""
+    done = current_games.where(F.col("wl_home").isNotNull() & F.col("wl_away").isNotNull())
+    sides = done.select(
+        *group,
+        "season_id",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.col(f"team_abbreviation_{s}").alias("team"), F.col(f"wl_{s}").alias("wl")
+                    )
+                    for s in ("home", "away")
+                ]
+            )
+        ),
+    )
+    return sides.groupBy(*group, "season_id", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum(F.when(F.col("wl") == "W", 1).otherwise(0)).cast("long").alias("wins"),
+        F.sum(F.when(F.col("wl") == "L", 1).otherwise(0)).cast("long").alias("losses"),
+    )
+
+
 def live_team_standings(
     spark: SparkSession,
     source_dir: str,
@@ -95,62 +148,42 @@ def live_team_standings(
 ) -> DataFrame:
     """Win-loss standings kept current as game deliveries stream in.
 
-    Each micro-batch merges into the current game table, then recomputes the
-    standings of the season ids it touches (including the one a corrected
-    game moved away from) and republishes the standings table.
+    Each micro-batch merges into the current game table, recomputes partial
+    standings of the game blocks it touches (a corrected game that moved to
+    another season id leaves its old one there), and republishes the
+    standings, summed over blocks, as a new version of the catalog table.
     """
     use_utc(spark)
     checkpoint_root(spark)
     base = work_dir or scratch_path(spark, "live_standings")
-    games_path, checkpoint = f"{base}/current_games", f"{base}/_checkpoint"
-    columns = raw.GAMES_SCHEMA.fieldNames()
+    games_path, partials_path = f"{base}/current_games", f"{base}/partials"
+    checkpoint = f"{base}/_checkpoint"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        out = f"{base}/standings/v{batch_id:08d}"
-        if path_exists(s, out + "/_SUCCESS"):
-            catalog.register_location(s, out, table_name)
-            return
-        had_games = path_exists(s, games_path)
-        touched = batch.select("season_id")
-        if had_games:
-            previous = read_current(s, games_path, columns).join(
-                batch.select("game_id").distinct(), "game_id", "left_semi"
-            )
-            touched = touched.union(previous.select("season_id"))
-        touched = touched.distinct().checkpoint(eager=True)
         upsert(s, batch, games_path, raw.GAME_KEY, "game_id", batch_id=f"stream-{batch_id:08d}")
-        current = read_current(s, games_path, columns)
-        # the touched season ids are few: a league has a few dozen
-        fresh = standings_rows(current.join(F.broadcast(touched), "season_id", "left_semi"))
-        prior = _latest_version(s, f"{base}/standings", batch_id)
-        if prior is not None:
-            kept = s.read.parquet(prior).join(F.broadcast(touched), "season_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        write_parquet(fresh, out)
+        blocks = _touched_blocks(batch, "game_id").checkpoint(eager=True)
+        current = s.read.parquet(games_path).join(F.broadcast(blocks), PARTITION, "left_semi")
+        partials = standings_rows(current, group=(PARTITION,))
+        _block_partials(blocks, partials, partials_path)
+        out = f"{base}/standings/v{batch_id:08d}"
+        write_parquet(_sum_standings(s.read.parquet(partials_path)), out)
         catalog.register_location(s, out, table_name)
 
     run_until_drained(delivery_stream(spark, source_dir, raw.GAMES), apply, checkpoint)
-    final = _latest_version(spark, f"{base}/standings", None)
-    return spark.read.parquet(final)
-
-
-def _latest_version(spark: SparkSession, root: str, before: int | None) -> str | None:
-    """The newest complete version folder under ``root``, older than ``before``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if not name.startswith("v") or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            continue
-        n = int(name[1:])
-        if (before is None or n < before) and (best is None or n > best[0]):
-            best = (n, st.getPath().toString())
-    return best[1] if best else None
+    return _sum_standings(spark.read.parquet(partials_path))
+
+
+def _sum_standings(partials: DataFrame) -> DataFrame:
+    return (
+        partials.where(F.col("team").isNotNull())
+        .groupBy("season_id", "team")
+        .agg(
+            F.sum("games").cast("long").alias("games"),
+            F.sum("wins").cast("long").alias("wins"),
+            F.sum("losses").cast("long").alias("losses"),
+        )
+    )
 
 
 # ---------------------------------------------------------------- monitors
@@ -247,38 +280,38 @@ def live_scoring_leaders(
 ) -> DataFrame:
     """Each regular season's top scorers by total points, over current box scores.
 
-    Micro-batches merge into the current box-score table (partitioned by the
-    season in the game id); the season totals of the seasons a batch touches
-    are recomputed from those partitions only.
+    Micro-batches merge into the current box-score table; per game block,
+    player totals (points, distinct games) are recomputed for the blocks a
+    batch touches only.  A game lies in one block, so season totals are sums
+    over blocks, and the leaders are a ranking of those small totals.
     """
     use_utc(spark)
     checkpoint_root(spark)
     base = work_dir or scratch_path(spark, "live_leaders")
-    box_path, totals_path, checkpoint = f"{base}/current", f"{base}/totals", f"{base}/_checkpoint"
-    columns = raw.BOX_SCORES_SCHEMA.fieldNames()
+    box_path, partials_path, checkpoint = f"{base}/current", f"{base}/partials", f"{base}/_checkpoint"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         upsert(s, batch, box_path, raw.BOX_SCORE_KEY, "gameId", batch_id=f"stream-{batch_id:08d}")
-        seasons = batch.select(start_year_of_game("gameId").alias(PARTITION)).distinct()
-        current = s.read.parquet(box_path).join(F.broadcast(seasons), PARTITION, "left_semi")
+        blocks = _touched_blocks(batch, "gameId").checkpoint(eager=True)
+        current = s.read.parquet(box_path).join(F.broadcast(blocks), PARTITION, "left_semi")
         rows = current.where(
-            (F.floor(F.col("gameId") / F.lit(10**13)) == 2)
+            (game_type_digit("gameId") == 2)
             & (F.col("personId") != TEAM_TOTALS_ID)
             & F.col("points").isNotNull()
         )
-        totals = rows.groupBy(F.col(PARTITION).alias("season"), "personId").agg(
+        partials = rows.groupBy(PARTITION, start_year_of_game("gameId").alias("season"), "personId").agg(
             F.sum("points").alias("points"), F.count_distinct("gameId").alias("games")
         )
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("season")
-            .parquet(totals_path)
-        )
+        _block_partials(blocks, partials, partials_path)
 
     run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES), apply, checkpoint)
-    totals = spark.read.parquet(totals_path)
+    totals = (
+        spark.read.parquet(partials_path)
+        .where(F.col("personId").isNotNull())
+        .groupBy("season", "personId")
+        .agg(F.sum("points").cast("long").alias("points"), F.sum("games").cast("long").alias("games"))
+    )
     w = Window.partitionBy("season").orderBy(F.col("points").desc())
     return (
         totals.withColumn("leader_rank", F.rank().over(w).cast("int"))
