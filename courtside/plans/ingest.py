@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,7 +214,10 @@ def incremental_refresh(
 
     upsert(spark, before, current_path, raw.GAME_KEY, "game_id", batch_id="initial")
     current = read_current(spark, current_path, games.columns)
-    table_v0 = f"{work_dir}/team_season_stats/v0"
+    # each run writes new version folders, so readers of an earlier version
+    # never see its files replaced under them
+    run = uuid.uuid4().hex[:12]
+    table_v0 = f"{work_dir}/team_season_stats/{run}-v0"
     write_parquet(build_team_season_stats(current), table_v0)
     catalog.register_location(spark, table_v0, table_name)
 
@@ -228,7 +232,7 @@ def incremental_refresh(
     # a league has a few dozen season ids, so the touched set is small
     recomputed = build_team_season_stats(current.join(F.broadcast(touched), "season_id", "left_semi"))
     kept = spark.read.parquet(table_v0).join(F.broadcast(touched), "season_id", "left_anti")
-    table_v1 = f"{work_dir}/team_season_stats/v1"
+    table_v1 = f"{work_dir}/team_season_stats/{run}-v1"
     write_parquet(kept.unionByName(recomputed), table_v1)
     catalog.register_location(spark, table_v1, table_name)
     return spark.read.parquet(table_v1)
