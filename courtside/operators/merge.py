@@ -35,28 +35,31 @@ def merge_latest(
     partition_expr: Column,
     order_col: str = "loaded_at",
 ) -> DataFrame:
-    """Merge ``batch`` into the current table at ``target_path``; return the batch's touched rows.
+    """Merge ``batch`` into the current table at ``target_path``; return the merged rows.
 
-    Only the partitions named by the batch are read and rewritten.  The
-    merged rows are checkpointed to the shared checkpoint folder first, which
-    cuts the read of the target out of the plan before it is overwritten.
+    Only the partitions named by the batch are read and rewritten.  When the
+    target exists, the merged rows are checkpointed to the shared checkpoint
+    folder first, which cuts the read of the target out of the plan before it
+    is overwritten.  Rows are clustered by partition before writing, so each
+    rewritten partition gets one file rather than one per shuffle partition.
     """
     columns = batch.columns
     incoming = latest_per_key(batch, keys, order_col).withColumn(partition_col, partition_expr)
     if path_exists(spark, target_path):
         touched = incoming.select(partition_col).distinct()
         existing = spark.read.parquet(target_path)
-        # the partition values of one batch are few (a handful of seasons)
+        # the partition values of one batch are few: the game blocks it covers
         existing = existing.join(F.broadcast(touched), partition_col, "left_semi")
         merged = latest_per_key(
             existing.select(*columns, partition_col).unionByName(incoming), keys, order_col
         )
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
     else:
         merged = incoming
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target_path)
