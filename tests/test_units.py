@@ -200,3 +200,23 @@ def test_means_skip_nulls(spark):
     )
     r = season_averages(df, {"points": "PTS"}).first()
     assert r.GP == 2 and r.PTS == 10.0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    from courtside.plans import player_seasons, team_seasons
+    from courtside.sources import raw
+
+    def snapshot():
+        p = player_seasons.build_player_season_stats(raw.read_box_scores(spark, odd_dir), raw.read_games(spark, odd_dir))
+        t = team_seasons.build_team_season_stats(raw.read_games(spark, odd_dir))
+        return sorted(map(repr, p.collect())), sorted(map(repr, t.collect()))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        many = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
