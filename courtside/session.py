@@ -48,3 +48,35 @@ def processed_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run's working table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, executor_cores: int = 1000 * 4) -> dict[str, str]:
+    """Spark settings sized for reading ``input_bytes`` of raw Parquet.
+
+    Shuffle partitions start at about one per 256 MB of input (at least two
+    waves of the cluster's cores); adaptive execution then coalesces small
+    ones, splits skewed join partitions and converts joins to broadcasts only
+    when the runtime size is under the threshold.  File splits of 256 MB keep
+    scan tasks large enough to amortise their start-up on object stores.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -220,3 +220,13 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_cluster_settings_scale_with_input():
+    from courtside.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, executor_cores=8)
+    huge = cluster_settings(100 * 1024**4, executor_cores=4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
