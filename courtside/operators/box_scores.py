@@ -55,15 +55,13 @@ def rename_metrics(box: DataFrame, metrics: dict[str, str] = PLAYER_METRICS) ->
     return box.select(*[F.col(c).alias(metrics.get(c, c)) for c in box.columns])
 
 
-def game_season_scope(games: DataFrame, cluster: bool = True) -> DataFrame:
+def game_season_scope(games: DataFrame) -> DataFrame:
     """Per (season_id, game_id), the latest calendar year of game_date as ``season``.
 
-    With ``cluster`` the feed is clustered on game_id first, so that the
-    aggregation and a later join to box scores on game_id share one exchange.
+    Partial aggregation collapses repeated deliveries of a game map-side, so a
+    game delivered many times never forms a hot shuffle group.
     """
     rows = games.select("season_id", "game_id", F.year(local_datetime("game_date")).alias("_year"))
-    if cluster:
-        rows = rows.repartition("game_id")
     return rows.groupBy("season_id", "game_id").agg(F.max("_year").alias("season"))
 
 

@@ -13,26 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str = "loaded_at",
-    cluster_by: Sequence[str] | None = None,
-) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at") -> DataFrame:
     """Keep, per ``keys``, one row with the greatest ``order_col``.
 
     Planned as a hash exchange on the key followed by a sorted window with
-    ``row_number() = 1``; Spark inserts a partial group limit before the
-    exchange, so repeated deliveries are dropped map-side.  Keys are
-    high-cardinality (one per game or player line), so no task receives a hot
-    group.
-
-    ``cluster_by`` (a subset of ``keys``) clusters the rows on fewer columns
-    instead, so that a later aggregation keyed by a superset of it reuses the
-    same partitioning and needs no second exchange of full rows.
+    ``row_number() = 1``.  Spark inserts a partial group limit before the
+    exchange, so each map task forwards at most one row per key: even a key
+    delivered millions of times (a third of the feed) reaches its reducer as
+    one row per task, never as one hot group.
     """
-    if cluster_by:
-        df = df.repartition(*[F.col(c) for c in cluster_by])
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
     return (
         df.withColumn("_delivery_rank", F.row_number().over(w))

@@ -7,10 +7,10 @@ change which delivery wins, and it drops the one hot key of the feed before
 any shuffle.  Season is the start year encoded in the game id, and the
 regular season is game-type digit 2.
 
-Deduplication clusters rows on (gameId, personId).  An aggregation keyed by
-(personId, season, gameId), which is the first phase of every "distinct
-games" count below, is satisfied by that partitioning, so only partially
-aggregated rows cross the network a second time.
+Deduplication keeps at most one row per key and map task before its
+exchange, so repeated copies never pile up in one task; every later
+aggregation is two-phase, so only partial aggregates of a few numbers cross
+the network afterwards.
 """
 
 from __future__ import annotations
@@ -39,15 +39,15 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
 
-def current_player_lines(box: DataFrame, cluster_by: tuple[str, ...] = ("gameId", "personId")) -> DataFrame:
+def current_player_lines(box: DataFrame) -> DataFrame:
     """Current box-score rows of real players, with season and regular flag."""
     people = box.where(F.col("personId") != TEAM_TOTALS_ID)
-    return season_of_game(latest_per_key(people, raw.BOX_SCORE_KEY, cluster_by=list(cluster_by)))
+    return season_of_game(latest_per_key(people, raw.BOX_SCORE_KEY))
 
 
-def _current(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+def _current(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return current_player_lines(raw.read_box_scores(spark, source_dir), **kw)
+    return current_player_lines(raw.read_box_scores(spark, source_dir))
 
 
 def regular_played(lines: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def top_scorer_per_game(lines: DataFrame) -> DataFrame:
 
 
 def game_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_scorer_per_game(_current(spark, source_dir, cluster_by=("gameId",)))
+    return top_scorer_per_game(_current(spark, source_dir))
 
 
 # ---------------------------------------------------------------- season and career
