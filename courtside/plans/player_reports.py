@@ -27,6 +27,7 @@ from courtside.functions.expressions import (
 from courtside.functions.text import nfc
 from courtside.operators.box_scores import TEAM_TOTALS_ID, played, season_of_game
 from courtside.operators.deliveries import latest_per_key
+from courtside.operators.sequence import positions
 from courtside.plans import sql_text
 from courtside.session import use_utc
 from courtside.sources import raw
@@ -93,19 +94,32 @@ def dnp_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- game level
 
 
+def _top_of_group(rows: DataFrame, group: list[str], value: str, tie_id: str) -> DataFrame:
+    """Per group: the largest ``value``, rows reaching it, and the smallest ``tie_id`` among them.
+
+    Rows are first counted per (group, value), a two-phase aggregate; the
+    ranking then runs over distinct values only, which are few (points in a
+    game), so no group's rows ever meet in one task.
+    """
+    per_value = rows.groupBy(*group, value).agg(
+        F.count(F.lit(1)).alias("_reach"), F.min(tie_id).alias("_first")
+    )
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc())
+    return (
+        per_value.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == 1)
+        .select(*group, value, "_reach", "_first")
+    )
+
+
 def top_scorer_per_game(lines: DataFrame) -> DataFrame:
     """Per game: the top points, how many reached it, and the smallest such personId."""
-    rows = played(lines).select("gameId", "personId", "points")
-    w = Window.partitionBy("gameId")
-    return (
-        rows.withColumn("_top", F.max("points").over(w))
-        .where(F.col("points") == F.col("_top"))
-        .groupBy("gameId")
-        .agg(
-            F.max("points").alias("top_points"),
-            F.count(F.lit(1)).alias("scorers"),
-            F.min("personId").alias("top_personId"),
-        )
+    top = _top_of_group(played(lines), ["gameId"], "points", "personId")
+    return top.select(
+        "gameId",
+        F.col("points").alias("top_points"),
+        F.col("_reach").alias("scorers"),
+        F.col("_first").alias("top_personId"),
     )
 
 
@@ -198,17 +212,13 @@ def season_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def game_highs(lines: DataFrame) -> DataFrame:
     """Each player's single-game scoring high per season (all game types)."""
-    rows = played(lines).select("personId", "season", "gameId", "points")
-    w = Window.partitionBy("personId", "season")
-    return (
-        rows.withColumn("_high", F.max("points").over(w))
-        .where(F.col("points") == F.col("_high"))
-        .groupBy("personId", "season")
-        .agg(
-            F.max("points").alias("high_points"),
-            F.count(F.lit(1)).alias("high_games"),
-            F.min("gameId").alias("high_game_id"),
-        )
+    top = _top_of_group(played(lines), ["personId", "season"], "points", "gameId")
+    return top.select(
+        "personId",
+        "season",
+        F.col("points").alias("high_points"),
+        F.col("_reach").alias("high_games"),
+        F.col("_first").alias("high_game_id"),
     )
 
 
@@ -305,18 +315,28 @@ def player_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_points(lines: DataFrame, window: int = 5) -> DataFrame:
-    """Mean points over each played row and up to ``window - 1`` earlier rows of the season."""
+    """Mean points over each played row and up to ``window - 1`` earlier rows of the season.
+
+    Each row's position in its player season is computed without gathering
+    the season in one task (``positions``); every row then contributes its
+    points to itself and the next ``window - 1`` positions, an equi-join on
+    (personId, season, position) with a fixed fan-out.
+    """
     tip = try_instant("gameDate")
     rows = played(lines).where(tip.isNotNull()).withColumn("_tip", tip)
-    w = (
-        Window.partitionBy("personId", "season")
-        .orderBy("_tip", "gameId")
-        .rowsBetween(-(window - 1), Window.currentRow)
+    rows = positions(
+        rows.select("gameId", "personId", "home", "season", "points", "_tip"),
+        ["personId", "season"],
+        ["_tip", "gameId"],
+    )
+    spread = rows.select(
+        "personId", "season", "points", F.explode(F.sequence(F.lit(0), F.lit(window - 1))).alias("_k"), "_pos"
+    ).select("personId", "season", "points", (F.col("_pos") + F.col("_k")).alias("_pos"))
+    frames = spread.groupBy("personId", "season", "_pos").agg(
+        F.avg("points").alias("rolling_avg"), F.count("points").cast("int").alias("window_games")
     )
-    return rows.select(
-        "gameId", "personId", "home", "season", "points",
-        F.avg("points").over(w).alias("rolling_avg"),
-        F.count("points").over(w).cast("int").alias("window_games"),
+    return rows.join(frames, ["personId", "season", "_pos"], "inner").select(
+        "gameId", "personId", "home", "season", "points", "rolling_avg", "window_games"
     )
 
 
@@ -341,12 +361,27 @@ def player_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 def season_percentiles(lines: DataFrame, min_games: int = QUALIFYING_GAMES) -> DataFrame:
     """Percent rank of points per game among a season's qualifying players.
 
-    The window holds one pre-aggregated row per qualifying player of a season.
+    r - 1 (players with a smaller ppg) is the position of the first player
+    with the same ppg, minus one; positions come from a range-partitioned
+    sort, so a season's players never have to meet in one task.
     """
-    per = season_lines(regular_played(lines)).where(F.col("games") >= min_games)
-    w = Window.partitionBy("season").orderBy("ppg")
-    return per.select("personId", "season", _per_game("points").alias("ppg")).withColumn(
-        "pct_rank", F.percent_rank().over(w)
+    per = (
+        season_lines(regular_played(lines))
+        .where(F.col("games") >= min_games)
+        .select("personId", "season", _per_game("points").alias("ppg"))
+    )
+    ranked = positions(per, ["season"], ["ppg", "personId"])
+    first = ranked.groupBy("season", "ppg").agg(F.min("_pos").alias("_r"))
+    n = per.groupBy("season").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        ranked.join(first, ["season", "ppg"])
+        .join(n, "season")
+        .select(
+            "personId",
+            "season",
+            "ppg",
+            F.when(F.col("_n") > 1, (F.col("_r") - 1) / (F.col("_n") - 1)).otherwise(0.0).alias("pct_rank"),
+        )
     )
 
 

@@ -2,10 +2,9 @@
 
 Current games keep, per game_id, the delivery with the greatest loaded_at.
 Finished games (wl_home, pts_home and pts_away present) give two team-games
-each, home and away.  Per-team sequences (streaks, recent form) are windows
-over one team's games in one season id; group counts stay bounded by the
-fixed set of teams and season ids, and each window streams through sorted
-rows, spilling when a group is large.
+each, home and away.  Per-team sequences (streaks, recent form) number each
+team's games in a season id with range-partitioned sorts (``positions``), so
+a team season, which grows with the data, never has to fit one task.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from courtside.functions.expressions import local_datetime, season_type_digit
 from courtside.functions.metrics import TEAM_METRICS
 from courtside.operators.deliveries import latest_per_key
+from courtside.operators.sequence import positions
 from courtside.operators.team_games import finished_team_games
 from courtside.plans import sql_text, team_seasons
 from courtside.plans.team_seasons import team_season_stats_view
@@ -112,13 +112,14 @@ def streaks(tg: DataFrame) -> DataFrame:
 
     Gaps and islands: the difference between a team-game's position in the
     season and its position among games of the same result is constant
-    along a run.
+    along a run.  Positions come from range-partitioned sorts, so a team
+    season is never gathered in one task.
     """
-    rows = _dated(tg)
-    seq = Window.partitionBy("season_id", "team").orderBy("_date", "game_id")
-    by_result = Window.partitionBy("season_id", "team", "win").orderBy("_date", "game_id")
+    rows = _dated(tg).select("season_id", "team", "win", "_date", "game_id")
+    rows = positions(rows, ["season_id", "team"], ["_date", "game_id"], "_p_all")
+    rows = positions(rows, ["season_id", "team", "win"], ["_date", "game_id"], "_p_res")
     runs = (
-        rows.withColumn("_run", F.row_number().over(seq) - F.row_number().over(by_result))
+        rows.withColumn("_run", F.col("_p_all") - F.col("_p_res"))
         .groupBy("season_id", "team", "win", "_run")
         .agg(F.count(F.lit(1)).alias("_len"))
     )
@@ -138,16 +139,27 @@ def team_win_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_form(tg: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """Wins in each team's previous ``games`` team-games of the same season id."""
-    w = (
-        Window.partitionBy("season_id", "team")
-        .orderBy("_date", "game_id")
-        .rowsBetween(-games, -1)
+    """Wins in each team's previous ``games`` team-games of the same season id.
+
+    Each team-game's position in its team season comes from ``positions``;
+    a team-game then contributes its result to the next ``games`` positions,
+    an equi-join with a fixed fan-out instead of a window over the season.
+    """
+    rows = positions(
+        _dated(tg).select("game_id", "team", "season_id", "win", "_date"),
+        ["season_id", "team"],
+        ["_date", "game_id"],
+    )
+    spread = rows.select(
+        "season_id", "team", "win", F.explode(F.sequence(F.lit(1), F.lit(games))).alias("_k"), "_pos"
+    ).select("season_id", "team", "win", (F.col("_pos") + F.col("_k")).alias("_pos"))
+    prior = spread.groupBy("season_id", "team", "_pos").agg(
+        F.count(F.lit(1)).alias("_games"), F.sum(F.col("win").cast("int")).alias("_wins")
     )
-    return _dated(tg).select(
+    return rows.join(prior, ["season_id", "team", "_pos"], "left").select(
         "game_id", "team", "season_id",
-        F.count(F.lit(1)).over(w).cast("int").alias("prior_games"),
-        F.coalesce(F.sum(F.col("win").cast("int")).over(w), F.lit(0)).cast("int").alias("prior_wins"),
+        F.coalesce(F.col("_games"), F.lit(0)).cast("int").alias("prior_games"),
+        F.coalesce(F.col("_wins"), F.lit(0)).cast("int").alias("prior_wins"),
     )
 
 
