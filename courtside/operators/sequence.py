@@ -56,3 +56,49 @@ def positions(
         .withColumn(name, F.col("_idx") - F.col("_first") + F.col("_before") + 1)
         .drop("_rid", "_part", "_idx", "_first", "_before", *[f"_s_{c}" for c in ("_part", *group_cols)])
     )
+
+
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    prefix: str = "_cum_",
+) -> DataFrame:
+    """``df`` with ``<prefix><value>``: each value summed over its group up to and including the row.
+
+    Rows are range-partitioned and sorted on (group, order) as in
+    ``positions``; sums run inside each (partition, group) slice, whose size
+    is bounded by a partition, and each slice adds the totals of the same
+    group's earlier partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [*group_cols, *order_cols]
+    ranged = (
+        df.repartitionByRange(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.select("*", *[F.sum(v).over(inside).alias(f"_loc_{v}") for v in value_cols])
+    slices = ranged.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        "_part", *group_cols,
+        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+    )
+    s = slices.select(
+        *[F.col(c).alias(f"_s_{c}") for c in ("_part", *group_cols)], *[f"_off_{v}" for v in value_cols]
+    )
+    cond = [local["_part"] == s["_s__part"]] + [local[c].eqNullSafe(s[f"_s_{c}"]) for c in group_cols]
+    out = local.join(s, cond, "inner")
+    for v in value_cols:
+        out = out.withColumn(f"{prefix}{v}", F.col(f"_loc_{v}") + F.col(f"_off_{v}"))
+    return out.drop(
+        "_part",
+        *[f"_s_{c}" for c in ("_part", *group_cols)],
+        *[f"_loc_{v}" for v in value_cols],
+        *[f"_off_{v}" for v in value_cols],
+    )

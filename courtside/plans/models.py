@@ -20,10 +20,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.expressions import local_datetime, season_type_digit
+from courtside.operators.sequence import running_totals
 from courtside.operators.team_games import finished_team_games
 from courtside.plans.player_reports import current_player_lines, regular_played, whole_years
 from courtside.plans.team_reports import current_games
@@ -42,21 +43,32 @@ MIN_ARCHETYPE_MINUTES = 200.0
 def pregame_form(team_games: DataFrame) -> DataFrame:
     """Per team-game: record and mean margin over the team's earlier dates this season id.
 
-    The frame ends the day before the game, so neither the game itself nor
-    another game the same day contributes.
+    Results are summed per team and day, running totals over days come from
+    ``running_totals`` (no team season gathered in one task), and the day's
+    own results are subtracted, so neither the game itself nor another game
+    the same day contributes.
     """
     tg = team_games.where(F.col("game_date").isNotNull()).withColumn(
         "_day", F.unix_date(F.to_date(local_datetime("game_date")))
     )
-    w = Window.partitionBy("season_id", "team").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
-    n = F.count(F.lit(1)).over(w)
-    return tg.select(
+    days = tg.groupBy("season_id", "team", "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("win").cast("long")).alias("_w"),
+        F.sum(F.col("points_for") - F.col("points_against")).alias("_m"),
+    )
+    cum = running_totals(days, ["season_id", "team"], ["_day"], ["_n", "_w", "_m"])
+    prior = cum.select(
+        "season_id", "team", "_day",
+        (F.col("_cum__n") - F.col("_n")).alias("prior_games"),
+        (F.col("_cum__w") - F.col("_w")).alias("_pw"),
+        (F.col("_cum__m") - F.col("_m")).alias("_pm"),
+    )
+    has = F.col("prior_games") > 0
+    return tg.join(prior, ["season_id", "team", "_day"]).select(
         "game_id", "season_id", "team", "location", "win",
-        n.alias("prior_games"),
-        F.coalesce(F.avg(F.col("win").cast("double")).over(w), F.lit(0.5)).alias("prior_win_pct"),
-        F.coalesce(F.avg(F.col("points_for") - F.col("points_against")).over(w), F.lit(0.0)).alias(
-            "prior_margin"
-        ),
+        "prior_games",
+        F.when(has, F.col("_pw") / F.col("prior_games")).otherwise(0.5).alias("prior_win_pct"),
+        F.when(has, F.col("_pm") / F.col("prior_games")).otherwise(0.0).alias("prior_margin"),
     )
 
 

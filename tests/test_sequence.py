@@ -25,3 +25,23 @@ def test_positions_match_row_number(spark):
         assert joined.where(got["_pos"] != want["_ref"]).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_running_totals_match_window_sums(spark):
+    from courtside.operators.sequence import running_totals
+
+    # made-up rows: two groups, each spread over many partitions
+    df = spark.range(0, 20000).select(
+        (F.col("id") % 2).alias("g"), F.col("id").alias("o"), (F.col("id") % 7).alias("v")
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        got = running_totals(df, ["g"], ["o"], ["v"])
+        w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        want = df.withColumn("_ref", F.sum("v").over(w))
+        joined = got.join(want, ["g", "o"])
+        assert got.count() == 20000
+        assert joined.where(F.col("_cum_v") != F.col("_ref")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
