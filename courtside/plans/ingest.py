@@ -90,15 +90,25 @@ def ingest_feed(
     return accepted_path, quarantine_path
 
 
+def _outcomes(spark: SparkSession, accepted: str, quarantined: str, cols: list[str]) -> DataFrame:
+    """The written accepted and quarantined rows, flagged, with only ``cols``."""
+    return (
+        spark.read.parquet(accepted).select(*cols, F.lit(True).alias("_ok"))
+        .unionByName(spark.read.parquet(quarantined).select(*cols, F.lit(False).alias("_ok")))
+    )
+
+
 def ingest_games(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accepted and quarantined row counts and accepted games."""
     out = output_dir or f"{processed_root(spark)}/ingested"
     accepted, quarantined = ingest_feed(spark, source_dir, raw.GAMES, out)
-    a = spark.read.parquet(accepted).agg(
-        F.count(F.lit(1)).alias("accepted_rows"), F.count_distinct("game_id").alias("accepted_games")
+    rows = _outcomes(spark, accepted, quarantined, ["game_id"])
+    ok = F.col("_ok")
+    return rows.agg(
+        F.sum(ok.cast("long")).alias("accepted_rows"),
+        F.sum((~ok).cast("long")).alias("quarantined_rows"),
+        F.count_distinct(F.when(ok, F.col("game_id"))).alias("accepted_games"),
     )
-    q = spark.read.parquet(quarantined).agg(F.count(F.lit(1)).alias("quarantined_rows"))
-    return a.crossJoin(q).select("accepted_rows", "quarantined_rows", "accepted_games")
 
 
 def ingest_box_scores(
@@ -107,15 +117,16 @@ def ingest_box_scores(
     """Accepted and quarantined row counts, accepted games and players."""
     out = output_dir or f"{processed_root(spark)}/ingested"
     accepted, quarantined = ingest_feed(spark, source_dir, raw.BOX_SCORES, out)
-    a = spark.read.parquet(accepted).agg(
-        F.count(F.lit(1)).alias("accepted_rows"),
-        F.count_distinct("gameId").alias("accepted_games"),
-        F.count_distinct(F.when(F.col("personId") != TEAM_TOTALS_ID, F.col("personId"))).alias(
-            "accepted_players"
-        ),
+    rows = _outcomes(spark, accepted, quarantined, ["gameId", "personId"])
+    ok = F.col("_ok")
+    return rows.agg(
+        F.sum(ok.cast("long")).alias("accepted_rows"),
+        F.sum((~ok).cast("long")).alias("quarantined_rows"),
+        F.count_distinct(F.when(ok, F.col("gameId"))).alias("accepted_games"),
+        F.count_distinct(
+            F.when(ok & (F.col("personId") != TEAM_TOTALS_ID), F.col("personId"))
+        ).alias("accepted_players"),
     )
-    q = spark.read.parquet(quarantined).agg(F.count(F.lit(1)).alias("quarantined_rows"))
-    return a.crossJoin(q).select("accepted_rows", "quarantined_rows", "accepted_games", "accepted_players")
 
 
 # ---------------------------------------------------------------- upsert

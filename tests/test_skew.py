@@ -12,7 +12,7 @@ def test_copies_of_one_delivery_do_not_change_reports(spark, odd_dir):
     box = raw.read_box_scores(spark, odd_dir)
     # made up for the test: one real delivery repeated 5,000 times
     hot = box.where(F.col("personId") != 0).limit(1)
-    copies = hot.crossJoin(spark.range(5000).select()).select(*box.columns)
+    copies = hot.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(5000)))).select(*box.columns)
     skewed = box.unionByName(copies)
     base = sorted(map(repr, player_reports.career_totals(player_reports.current_player_lines(box)).collect()))
     same = sorted(map(repr, player_reports.career_totals(player_reports.current_player_lines(skewed)).collect()))
