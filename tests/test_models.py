@@ -59,3 +59,15 @@ def test_archetypes_are_reproducible(spark, sf001):
     assert list(a.archetype) == list(b.archetype)
     assert a.archetype.between(0, models.ARCHETYPES - 1).all()
     assert not a.duplicated(["personId", "season"]).any()
+
+
+def test_archetypes_separate_styles(spark, sf001):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    out = models.player_archetypes(spark, sf001)
+    assert out.select("archetype").distinct().count() == models.ARCHETYPES
+    vec = VectorAssembler(inputCols=models.ARCHETYPE_FEATURES, outputCol="_raw").transform(out)
+    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+    silhouette = ClusteringEvaluator(predictionCol="archetype", featuresCol="features").evaluate(scaled)
+    assert silhouette > 0.1
