@@ -117,6 +117,10 @@ def predict_home_wins(games: DataFrame, scored_season_id: int | None = None) ->
         scored_season_id = feats.agg(F.max("season_id")).first()[0]
     train = feats.where(F.col("season_id") < scored_season_id)
     scored = feats.where(F.col("season_id") == scored_season_id)
+    if train.select("label").distinct().count() < 2:
+        # nothing to learn from: every scored game gets the training home-win rate
+        rate = train.agg(F.avg("label")).first()[0]
+        return scored.select("game_id", F.lit(0.5 if rate is None else rate).cast("double").alias("p_home_win"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=HOME_FEATURES, outputCol="features"),
@@ -189,14 +193,17 @@ def forecast_points(box: DataFrame, players: DataFrame, target_season: int | Non
     if target_season is None:
         target_season = frame.agg(F.max("season")).first()[0]
     base = target_season - 1
-    train = frame.where(
-        (F.col("season") + 1 < target_season)
-        & (F.col("games") >= MIN_GAMES)
-        & (F.col("next_games") >= MIN_GAMES)
-    )
+    earlier = frame.where((F.col("season") + 1 < target_season) & F.col("label").isNotNull())
     scored = frame.where(
         (F.col("season") == base) & (F.col("games") >= MIN_GAMES) & (F.col("next_games") >= MIN_GAMES)
     )
+    # train on well-sampled pairs; with too little history, on any pair
+    train = earlier.where((F.col("games") >= MIN_GAMES) & (F.col("next_games") >= MIN_GAMES))
+    if train.isEmpty():
+        train = earlier
+    if train.isEmpty():
+        # no earlier pair at all: last season's scoring is the forecast
+        return scored.select("personId", F.col("ppg").alias("predicted_ppg"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"),
