@@ -31,6 +31,16 @@ from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
 
 REFRESH_LAG = dt.timedelta(days=30)
+# Buckets of the ingested tables, by game id.  Both feeds use the same count,
+# so joins and per-game aggregations between them need no shuffle; on a
+# large cluster pick about one bucket per 256 MB of the larger feed.
+INGEST_BUCKETS = 16
+GAME_ID_OF = {raw.GAMES: "game_id", raw.BOX_SCORES: "gameId"}
+
+
+def accepted_table(table: str) -> str:
+    """Catalog name of a feed's ingested rows."""
+    return f"{table}_accepted"
 PARTITION = "_key_block"
 
 
@@ -66,13 +76,16 @@ def ingest_feed(
     source_dir: str,
     table: str,
     output_dir: str,
+    buckets: int = INGEST_BUCKETS,
 ) -> tuple[str, str]:
     """Validate one feed; write accepted and quarantined rows; return both paths.
 
-    Accepted game rows are partitioned by season_id and box scores by the
-    season encoded in the game id, so season jobs prune partitions.  Both
-    outputs are overwritten, so a rerun over the same input leaves the same
-    tables.
+    Accepted rows become the catalog table ``<table>_accepted``: game rows
+    partitioned by season_id and box scores by the season encoded in the
+    game id (``game_season``), so season jobs prune partitions, and both
+    bucketed and sorted by game id, so the season jobs join and aggregate
+    per game without shuffling either feed.  Both outputs are overwritten,
+    so a rerun over the same input leaves the same tables.
     """
     use_utc(spark)
     df = raw.read_declared(spark, source_dir, table)
@@ -81,11 +94,23 @@ def ingest_feed(
         part = "season_id"
     else:
         accepted, quarantined = _split(df, box_score_rejection_reason())
-        accepted = accepted.withColumn("season", start_year_of_game("gameId"))
-        part = "season"
+        accepted = accepted.withColumn("game_season", start_year_of_game("gameId"))
+        part = "game_season"
+    key = GAME_ID_OF[table]
     accepted_path = f"{output_dir}/{table}"
     quarantine_path = f"{output_dir}/quarantine/{table}"
-    write_parquet(accepted, accepted_path, partition_by=[part])
+    name = accepted_table(table)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (
+        # one task per bucket, so each bucket is one file per partition
+        accepted.repartition(buckets, key)
+        .write.mode("overwrite")
+        .partitionBy(part)
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", accepted_path)
+        .saveAsTable(name)
+    )
     write_parquet(quarantined, quarantine_path)
     return accepted_path, quarantine_path
 
