@@ -10,7 +10,7 @@ failure therefore changes nothing, and no row is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.expressions import (
@@ -68,29 +68,6 @@ def games_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | No
 # ---------------------------------------------------------------- live standings
 
 
-def standings_rows(current_games: DataFrame) -> DataFrame:
-    """Games, wins and losses per (season_id, team) over finished current games."""
-    done = current_games.where(F.col("wl_home").isNotNull() & F.col("wl_away").isNotNull())
-    sides = done.select(
-        "season_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.col(f"team_abbreviation_{s}").alias("team"), F.col(f"wl_{s}").alias("wl")
-                    )
-                    for s in ("home", "away")
-                ]
-            )
-        ),
-    )
-    return sides.groupBy("season_id", "team").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.sum(F.when(F.col("wl") == "W", 1).otherwise(0)).cast("long").alias("wins"),
-        F.sum(F.when(F.col("wl") == "L", 1).otherwise(0)).cast("long").alias("losses"),
-    )
-
-
 def _block_partials(blocks: DataFrame, partials: DataFrame, partials_path: str) -> None:
     """Rewrite the partial aggregates of the touched game blocks.
 
@@ -189,7 +166,7 @@ def _sum_standings(partials: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- monitors
 
 
-def _delay_hours() -> "F.Column":
+def _delay_hours() -> Column:
     tip = try_instant("gameDate")
     return (F.unix_micros(F.col("loaded_at")) - F.unix_micros(tip)) / F.lit(3_600_000_000.0)
 
