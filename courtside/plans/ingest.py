@@ -172,9 +172,10 @@ def upsert(
     """Merge one batch of deliveries into the current table at ``target_path``.
 
     The table is partitioned by blocks of consecutive game ids, so a batch
-    rewrites only the blocks its games fall in.  With a ``batch_id``, a batch already applied is skipped, so a rerun after
-    a stop resumes from the last applied batch; re-applying is harmless
-    anyway because a merge is idempotent.
+    rewrites only the blocks its games fall in.  With a ``batch_id``, a batch
+    already applied is skipped, so a rerun after a stop resumes from the last
+    applied batch; re-applying is harmless anyway because a merge is
+    idempotent.
     """
     if batch_id is not None and path_exists(spark, _applied_marker(target_path, batch_id)):
         return
