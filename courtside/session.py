@@ -74,9 +74,21 @@ def cluster_settings(input_bytes: int, executor_cores: int = 1000 * 4) -> dict[s
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # checkpoints cut lineage in merges and sequence operators; let the
+        # context cleaner delete them once unreferenced (read at start-up)
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
+STARTUP_ONLY = ("spark.cleaner.",)
+
+
 def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set the runtime SQL settings on a running session.
+
+    Context settings (the checkpoint cleaner) only take effect when passed to
+    the session builder, so they are skipped here.
+    """
     for key, value in settings.items():
-        spark.conf.set(key, value)
+        if not key.startswith(STARTUP_ONLY):
+            spark.conf.set(key, value)
