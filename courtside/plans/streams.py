@@ -311,7 +311,7 @@ LIVE_TEAM_STANDINGS_SQL = (
 )
 
 LATE_ARRIVAL_MONITOR_SQL = (
-    "WITH r AS (SELECT CAST(loaded_at AS DATE) AS load_date, CASE WHEN "
+    "WITH r AS (SELECT CAST(make_timestamp(epoch_us(loaded_at)) AS DATE) AS load_date, CASE WHEN "
     + sql_text.tipoff_parses("gameDate")
     + " THEN (epoch_us(loaded_at) - epoch_us("
     + sql_text.utc_of_tipoff("gameDate")
