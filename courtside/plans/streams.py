@@ -321,7 +321,7 @@ LATE_ARRIVAL_MONITOR_SQL = (
 )
 
 LOAD_VOLUME_WINDOWS_SQL = (
-    "SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS row_count, "
+    "SELECT to_timestamp((epoch_us(loaded_at) // 3600000000) * 3600) AS window_start, count(*) AS row_count, "
     "count(DISTINCT gameId) AS games, count(DISTINCT CASE WHEN personId <> 0 THEN personId END) AS players "
     "FROM player_statistics GROUP BY ALL"
 )
