@@ -230,3 +230,34 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(huge["spark.sql.shuffle.partitions"]) == 409600
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_unknown_side_fails_before_running():
+    from courtside.operators.team_games import side_struct
+
+    with pytest.raises(ValueError):
+        side_struct("neutral")
+
+
+def test_null_and_unknown_game_ids_drop(spark):
+    box = _box(
+        spark,
+        [
+            (1, "2020-01-01T19:00:00+00:00", "A", "B", 7, "R", 10, 1, 5, 0),
+            (None, "2020-01-01T19:00:00+00:00", "A", "B", 7, "R", 99, 1, 5, 0),
+            (5, "2020-01-01T19:00:00+00:00", "A", "B", 7, "R", 77, 1, 5, 0),
+        ],
+    )
+    games = _scope_games(spark, [(1, 1, "2020-01-01 00:00:00"), (None, 1, "2020-01-01 00:00:00")])
+    rows = build_player_season_stats(box, games, SIX).collect()
+    assert len(rows) == 1 and rows[0].GP == 1 and rows[0].PTS == 10.0
+
+
+def test_game_under_two_season_ids_counts_twice(spark):
+    box = _box(spark, [(1, "2020-01-01T19:00:00+00:00", "A", "B", 7, "R", 10, 1, 5, 0)])
+    games = _scope_games(spark, [(1, 22019, "2020-01-01 00:00:00"), (1, 42019, "2020-01-01 00:00:00")])
+    rows = build_player_season_stats(box, games, SIX).collect()
+    assert len(rows) == 1 and rows[0].GP == 1 and rows[0].PTS == 10.0
+    from courtside.plans.player_seasons import player_game_rows
+
+    assert player_game_rows(box, games, SIX).count() == 2
