@@ -286,7 +286,7 @@ def incremental_season_refresh(
     return incremental_refresh(spark, games, work_dir or scratch_path(spark, "incremental"), cutoff)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _GAME_OK = (
     "game_date IS NOT NULL AND regexp_full_match(game_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "

@@ -537,7 +537,7 @@ def roster_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster_gaps(raw.read_box_scores(spark, source_dir), raw.read_players(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _LINES = f"({sql_text.CURRENT_LINES})"
 _PLAYED = f"({sql_text.PLAYED})"

@@ -115,7 +115,7 @@ def top_scorers(spark: SparkSession, source_dir: str, n: int = TOP_SCORERS_LIMIT
     return top_rows_by_points(table, n)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _TEAM = f"({team_seasons.TEAM_SEASON_STATS_SQL})"
 _PLAYER = f"({player_seasons.PLAYER_SEASON_STATS_SQL})"

@@ -1,6 +1,6 @@
 """Shared pieces of the DuckDB SQL that states what the queries return.
 
-These fragments build the reference SQL kept beside each query's code; the
+These fragments build the SQL kept beside each query's code; the
 tests run that SQL on DuckDB over the same Parquet files and compare.
 """
 

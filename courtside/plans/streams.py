@@ -297,7 +297,7 @@ def live_scoring_leaders(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 BOX_SCORE_STREAM_INGEST_SQL = sql_text.CURRENT_BOX_SCORES
 GAMES_STREAM_INGEST_SQL = sql_text.CURRENT_GAMES

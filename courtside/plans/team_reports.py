@@ -304,7 +304,7 @@ def team_scoring_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring_percentiles(_team_games(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _TG = f"({sql_text.FINISHED_TEAM_GAMES})"
 _DATED = f"(SELECT *, CAST(game_date AS TIMESTAMP) AS d FROM {_TG} WHERE game_date IS NOT NULL)"

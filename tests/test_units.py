@@ -1,4 +1,4 @@
-"""Small hand-built cases: the original project's own examples and edge cases.
+"""Small hand-built cases: worked examples of each step and edge cases.
 
 All names and numbers below are made up for the tests.
 """
