@@ -19,13 +19,22 @@ from courtside.operators.deliveries import latest_per_key
 from courtside.session import checkpoint_root
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (replacing one that exists)."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,

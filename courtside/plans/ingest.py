@@ -23,7 +23,7 @@ from courtside.functions.expressions import (
     try_local_datetime,
 )
 from courtside.operators.box_scores import TEAM_TOTALS_ID
-from courtside.operators.merge import merge_latest, path_exists, read_current
+from courtside.operators.merge import merge_latest, path_exists, read_current, touch
 from courtside.plans import sql_text, team_seasons
 from courtside.plans.team_seasons import build_team_season_stats
 from courtside.session import processed_root, scratch_path, use_utc
@@ -181,9 +181,7 @@ def upsert(
         return
     merge_latest(spark, deliveries, target_path, keys, PARTITION, game_block(key_game_col))
     if batch_id is not None:
-        spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(
-            _applied_marker(target_path, batch_id)
-        )
+        touch(spark, _applied_marker(target_path, batch_id))
 
 
 def upsert_in_batches(
