@@ -285,6 +285,37 @@ def player_team_stints(spark: SparkSession, source_dir: str) -> DataFrame:
     return team_stints(_current(spark, source_dir))
 
 
+def team_splits(lines: DataFrame) -> DataFrame:
+    """Regular-season lines per player, season and team, for players who changed teams.
+
+    team_count tells how many teams the player appeared for that season, so
+    a report can keep traded players only.
+    """
+    team = F.concat_ws(" ", F.col("playerteamCity"), F.col("playerteamName"))
+    rows = regular_played(lines).where(
+        F.col("playerteamCity").isNotNull() & F.col("playerteamName").isNotNull()
+    ).withColumn("team", team)
+    per = rows.groupBy("personId", "season", "team").agg(
+        F.count_distinct("gameId").alias("games"),
+        F.sum("points").alias("_pts"),
+        F.sum("reboundsTotal").alias("_reb"),
+        F.sum("assists").alias("_ast"),
+    )
+    # a player appears for a handful of teams in a season
+    w = Window.partitionBy("personId", "season")
+    return per.select(
+        "personId", "season", "team", "games",
+        _per_game("_pts").alias("ppg"),
+        _per_game("_reb").alias("rpg"),
+        _per_game("_ast").alias("apg"),
+        F.count(F.lit(1)).over(w).cast("int").alias("team_count"),
+    )
+
+
+def player_team_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return team_splits(_current(spark, source_dir))
+
+
 def whole_years(born: Column, on: Column) -> Column:
     """Completed years between two dates (a birthday not yet reached this year counts 0)."""
     before_birthday = (F.month(on) < F.month(born)) | (
@@ -684,3 +715,12 @@ ROSTER_COVERAGE_SQL = (
     "WHERE personId <> 0 GROUP BY personId) b FULL OUTER JOIN (SELECT DISTINCT personId FROM players) p "
     "ON b.personId = p.personId WHERE b.personId IS NULL OR p.personId IS NULL"
 )
+
+PLAYER_TEAM_SPLITS_SQL = (
+    "SELECT personId, season, team, games, CAST(pts AS DOUBLE) / games AS ppg, "
+    "CAST(reb AS DOUBLE) / games AS rpg, CAST(ast AS DOUBLE) / games AS apg, "
+    "CAST(count(*) OVER (PARTITION BY personId, season) AS INTEGER) AS team_count FROM ("
+    "SELECT personId, season, playerteamCity || ' ' || playerteamName AS team, count(DISTINCT gameId) AS games, "
+    f"sum(points) AS pts, sum(reboundsTotal) AS reb, sum(assists) AS ast FROM {_REG} "
+    "WHERE playerteamCity IS NOT NULL AND playerteamName IS NOT NULL GROUP BY ALL)"
+)

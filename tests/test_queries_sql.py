@@ -22,6 +22,7 @@ UNORDERED = [
     (player_reports.double_doubles, player_reports.DOUBLE_DOUBLES_SQL),
     (player_reports.player_per36, player_reports.PLAYER_PER36_SQL),
     (player_reports.player_team_stints, player_reports.PLAYER_TEAM_STINTS_SQL),
+    (player_reports.player_team_splits, player_reports.PLAYER_TEAM_SPLITS_SQL),
     (player_reports.player_age_profile, player_reports.PLAYER_AGE_PROFILE_SQL),
     (player_reports.player_rolling_points, player_reports.PLAYER_ROLLING_POINTS_SQL),
     (player_reports.player_consistency, player_reports.PLAYER_CONSISTENCY_SQL),
