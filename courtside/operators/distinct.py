@@ -1,0 +1,49 @@
+"""Exact distinct counts that aggregate map-side.
+
+``count(DISTINCT id)`` grouped by some keys makes Spark shuffle one row per
+(keys, id) — for the season tables, every player-game row with all of its
+aggregation buffers.  Spark's bitmap functions instead fold the ids of a
+(keys, id bucket) group into a 4 KB bitmap inside each task; only the
+per-task bitmaps and sums are shuffled, and ``bitmap_count`` of the merged
+bitmaps is the exact count.  Game ids of one player season fall in one or
+two buckets of 32,768 consecutive ids.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def grouped_with_distinct(
+    df: DataFrame,
+    keys: Sequence[str],
+    id_col: str,
+    distinct_name: str,
+    sums: Sequence[str] = (),
+    counts: Sequence[str] = (),
+) -> DataFrame:
+    """Per ``keys``: exact distinct ``id_col`` count, plus sums and non-null counts.
+
+    Returns columns ``keys``, ``distinct_name``, ``_sum_<c>`` for ``sums`` and
+    ``_cnt_<c>`` for ``counts``.  Sums and counts are computed per id bucket
+    and added up, so they equal plain sums and counts (nulls skipped, a sum
+    of no values is null, NaN propagates).
+    """
+    per_bucket = df.groupBy(*keys, F.bitmap_bucket_number(id_col).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(id_col)).alias("_ids"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in sums],
+        *[F.count(c).alias(f"_cnt_{c}") for c in counts],
+    )
+    return per_bucket.groupBy(*keys).agg(
+        F.sum(F.bitmap_count("_ids")).alias(distinct_name),
+        *[F.sum(f"_sum_{c}").alias(f"_sum_{c}") for c in sums],
+        *[F.sum(f"_cnt_{c}").alias(f"_cnt_{c}") for c in counts],
+    )
+
+
+def mean_of(c: str) -> Column:
+    """sum / count from ``grouped_with_distinct`` columns; null when there is no value."""
+    return F.when(F.col(f"_cnt_{c}") > 0, F.col(f"_sum_{c}") / F.col(f"_cnt_{c}"))
