@@ -158,18 +158,18 @@ def player_career_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def season_totals(lines: DataFrame) -> DataFrame:
     """Regular-season totals with pooled shooting percentages."""
-    rows = regular_played(lines)
-    t = rows.groupBy("personId", "season").agg(
-        F.count_distinct("gameId").alias("games"),
-        F.sum("numMinutes").alias("minutes"),
-        F.sum("points").alias("points"),
-        F.sum("fieldGoalsMade").alias("fgm"),
-        F.sum("fieldGoalsAttempted").alias("fga"),
-        F.sum("threePointersMade").alias("fg3m"),
-        F.sum("threePointersAttempted").alias("fg3a"),
-        F.sum("freeThrowsMade").alias("ftm"),
-        F.sum("freeThrowsAttempted").alias("fta"),
-    )
+    totals = {
+        "numMinutes": "minutes",
+        "points": "points",
+        "fieldGoalsMade": "fgm",
+        "fieldGoalsAttempted": "fga",
+        "threePointersMade": "fg3m",
+        "threePointersAttempted": "fg3a",
+        "freeThrowsMade": "ftm",
+        "freeThrowsAttempted": "fta",
+    }
+    per = grouped_with_distinct(regular_played(lines), ["personId", "season"], "gameId", "games", sums=list(totals))
+    t = per.select("personId", "season", "games", *[F.col(f"_sum_{c}").alias(a) for c, a in totals.items()])
     tsa = 2 * (F.col("fga") + F.lit(0.44) * F.col("fta"))
     return t.select(
         "*",
