@@ -123,10 +123,15 @@ def _outcomes(spark: SparkSession, accepted: str, quarantined: str, cols: list[s
     )
 
 
-def ingest_games(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_games(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    buckets: int = INGEST_BUCKETS,
+) -> DataFrame:
     """Accepted and quarantined row counts and accepted games."""
     out = output_dir or f"{processed_root(spark)}/ingested"
-    accepted, quarantined = ingest_feed(spark, source_dir, raw.GAMES, out)
+    accepted, quarantined = ingest_feed(spark, source_dir, raw.GAMES, out, buckets)
     rows = _outcomes(spark, accepted, quarantined, ["game_id"])
     ok = F.col("_ok")
     return rows.agg(
@@ -137,11 +142,14 @@ def ingest_games(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def ingest_box_scores(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    buckets: int = INGEST_BUCKETS,
 ) -> DataFrame:
     """Accepted and quarantined row counts, accepted games and players."""
     out = output_dir or f"{processed_root(spark)}/ingested"
-    accepted, quarantined = ingest_feed(spark, source_dir, raw.BOX_SCORES, out)
+    accepted, quarantined = ingest_feed(spark, source_dir, raw.BOX_SCORES, out, buckets)
     rows = _outcomes(spark, accepted, quarantined, ["gameId", "personId"])
     ok = F.col("_ok")
     return rows.agg(
