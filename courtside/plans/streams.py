@@ -227,28 +227,54 @@ def load_volume_windows(
 ) -> DataFrame:
     """Rows, distinct games and distinct players per one-hour window of load time.
 
-    Distinct counts across micro-batches need the distinct members, so each
-    batch writes its (window, game, person) row counts as a partition named
-    by the batch id (rewritten whole on replay); the windows are then counted
-    exactly over all partitions.
+    Exact distinct counts must merge across micro-batches, so each batch
+    stores, per window and block of 32,768 ids, a bitmap of the game ids and
+    one of the person ids it saw, plus its row count, in a partition named by
+    the batch id (rewritten whole on replay).  The result ORs the bitmaps of
+    all batches and counts their bits: a few kilobytes per window are kept,
+    whatever the number of rows.
     """
     use_utc(spark)
     checkpoint_root(spark)
     partials, checkpoint = _run_dirs(spark, "load_windows", work_dir)
+    window = F.window("loaded_at", "1 hour").start.alias("window_start")
+
+    def ids(batch: DataFrame, col: str, kind: str) -> DataFrame:
+        return batch.groupBy(window, F.bitmap_bucket_number(col).alias("bucket")).agg(
+            F.lit(kind).alias("kind"),
+            F.bitmap_construct_agg(F.bitmap_bit_position(col)).alias("ids"),
+            F.lit(None).cast("long").alias("rows"),
+        )
 
     def record(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(window).agg(
+            F.lit(None).cast("long").alias("bucket"),
+            F.lit("rows").alias("kind"),
+            F.lit(None).cast("binary").alias("ids"),
+            F.count(F.lit(1)).alias("rows"),
+        )
         part = (
-            batch.groupBy(F.window("loaded_at", "1 hour").start.alias("window_start"), "gameId", "personId")
-            .agg(F.count(F.lit(1)).alias("rows"))
+            ids(batch, "gameId", "games")
+            .unionByName(ids(batch.where(F.col("personId") != TEAM_TOTALS_ID), "personId", "players"))
+            .unionByName(rows)
         )
         write_parquet(part, f"{partials}/batch={batch_id:08d}")
 
     run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES), record, checkpoint)
-    p = spark.read.parquet(partials)
-    return p.groupBy("window_start").agg(
-        F.sum("rows").cast("long").alias("row_count"),
-        F.count_distinct("gameId").alias("games"),
-        F.count_distinct(F.when(F.col("personId") != TEAM_TOTALS_ID, F.col("personId"))).alias("players"),
+    merged = (
+        spark.read.parquet(partials)
+        .groupBy("window_start", "kind", "bucket")
+        .agg(F.bitmap_or_agg("ids").alias("ids"), F.sum("rows").alias("rows"))
+        .withColumn("_bits", F.when(F.col("ids").isNotNull(), F.bitmap_count("ids")))
+    )
+
+    def total(kind: str, col: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(col))), F.lit(0)).cast("long")
+
+    return merged.groupBy("window_start").agg(
+        total("rows", "rows").alias("row_count"),
+        total("games", "_bits").alias("games"),
+        total("players", "_bits").alias("players"),
     )
 
 
