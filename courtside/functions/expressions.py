@@ -18,18 +18,29 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict(text: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, failing the job on text that is present but did not parse.
+
+    Works the same whether or not the session runs in ANSI mode.
+    """
+    bad = text.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))).otherwise(parsed)
+
+
 def local_datetime(c: str | Column) -> Column:
-    """Parse 'YYYY-MM-DD HH:MM:SS' (or a plain date) as a timestamp without zone."""
-    return F.to_timestamp_ntz(col_(c))
+    """Parse 'YYYY-MM-DD HH:MM:SS' (or a plain date) as a timestamp without zone; strict."""
+    c = col_(c)
+    return _strict(c, F.try_to_timestamp(c).cast("timestamp_ntz"), "date-time")
 
 
 def instant(c: str | Column) -> Column:
-    """Parse an ISO local date-time with offset to the instant it names.
+    """Parse an ISO local date-time with offset to the instant it names; strict.
 
     The calendar fields of the result (year, date) are UTC ones because the
     jobs run the session in UTC.
     """
-    return F.to_timestamp(col_(c))
+    c = col_(c)
+    return _strict(c, F.try_to_timestamp(c), "tip-off")
 
 
 def try_instant(c: str | Column) -> Column:

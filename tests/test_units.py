@@ -261,3 +261,19 @@ def test_game_under_two_season_ids_counts_twice(spark):
     from courtside.plans.player_seasons import player_game_rows
 
     assert player_game_rows(box, games, SIX).count() == 2
+
+
+def test_bad_date_fails_without_ansi_mode(spark):
+    box = _box(spark, [(1, "2020-13-45T19:00:00+00:00", "A", "B", 7, "R", 10, 1, 5, 0)])
+    games = _scope_games(spark, [(1, 1, "2020-01-01 00:00:00")])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="unparseable"):
+            build_player_season_stats(box, games, SIX).collect()
+        bad_game = _scope_games(spark, [(1, 1, "2020-02-30 00:00:00")])
+        ok_box = _box(spark, [(1, "2020-01-01T19:00:00+00:00", "A", "B", 7, "R", 10, 1, 5, 0)])
+        with pytest.raises(Exception, match="unparseable"):
+            build_player_season_stats(ok_box, bad_game, SIX).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
