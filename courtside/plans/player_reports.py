@@ -27,7 +27,6 @@ from courtside.functions.expressions import (
 from courtside.functions.text import nfc
 from courtside.operators.box_scores import TEAM_TOTALS_ID, played, season_of_game
 from courtside.operators.deliveries import latest_per_key
-from courtside.operators.distinct import grouped_with_distinct
 from courtside.operators.sequence import positions
 from courtside.plans import sql_text
 from courtside.session import use_utc
@@ -58,14 +57,11 @@ def regular_played(lines: DataFrame) -> DataFrame:
 
 def season_lines(rows: DataFrame) -> DataFrame:
     """Per (personId, season): distinct games and summed counting stats."""
-    per = grouped_with_distinct(
-        rows, ["personId", "season"], "gameId", "games", sums=["points", "reboundsTotal", "assists"]
-    )
-    return per.select(
-        "personId", "season", "games",
-        F.col("_sum_points").alias("points"),
-        F.col("_sum_reboundsTotal").alias("rebounds"),
-        F.col("_sum_assists").alias("assists"),
+    return rows.groupBy("personId", "season").agg(
+        F.count_distinct("gameId").alias("games"),
+        F.sum("points").alias("points"),
+        F.sum("reboundsTotal").alias("rebounds"),
+        F.sum("assists").alias("assists"),
     )
 
 
@@ -168,8 +164,9 @@ def season_totals(lines: DataFrame) -> DataFrame:
         "freeThrowsMade": "ftm",
         "freeThrowsAttempted": "fta",
     }
-    per = grouped_with_distinct(regular_played(lines), ["personId", "season"], "gameId", "games", sums=list(totals))
-    t = per.select("personId", "season", "games", *[F.col(f"_sum_{c}").alias(a) for c, a in totals.items()])
+    t = regular_played(lines).groupBy("personId", "season").agg(
+        F.count_distinct("gameId").alias("games"), *[F.sum(c).alias(a) for c, a in totals.items()]
+    )
     tsa = 2 * (F.col("fga") + F.lit(0.44) * F.col("fta"))
     return t.select(
         "*",

@@ -228,53 +228,42 @@ def load_volume_windows(
     """Rows, distinct games and distinct players per one-hour window of load time.
 
     Exact distinct counts must merge across micro-batches, so each batch
-    stores, per window and block of 32,768 ids, a bitmap of the game ids and
-    one of the person ids it saw, plus its row count, in a partition named by
-    the batch id (rewritten whole on replay).  The result ORs the bitmaps of
-    all batches and counts their bits: a few kilobytes per window are kept,
-    whatever the number of rows.
+    stores its distinct (window, game) and (window, person) pairs and its row
+    count per window, in a partition named by the batch id (rewritten whole
+    on replay).  Pairs are found with a two-phase hash aggregate, so repeats
+    collapse map-side; the result counts distinct ids per (window, kind), one
+    distinct aggregate, and spreads the kinds into columns.
     """
     use_utc(spark)
     checkpoint_root(spark)
     partials, checkpoint = _run_dirs(spark, "load_windows", work_dir)
     window = F.window("loaded_at", "1 hour").start.alias("window_start")
 
-    def ids(batch: DataFrame, col: str, kind: str) -> DataFrame:
-        return batch.groupBy(window, F.bitmap_bucket_number(col).alias("bucket")).agg(
-            F.lit(kind).alias("kind"),
-            F.bitmap_construct_agg(F.bitmap_bit_position(col)).alias("ids"),
-            F.lit(None).cast("long").alias("rows"),
-        )
-
     def record(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy(window).agg(
-            F.lit(None).cast("long").alias("bucket"),
-            F.lit("rows").alias("kind"),
-            F.lit(None).cast("binary").alias("ids"),
-            F.count(F.lit(1)).alias("rows"),
+        games = batch.select(window, F.lit("games").alias("kind"), F.col("gameId").alias("id"))
+        people = batch.where(F.col("personId") != TEAM_TOTALS_ID).select(
+            window, F.lit("players").alias("kind"), F.col("personId").alias("id")
         )
-        part = (
-            ids(batch, "gameId", "games")
-            .unionByName(ids(batch.where(F.col("personId") != TEAM_TOTALS_ID), "personId", "players"))
-            .unionByName(rows)
+        pairs = games.unionByName(people).distinct().withColumn("rows", F.lit(None).cast("long"))
+        counts = batch.groupBy(window).agg(
+            F.lit("rows").alias("kind"), F.lit(None).cast("long").alias("id"), F.count(F.lit(1)).alias("rows")
         )
-        write_parquet(part, f"{partials}/batch={batch_id:08d}")
+        write_parquet(pairs.unionByName(counts), f"{partials}/batch={batch_id:08d}")
 
     run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES), record, checkpoint)
-    merged = (
+    per_kind = (
         spark.read.parquet(partials)
-        .groupBy("window_start", "kind", "bucket")
-        .agg(F.bitmap_or_agg("ids").alias("ids"), F.sum("rows").alias("rows"))
-        .withColumn("_bits", F.when(F.col("ids").isNotNull(), F.bitmap_count("ids")))
+        .groupBy("window_start", "kind")
+        .agg(F.count_distinct("id").alias("_ids"), F.sum("rows").alias("_rows"))
     )
 
     def total(kind: str, col: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(col))), F.lit(0)).cast("long")
 
-    return merged.groupBy("window_start").agg(
-        total("rows", "rows").alias("row_count"),
-        total("games", "_bits").alias("games"),
-        total("players", "_bits").alias("players"),
+    return per_kind.groupBy("window_start").agg(
+        total("rows", "_rows").alias("row_count"),
+        total("games", "_ids").alias("games"),
+        total("players", "_ids").alias("players"),
     )
 
 
