@@ -7,7 +7,7 @@ that cannot be parsed fails the job instead of turning into null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 GAME_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -18,10 +18,17 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ansi() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is None or spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+
+
 def _strict(text: Column, parsed: Column, what: str) -> Column:
     """``parsed``, failing the job on text that is present but did not parse.
 
-    Works the same whether or not the session runs in ANSI mode.
+    Used when the session does not run in ANSI mode, where the plain parsers
+    would return null instead of failing.  It parses twice (Spark does not
+    share work across CASE branches), so ANSI sessions use the plain parsers.
     """
     bad = text.isNotNull() & parsed.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))).otherwise(parsed)
@@ -30,6 +37,8 @@ def _strict(text: Column, parsed: Column, what: str) -> Column:
 def local_datetime(c: str | Column) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' (or a plain date) as a timestamp without zone; strict."""
     c = col_(c)
+    if _ansi():
+        return F.to_timestamp_ntz(c)
     return _strict(c, F.try_to_timestamp(c).cast("timestamp_ntz"), "date-time")
 
 
@@ -40,6 +49,8 @@ def instant(c: str | Column) -> Column:
     jobs run the session in UTC.
     """
     c = col_(c)
+    if _ansi():
+        return F.to_timestamp(c)
     return _strict(c, F.try_to_timestamp(c), "tip-off")
 
 
