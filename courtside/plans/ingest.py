@@ -25,6 +25,7 @@ from courtside.functions.expressions import (
 from courtside.operators.box_scores import TEAM_TOTALS_ID
 from courtside.operators.merge import merge_latest, path_exists, read_current, touch
 from courtside.plans import sql_text, team_seasons
+from courtside.plans.player_seasons import player_season_sql, player_season_stats_from_tables
 from courtside.plans.team_seasons import build_team_season_stats
 from courtside.session import processed_root, scratch_path, use_utc
 from courtside.sources import catalog, raw
@@ -162,6 +163,30 @@ def ingest_box_scores(
     )
 
 
+def validated_player_season_stats(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    buckets: int = INGEST_BUCKETS,
+) -> DataFrame:
+    """The player-season table over validated deliveries.
+
+    Both feeds are ingested (rows with unusable dates or types quarantined)
+    into tables bucketed by game id, and the table is built from those: the
+    join to the game scope and the first phase of the distinct-games count
+    run inside the buckets, so box-score rows are not shuffled.
+    """
+    out = work_dir or scratch_path(spark, "validated")
+    ingest_feed(spark, source_dir, raw.GAMES, out, buckets)
+    ingest_feed(spark, source_dir, raw.BOX_SCORES, out, buckets)
+    return player_season_stats_from_tables(
+        spark,
+        accepted_table(raw.BOX_SCORES),
+        accepted_table(raw.GAMES),
+        f"{out}/player_season_stats",
+    )
+
+
 # ---------------------------------------------------------------- upsert
 
 
@@ -320,3 +345,7 @@ UPSERT_BOX_SCORES_SQL = sql_text.CURRENT_BOX_SCORES
 INCREMENTAL_SEASON_REFRESH_SQL = team_seasons.TEAM_SEASON_STATS_SQL.replace(
     "games_detail", f"({sql_text.CURRENT_GAMES})"
 ).replace(f"FROM (({sql_text.CURRENT_GAMES}))", f"FROM ({sql_text.CURRENT_GAMES})")
+
+VALIDATED_PLAYER_SEASON_STATS_SQL = player_season_sql(
+    f"SELECT * FROM player_statistics WHERE {_BOX_OK}", f"SELECT * FROM games_detail WHERE {_GAME_OK}"
+)

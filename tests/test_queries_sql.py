@@ -54,6 +54,7 @@ UNORDERED = [
     (ingest.upsert_games, ingest.UPSERT_GAMES_SQL),
     (ingest.upsert_box_scores, ingest.UPSERT_BOX_SCORES_SQL),
     (ingest.incremental_season_refresh, ingest.INCREMENTAL_SEASON_REFRESH_SQL),
+    (ingest.validated_player_season_stats, ingest.VALIDATED_PLAYER_SEASON_STATS_SQL),
     (streams.box_score_stream_ingest, streams.BOX_SCORE_STREAM_INGEST_SQL),
     (streams.games_stream_ingest, streams.GAMES_STREAM_INGEST_SQL),
     (streams.live_team_standings, streams.LIVE_TEAM_STANDINGS_SQL),
