@@ -45,3 +45,40 @@ def test_running_totals_match_window_sums(spark):
         assert joined.where(F.col("_cum_v") != F.col("_ref")).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_sequence_operators_on_random_inputs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from courtside.operators.sequence import running_totals
+
+    rows = st.lists(
+        st.tuples(st.sampled_from([None, 1, 2, 3]), st.integers(0, 20), st.integers(-5, 5)),
+        min_size=1,
+        max_size=300,
+    )
+
+    @settings(max_examples=6, deadline=None)
+    @given(rows, st.integers(1, 13))
+    def check(data, parts):
+        # made-up rows: random groups (null included), many ties in the order column
+        df = spark.createDataFrame(
+            [(g, o, v, i) for i, (g, o, v) in enumerate(data)], "g int, o int, v int, id long"
+        )
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        pos = {r.id: r._pos for r in positions(df, ["g"], ["o", "id"]).collect()}
+        cum = {r.id: r._cum_v for r in running_totals(df, ["g"], ["o", "id"], ["v"]).collect()}
+        ordered = sorted(enumerate(data), key=lambda t: (t[1][0] is not None, t[1][0] or 0, t[1][1], t[0]))
+        seen: dict = {}
+        for i, (g, _, v) in ordered:
+            n, total = seen.get(g, (0, 0))
+            seen[g] = (n + 1, total + v)
+            assert pos[i] == n + 1
+            assert cum[i] == total + v
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        check()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
