@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.expressions import (
     REGULAR_SEASON_DIGIT,
@@ -35,7 +38,18 @@ def true_shooting(box: DataFrame, weight: float = FREE_THROW_WEIGHT) -> DataFram
 
 
 def from_year(box: DataFrame, min_year: int = MIN_PLAYER_YEAR) -> DataFrame:
-    """Keep rows whose tip-off, read with its offset and taken in UTC, is in min_year or later."""
+    """Keep rows whose tip-off, read with its offset and taken in UTC, is in min_year or later.
+
+    Text tip-offs are parsed per row.  A feed that stores tip-offs typed (an
+    instant or a date) is compared with a literal instead, which the Parquet
+    reader can use to skip row groups.
+    """
+    kind = box.schema["gameDate"].dataType
+    if isinstance(kind, T.TimestampType):
+        start = dt.datetime(min_year, 1, 1, tzinfo=dt.timezone.utc)
+        return box.where(F.col("gameDate") >= F.lit(start))
+    if isinstance(kind, T.DateType):
+        return box.where(F.col("gameDate") >= F.lit(dt.date(min_year, 1, 1)))
     return box.where(F.year(instant("gameDate")) >= min_year)
 
 

@@ -277,3 +277,21 @@ def test_bad_date_fails_without_ansi_mode(spark):
             build_player_season_stats(ok_box, bad_game, SIX).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_typed_tipoff_cutoff_reaches_the_scan(spark, scratch):
+    import datetime as dt
+    import os
+
+    from courtside.operators.box_scores import from_year
+
+    path = os.path.join(scratch, "typed-tipoff")
+    rows = [
+        (1, dt.datetime(2013, 12, 31, 23, 0, tzinfo=dt.timezone.utc)),
+        (2, dt.datetime(2014, 1, 1, 0, 0, tzinfo=dt.timezone.utc)),
+    ]
+    spark.createDataFrame(rows, "gameId long, gameDate timestamp").write.mode("overwrite").parquet(path)
+    kept = from_year(spark.read.parquet(path))
+    assert [r.gameId for r in kept.collect()] == [2]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(gameDate" in plan
