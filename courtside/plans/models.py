@@ -216,6 +216,7 @@ def forecast_points(box: DataFrame, players: DataFrame, target_season: int | Non
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted points per game in the latest season for returning players."""
     use_utc(spark)
     return forecast_points(raw.read_box_scores(spark, source_dir), raw.read_players(spark, source_dir))
 
@@ -273,5 +274,6 @@ def cluster_archetypes(box: DataFrame, k: int = ARCHETYPES, seed: int = SEED) ->
 
 
 def player_archetypes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player seasons with a k-means cluster id over standardised style features."""
     use_utc(spark)
     return cluster_archetypes(raw.read_box_scores(spark, source_dir))

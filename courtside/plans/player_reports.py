@@ -47,6 +47,7 @@ def current_player_lines(box: DataFrame) -> DataFrame:
 
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current box-score rows of real players, with season and regular flag."""
     use_utc(spark)
     return current_player_lines(raw.read_box_scores(spark, source_dir))
 
@@ -88,6 +89,7 @@ def count_dnp_reasons(lines: DataFrame) -> DataFrame:
 
 
 def dnp_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why players did not play: comment up to its second ' - ', trimmed."""
     return count_dnp_reasons(_current(spark, source_dir))
 
 
@@ -124,6 +126,7 @@ def top_scorer_per_game(lines: DataFrame) -> DataFrame:
 
 
 def game_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game: the top points, how many reached it, and the smallest such personId."""
     return top_scorer_per_game(_current(spark, source_dir))
 
 
@@ -149,6 +152,7 @@ def career_totals(lines: DataFrame) -> DataFrame:
 
 
 def player_career_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular-season career totals, built from per-season lines."""
     return career_totals(_current(spark, source_dir))
 
 
@@ -178,6 +182,7 @@ def season_totals(lines: DataFrame) -> DataFrame:
 
 
 def player_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular-season totals with pooled shooting percentages."""
     return season_totals(_current(spark, source_dir))
 
 
@@ -208,6 +213,7 @@ def leaders(lines: DataFrame, min_games: int = QUALIFYING_GAMES, top: int = LEAD
 
 
 def season_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten qualifying players (10+ games) per regular season in points, rebounds and assists per game."""
     return leaders(_current(spark, source_dir))
 
 
@@ -224,6 +230,7 @@ def game_highs(lines: DataFrame) -> DataFrame:
 
 
 def player_game_highs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's single-game scoring high per season (all game types)."""
     return game_highs(_current(spark, source_dir))
 
 
@@ -244,6 +251,7 @@ def count_double_doubles(lines: DataFrame) -> DataFrame:
 
 
 def double_doubles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games with at least two (double-double) or three (triple-double) categories >= 10."""
     return count_double_doubles(_current(spark, source_dir))
 
 
@@ -266,6 +274,7 @@ def per36(lines: DataFrame, min_minutes: float = MIN_PER36_MINUTES) -> DataFrame
 
 
 def player_per36(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-36-minute rates for regular-season player seasons with at least 100 minutes."""
     return per36(_current(spark, source_dir))
 
 
@@ -283,6 +292,7 @@ def team_stints(lines: DataFrame) -> DataFrame:
 
 
 def player_team_stints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player seasons spent with more than one team (all rows, played or not)."""
     return team_stints(_current(spark, source_dir))
 
 
@@ -314,6 +324,7 @@ def team_splits(lines: DataFrame) -> DataFrame:
 
 
 def player_team_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular-season lines per player, season and team, for players who changed teams."""
     return team_splits(_current(spark, source_dir))
 
 
@@ -342,6 +353,7 @@ def age_profile(lines: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def player_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players, games and mean points at each age (local game date minus birthdate)."""
     lines = _current(spark, source_dir)
     return age_profile(lines, raw.read_players(spark, source_dir))
 
@@ -373,6 +385,7 @@ def rolling_points(lines: DataFrame, window: int = 5) -> DataFrame:
 
 
 def player_rolling_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-game rolling mean of points for every played row of a player season."""
     return rolling_points(_current(spark, source_dir))
 
 
@@ -387,6 +400,7 @@ def consistency(lines: DataFrame, min_games: int = QUALIFYING_GAMES) -> DataFram
 
 
 def player_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, sample standard deviation and coefficient of variation of points."""
     return consistency(_current(spark, source_dir))
 
 
@@ -418,6 +432,7 @@ def season_percentiles(lines: DataFrame, min_games: int = QUALIFYING_GAMES) -> D
 
 
 def player_season_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent rank of points per game among a season's qualifying players."""
     return season_percentiles(_current(spark, source_dir))
 
 
@@ -438,6 +453,7 @@ def rookies(lines: DataFrame) -> DataFrame:
 
 
 def rookie_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's first regular season with its games and points per game."""
     return rookies(_current(spark, source_dir))
 
 
@@ -452,6 +468,7 @@ def year_over_year(lines: DataFrame) -> DataFrame:
 
 
 def player_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points per game next to the same player's previous season, when it was season - 1."""
     return year_over_year(_current(spark, source_dir))
 
 
@@ -471,6 +488,7 @@ def distinct_players_estimate(box: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct players per season (1% relative error)."""
     return distinct_players_estimate(raw.read_box_scores(spark, source_dir))
 
 
@@ -495,6 +513,7 @@ def points_quantiles(box: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_points_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact count and approximate 50/90/99th percentiles of points per player game."""
     return points_quantiles(raw.read_box_scores(spark, source_dir))
 
 
@@ -514,6 +533,7 @@ def stratified_sample(
 
 
 def box_score_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of each season's box-score deliveries."""
     return stratified_sample(raw.read_box_scores(spark, source_dir))
 
 
@@ -546,6 +566,7 @@ def name_variants(box: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def player_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People whose name is spelt more than one way, and whether normalising reconciles them."""
     return name_variants(raw.read_box_scores(spark, source_dir), raw.read_players(spark, source_dir))
 
 
@@ -566,6 +587,7 @@ def roster_gaps(box: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def roster_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People in exactly one of the player list and the box scores."""
     return roster_gaps(raw.read_box_scores(spark, source_dir), raw.read_players(spark, source_dir))
 
 

@@ -90,24 +90,29 @@ def standings(team_stats: DataFrame, season_filter: str = ALL_SEASONS) -> DataFr
 
 
 def league_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: distinct teams, distinct seasons and the latest season."""
     return summarize_league(team_season_stats_view(spark, source_dir))
 
 
 def distinct_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-null seasons, newest first."""
     return list_seasons(team_season_stats_view(spark, source_dir))
 
 
 def league_ppg_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season, ascending: the unweighted mean of team_pts over team-season rows."""
     return ppg_trend(team_season_stats_view(spark, source_dir))
 
 
 def team_standings(
     spark: SparkSession, source_dir: str, season_filter: str = ALL_SEASONS
 ) -> DataFrame:
+    """Standings rows whose season, as text, matches the LIKE pattern ``season_filter``."""
     return standings(team_season_stats_view(spark, source_dir), season_filter)
 
 
 def top_scorers(spark: SparkSession, source_dir: str, n: int = TOP_SCORERS_LIMIT) -> DataFrame:
+    """The 100 player-season rows with the highest PTS, ties broken by the key."""
     use_utc(spark)
     table = build_player_season_stats(
         raw.read_box_scores(spark, source_dir), raw.read_games(spark, source_dir)

@@ -58,10 +58,12 @@ def stream_current_table(
 
 
 def box_score_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the current box-score table from a stream of delivery files."""
     return stream_current_table(spark, source_dir, raw.BOX_SCORES, work_dir)
 
 
 def games_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the current game table from a stream of delivery files."""
     return stream_current_table(spark, source_dir, raw.GAMES, work_dir)
 
 

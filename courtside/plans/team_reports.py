@@ -31,6 +31,7 @@ def current_games(games: DataFrame) -> DataFrame:
 
 
 def _team_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two team-games per finished current game, with results and points."""
     use_utc(spark)
     return finished_team_games(current_games(raw.read_games(spark, source_dir)))
 
@@ -51,6 +52,7 @@ def splits(tg: DataFrame) -> DataFrame:
 
 
 def home_away_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home and away records and mean points per team and season id."""
     return splits(_team_games(spark, source_dir))
 
 
@@ -66,6 +68,7 @@ def pair_records(tg: DataFrame) -> DataFrame:
 
 
 def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records between each ordered pair of teams that met, per season id."""
     return pair_records(_team_games(spark, source_dir))
 
 
@@ -99,6 +102,7 @@ def conference_table(tg: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def conference_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular-season conference standings with rank and games behind the leader."""
     tg = _team_games(spark, source_dir)
     return conference_table(tg, raw.read_teams(spark, source_dir))
 
@@ -135,6 +139,7 @@ def streaks(tg: DataFrame) -> DataFrame:
 
 
 def team_win_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest runs of consecutive wins and of losses per team and season id."""
     return streaks(_team_games(spark, source_dir))
 
 
@@ -164,6 +169,7 @@ def rolling_form(tg: DataFrame, games: int = FORM_GAMES) -> DataFrame:
 
 
 def team_rolling_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wins in each team's previous ten team-games of the same season id."""
     return rolling_form(_team_games(spark, source_dir))
 
 
@@ -192,6 +198,7 @@ def back_to_back(tg: DataFrame) -> DataFrame:
 
 
 def back_to_back_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results on the second night of back-to-backs versus other games."""
     return back_to_back(_team_games(spark, source_dir))
 
 
@@ -216,6 +223,7 @@ def margins(games: DataFrame) -> DataFrame:
 
 
 def margin_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of finished games per final-margin bucket and season id."""
     use_utc(spark)
     return margins(raw.read_games(spark, source_dir))
 
@@ -237,6 +245,7 @@ def season_averages(games: DataFrame, metrics: tuple[str, ...] = TEAM_METRICS) -
 
 
 def league_season_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """League mean of each metric per team-game and season id (unfinished games included)."""
     use_utc(spark)
     return season_averages(raw.read_games(spark, source_dir))
 
@@ -255,6 +264,7 @@ def close_games(tg: DataFrame, margin: int = CLOSE_MARGIN) -> DataFrame:
 
 
 def close_game_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record in games decided by five points or fewer, per team and season id."""
     return close_games(_team_games(spark, source_dir))
 
 
@@ -271,6 +281,7 @@ def metric_ranks(team_stats: DataFrame) -> DataFrame:
 
 
 def team_metric_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offence, defence and differential ranks within each season id (ties share)."""
     return metric_ranks(team_season_stats_view(spark, source_dir))
 
 
@@ -301,6 +312,7 @@ def scoring_percentiles(tg: DataFrame, percents: tuple[int, ...] = (10, 50, 90))
 
 
 def team_scoring_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact nearest-rank percentiles of team points per season id."""
     return scoring_percentiles(_team_games(spark, source_dir))
 
 
