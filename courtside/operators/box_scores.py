@@ -13,6 +13,7 @@ from courtside.functions.expressions import (
     game_type_digit,
     instant,
     local_datetime,
+    null_if_zero_ratio,
     ratio,
     start_year_of_game,
 )
@@ -22,19 +23,23 @@ MIN_PLAYER_YEAR = 2014
 TEAM_TOTALS_ID = 0
 
 
-def true_shooting(box: DataFrame, weight: float = FREE_THROW_WEIGHT) -> DataFrame:
+ON_ZERO = ("ieee", "null")
+
+
+def true_shooting(box: DataFrame, weight: float = FREE_THROW_WEIGHT, on_zero: str = "ieee") -> DataFrame:
     """Add trueShootingAttempts = FGA + weight * FTA and trueShootingPercentage.
 
-    The percentage is points / (2 * attempts), unclamped, with NaN for 0/0 and
-    an infinity for x/0 (see ``ratio``).
+    The percentage is points / (2 * attempts), unclamped.  With zero attempts
+    it is NaN for 0/0 and an infinity for x/0 (``on_zero="ieee"``, see
+    ``ratio``), which makes a season mean NaN or infinite; ``on_zero="null"``
+    leaves it null instead, so means skip such games.
     """
+    if on_zero not in ON_ZERO:
+        raise ValueError(f"on_zero must be one of {ON_ZERO}, got {on_zero!r}")
     attempts = F.col("fieldGoalsAttempted") + F.lit(weight) * F.col("freeThrowsAttempted")
-    return box.withColumns(
-        {
-            "trueShootingAttempts": attempts,
-            "trueShootingPercentage": ratio(F.col("points").cast("double"), 2 * attempts),
-        }
-    )
+    points = F.col("points").cast("double")
+    pct = ratio(points, 2 * attempts) if on_zero == "ieee" else null_if_zero_ratio(points, 2 * attempts)
+    return box.withColumns({"trueShootingAttempts": attempts, "trueShootingPercentage": pct})
 
 
 def from_year(box: DataFrame, min_year: int = MIN_PLAYER_YEAR) -> DataFrame:

@@ -295,3 +295,18 @@ def test_typed_tipoff_cutoff_reaches_the_scan(spark, scratch):
     assert [r.gameId for r in kept.collect()] == [2]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(gameDate" in plan
+
+
+def test_zero_attempts_nan_or_skipped(spark):
+    box = _box(
+        spark,
+        [
+            (1, "2020-01-01T19:00:00+00:00", "A", "B", 7, "R", 0, 1, 0, 0),
+            (2, "2020-01-02T19:00:00+00:00", "A", "B", 7, "R", 10, 1, 5, 0),
+        ],
+    )
+    games = _scope_games(spark, [(1, 1, "2020-01-01 00:00:00"), (2, 1, "2020-01-02 00:00:00")])
+    assert math.isnan(build_player_season_stats(box, games, SIX).first().TS_PCT)
+    assert build_player_season_stats(box, games, SIX, on_zero="null").first().TS_PCT == 1.0
+    with pytest.raises(ValueError):
+        build_player_season_stats(box, games, SIX, on_zero="zero")
