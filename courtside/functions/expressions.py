@@ -34,24 +34,30 @@ def _strict(text: Column, parsed: Column, what: str) -> Column:
     return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))).otherwise(parsed)
 
 
-def local_datetime(c: str | Column) -> Column:
-    """Parse 'YYYY-MM-DD HH:MM:SS' (or a plain date) as a timestamp without zone; strict."""
+def local_datetime(c: str | Column, fmt: str | None = None) -> Column:
+    """Parse 'YYYY-MM-DD HH:MM:SS' (or a plain date) as a timestamp without zone; strict.
+
+    ``fmt`` is a Spark datetime pattern for other layouts, e.g. 'yyyy/MM/dd'.
+    """
     c = col_(c)
     if _ansi():
-        return F.to_timestamp_ntz(c)
-    return _strict(c, F.try_to_timestamp(c).cast("timestamp_ntz"), "date-time")
+        return F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else F.to_timestamp_ntz(c)
+    parsed = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
+    return _strict(c, parsed.cast("timestamp_ntz"), "date-time")
 
 
-def instant(c: str | Column) -> Column:
+def instant(c: str | Column, fmt: str | None = None) -> Column:
     """Parse an ISO local date-time with offset to the instant it names; strict.
 
     The calendar fields of the result (year, date) are UTC ones because the
-    jobs run the session in UTC.
+    jobs run the session in UTC.  ``fmt`` is a Spark datetime pattern for
+    other layouts.
     """
     c = col_(c)
     if _ansi():
-        return F.to_timestamp(c)
-    return _strict(c, F.try_to_timestamp(c), "tip-off")
+        return F.to_timestamp(c, fmt) if fmt else F.to_timestamp(c)
+    parsed = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
+    return _strict(c, parsed, "tip-off")
 
 
 def try_instant(c: str | Column) -> Column:

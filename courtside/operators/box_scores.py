@@ -42,7 +42,7 @@ def true_shooting(box: DataFrame, weight: float = FREE_THROW_WEIGHT, on_zero: st
     return box.withColumns({"trueShootingAttempts": attempts, "trueShootingPercentage": pct})
 
 
-def from_year(box: DataFrame, min_year: int = MIN_PLAYER_YEAR) -> DataFrame:
+def from_year(box: DataFrame, min_year: int = MIN_PLAYER_YEAR, fmt: str | None = None) -> DataFrame:
     """Keep rows whose tip-off, read with its offset and taken in UTC, is in min_year or later.
 
     Text tip-offs are parsed per row.  A feed that stores tip-offs typed (an
@@ -55,7 +55,7 @@ def from_year(box: DataFrame, min_year: int = MIN_PLAYER_YEAR) -> DataFrame:
         return box.where(F.col("gameDate") >= F.lit(start))
     if isinstance(kind, T.DateType):
         return box.where(F.col("gameDate") >= F.lit(dt.date(min_year, 1, 1)))
-    return box.where(F.year(instant("gameDate")) >= min_year)
+    return box.where(F.year(instant("gameDate", fmt)) >= min_year)
 
 
 def rename_metrics(box: DataFrame, metrics: dict[str, str] = PLAYER_METRICS) -> DataFrame:
@@ -74,13 +74,13 @@ def rename_metrics(box: DataFrame, metrics: dict[str, str] = PLAYER_METRICS) ->
     return box.select(*[F.col(c).alias(metrics.get(c, c)) for c in box.columns])
 
 
-def game_season_scope(games: DataFrame) -> DataFrame:
+def game_season_scope(games: DataFrame, fmt: str | None = None) -> DataFrame:
     """Per (season_id, game_id), the latest calendar year of game_date as ``season``.
 
     Partial aggregation collapses repeated deliveries of a game map-side, so a
     game delivered many times never forms a hot shuffle group.
     """
-    rows = games.select("season_id", "game_id", F.year(local_datetime("game_date")).alias("_year"))
+    rows = games.select("season_id", "game_id", F.year(local_datetime("game_date", fmt)).alias("_year"))
     return rows.groupBy("season_id", "game_id").agg(F.max("_year").alias("season"))
 
 

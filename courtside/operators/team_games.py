@@ -35,18 +35,20 @@ def side_struct(side: str, metrics: tuple[str, ...] = TEAM_METRICS) -> Column:
     return F.struct(*fields)
 
 
-def stack_sides(games: DataFrame, metrics: tuple[str, ...] = TEAM_METRICS) -> DataFrame:
+def stack_sides(
+    games: DataFrame, metrics: tuple[str, ...] = TEAM_METRICS, date_format: str | None = None
+) -> DataFrame:
     """Two rows per game row, home view first; columns in team-game order."""
     return games.select(
         "game_id",
         "season_id",
         "season_type",
-        local_datetime("game_date").alias("game_date"),
+        local_datetime("game_date", date_format).alias("game_date"),
         F.inline(F.array(side_struct("home", metrics), side_struct("away", metrics))),
     )
 
 
-def season_labels(games: DataFrame) -> DataFrame:
+def season_labels(games: DataFrame, date_format: str | None = None) -> DataFrame:
     """Per season_id, the latest calendar year of its game dates, as ``season``.
 
     Computed over every row of the feed (pre season included).  The result has
@@ -54,7 +56,7 @@ def season_labels(games: DataFrame) -> DataFrame:
     tiny however many games arrive.
     """
     return games.groupBy("season_id").agg(
-        F.max(F.year(local_datetime("game_date"))).alias("season")
+        F.max(F.year(local_datetime("game_date", date_format))).alias("season")
     )
 
 
@@ -63,6 +65,7 @@ def team_games(
     metrics: tuple[str, ...] = TEAM_METRICS,
     min_season: int = MIN_TEAM_SEASON,
     excluded_season_type: str = EXCLUDED_SEASON_TYPE,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The stacked team-game table: kept game rows, both sides, with season label.
 
@@ -71,9 +74,9 @@ def team_games(
     a broadcast of the per-season_id aggregate.
     """
     kept = games.where(F.col("season_type") != F.lit(excluded_season_type))
-    labels = season_labels(games)
+    labels = season_labels(games, date_format)
     return (
-        stack_sides(kept, metrics)
+        stack_sides(kept, metrics, date_format)
         .join(F.broadcast(labels), "season_id", "left")
         .where(F.col("season") >= min_season)
         .select(

@@ -310,3 +310,15 @@ def test_zero_attempts_nan_or_skipped(spark):
     assert build_player_season_stats(box, games, SIX, on_zero="null").first().TS_PCT == 1.0
     with pytest.raises(ValueError):
         build_player_season_stats(box, games, SIX, on_zero="zero")
+
+
+def test_non_iso_dates_with_a_format(spark):
+    box = _box(spark, [(1, "2023/10/01 19:30 -0400", "A", "B", 7, "R", 10, 1, 5, 0)])
+    games = _scope_games(spark, [(1, 22023, "2023/10/01")])
+    row = build_player_season_stats(
+        box, games, SIX, tipoff_format="yyyy/MM/dd HH:mm Z", game_date_format="yyyy/MM/dd"
+    ).first()
+    assert (row.season, row.GP, row.PTS) == (2023, 1, 10.0)
+    team = _games(spark, [(1, 22023, "Regular Season", "2023/10/01", "AAA", "A", "W", 100.0, "BBB", "B", "L", 90.0)])
+    rows = team_games(team, ("pts",), min_season=2000, date_format="yyyy/MM/dd").collect()
+    assert len(rows) == 2 and rows[0].season == 2023
