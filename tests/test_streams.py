@@ -61,3 +61,14 @@ def test_upsert_in_batches_is_idempotent(spark, odd_dir, scratch):
     # an unrecorded re-application of everything: the merge itself is idempotent
     ingest.upsert(spark, games, target, raw.GAME_KEY, "game_id")
     assert_same(ingest.upsert_in_batches(spark, games, target, raw.GAME_KEY, "game_id", cutoffs), ingest.UPSERT_GAMES_SQL, odd_dir)
+
+
+def test_late_rows_side_table_matches_counts(spark, odd_dir, scratch):
+    base = os.path.join(scratch, "late-side")
+    landing, work = os.path.join(base, "landing"), os.path.join(base, "work")
+    _land(odd_dir, raw.BOX_SCORES, landing, parts=3, upto=3)
+    daily = streams.late_arrival_monitor(spark, landing, work_dir=work)
+    late_total = daily.groupBy().sum("late_rows").first()[0]
+    side = spark.read.parquet(os.path.join(work, "late_rows"))
+    assert side.count() == late_total
+    assert set(side.columns) == set(raw.BOX_SCORES_SCHEMA.fieldNames())
