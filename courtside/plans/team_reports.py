@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.expressions import local_datetime, season_type_digit
+from courtside.functions.expressions import local_datetime, null_if_zero_ratio, season_type_digit
+from courtside.functions.metrics import other_side
+from courtside.operators.box_scores import TEAM_TOTALS_ID
 from courtside.functions.metrics import TEAM_METRICS
 from courtside.operators.deliveries import latest_per_key
 from courtside.operators.sequence import positions
@@ -316,6 +318,73 @@ def team_scoring_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring_percentiles(_team_games(spark, source_dir))
 
 
+
+FACTOR_COUNTS = ("fgm", "fga", "fg3m", "fta", "ftm", "oreb", "dreb", "tov")
+
+
+def four_factors(games: DataFrame, box: DataFrame) -> DataFrame:
+    """Shooting, turnover, offensive-rebound and free-throw factors per team season.
+
+    Current finished games give both sides' shooting and rebounds; each
+    side's turnovers come from its current team-totals box-score row (person
+    id 0), pivoted to one row per game before the join, so the join is one to
+    one on game id.  Factors are pooled from season sums: effective field-goal
+    rate (fgm + 0.5 * fg3m) / fga, turnover rate tov / (fga + 0.44 * fta +
+    tov) over games whose turnovers are known, offensive-rebound rate
+    oreb / (oreb + opponent dreb), free-throw rate ftm / fga; the same for
+    the opponents.
+    """
+    finished = current_games(games).where(
+        F.col("wl_home").isNotNull() & F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()
+    )
+    totals = latest_per_key(box.where(F.col("personId") == TEAM_TOTALS_ID), raw.BOX_SCORE_KEY)
+    tov = totals.groupBy(F.col("gameId").alias("game_id")).agg(
+        F.max(F.when(F.col("home"), F.col("turnovers"))).alias("tov_home"),
+        F.max(F.when(~F.col("home"), F.col("turnovers"))).alias("tov_away"),
+    )
+    rows = finished.join(tov, "game_id", "left")
+
+    def side(s: str) -> Column:
+        o = other_side(s)
+        own = [F.col(f"{c}_{s}").cast("double").alias(c) for c in FACTOR_COUNTS]
+        opp = [F.col(f"{c}_{o}").cast("double").alias(f"opp_{c}") for c in FACTOR_COUNTS]
+        return F.struct(F.col(f"team_abbreviation_{s}").alias("team"), *own, *opp)
+
+    tg = rows.select("game_id", "season_id", F.inline(F.array(side("home"), side("away"))))
+
+    def known(c: str, who: str = "") -> Column:
+        return F.when(F.col(f"{who}tov").isNotNull(), F.col(f"{who}{c}"))
+
+    sums = tg.groupBy("season_id", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        *[F.sum(c).alias(c) for c in FACTOR_COUNTS],
+        *[F.sum(f"opp_{c}").alias(f"opp_{c}") for c in FACTOR_COUNTS],
+        *[F.sum(known(c)).alias(f"_k_{c}") for c in ("fga", "fta")],
+        *[F.sum(known(c, "opp_")).alias(f"_k_opp_{c}") for c in ("fga", "fta")],
+    )
+
+    def factors(p: str) -> list[Column]:
+        def c(n: str) -> Column:
+            return F.col(f"{p}{n}")
+
+        poss = F.col(f"_k_{p}fga") + F.lit(0.44) * F.col(f"_k_{p}fta") + c("tov")
+        other = "" if p else "opp_"
+        return [
+            null_if_zero_ratio(c("fgm") + F.lit(0.5) * c("fg3m"), c("fga")).alias(f"{p}efg_pct"),
+            null_if_zero_ratio(c("tov"), poss).alias(f"{p}tov_pct"),
+            null_if_zero_ratio(c("oreb"), c("oreb") + F.col(f"{other}dreb")).alias(f"{p}orb_pct"),
+            null_if_zero_ratio(c("ftm"), c("fga")).alias(f"{p}ft_rate"),
+        ]
+
+    return sums.select("season_id", "team", "games", *factors(""), *factors("opp_"))
+
+
+def team_four_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four factors per team season, for the team and its opponents."""
+    use_utc(spark)
+    return four_factors(raw.read_games(spark, source_dir), raw.read_box_scores(spark, source_dir))
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
 _TG = f"({sql_text.FINISHED_TEAM_GAMES})"
@@ -425,3 +494,36 @@ TEAM_SCORING_PERCENTILES_SQL = (
     "CAST(min(CASE WHEN pos = (n * 90 + 99) // 100 THEN v END) AS DOUBLE) AS p90, "
     "CAST(max(v) AS DOUBLE) AS max_points FROM v GROUP BY season_id"
 )
+
+TEAM_FOUR_FACTORS_SQL = (
+    "WITH g AS (SELECT * FROM (" + sql_text.CURRENT_GAMES + ") "
+    "WHERE wl_home IS NOT NULL AND pts_home IS NOT NULL AND pts_away IS NOT NULL), "
+    "t AS (SELECT gameId AS game_id, max(CASE WHEN home THEN turnovers END) AS tov_home, "
+    "max(CASE WHEN NOT home THEN turnovers END) AS tov_away FROM (" + sql_text.CURRENT_BOX_SCORES + ") "
+    "WHERE personId = 0 GROUP BY gameId), "
+    "r AS (SELECT g.*, t.tov_home, t.tov_away FROM g LEFT JOIN t USING (game_id)), "
+    "tg AS ("
+    + " UNION ALL ".join(
+        "SELECT season_id, team_abbreviation_" + s_ + " AS team, "
+        + ", ".join(f"CAST({c}_{s_} AS DOUBLE) AS {c}" for c in FACTOR_COUNTS)
+        + ", "
+        + ", ".join(f"CAST({c}_{o_} AS DOUBLE) AS opp_{c}" for c in FACTOR_COUNTS)
+        + " FROM r"
+        for s_, o_ in (("home", "away"), ("away", "home"))
+    )
+    + "), s AS (SELECT season_id, team, count(*) AS games, "
+    + ", ".join(f"sum({c}) AS {c}, sum(opp_{c}) AS opp_{c}" for c in FACTOR_COUNTS)
+    + ", sum(CASE WHEN tov IS NOT NULL THEN fga END) AS k_fga, sum(CASE WHEN tov IS NOT NULL THEN fta END) AS k_fta"
+    + ", sum(CASE WHEN opp_tov IS NOT NULL THEN opp_fga END) AS k_opp_fga"
+    + ", sum(CASE WHEN opp_tov IS NOT NULL THEN opp_fta END) AS k_opp_fta FROM tg GROUP BY season_id, team) "
+    "SELECT season_id, team, games, "
+    "CASE WHEN fga <> 0 THEN (fgm + 0.5 * fg3m) / fga END AS efg_pct, "
+    "CASE WHEN k_fga + 0.44 * k_fta + tov <> 0 THEN tov / (k_fga + 0.44 * k_fta + tov) END AS tov_pct, "
+    "CASE WHEN oreb + opp_dreb <> 0 THEN oreb / (oreb + opp_dreb) END AS orb_pct, "
+    "CASE WHEN fga <> 0 THEN ftm / fga END AS ft_rate, "
+    "CASE WHEN opp_fga <> 0 THEN (opp_fgm + 0.5 * opp_fg3m) / opp_fga END AS opp_efg_pct, "
+    "CASE WHEN k_opp_fga + 0.44 * k_opp_fta + opp_tov <> 0 THEN opp_tov / (k_opp_fga + 0.44 * k_opp_fta + opp_tov) END "
+    "AS opp_tov_pct, "
+    "CASE WHEN opp_oreb + dreb <> 0 THEN opp_oreb / (opp_oreb + dreb) END AS opp_orb_pct, "
+    "CASE WHEN opp_fga <> 0 THEN opp_ftm / opp_fga END AS opp_ft_rate FROM s"
+)

@@ -42,6 +42,7 @@ UNORDERED = [
     (team_reports.close_game_records, team_reports.CLOSE_GAME_RECORDS_SQL),
     (team_reports.team_metric_ranks, team_reports.TEAM_METRIC_RANKS_SQL),
     (team_reports.team_scoring_percentiles, team_reports.TEAM_SCORING_PERCENTILES_SQL),
+    (team_reports.team_four_factors, team_reports.TEAM_FOUR_FACTORS_SQL),
     (quality.validate_games, quality.VALIDATE_GAMES_SQL),
     (quality.validate_box_scores, quality.VALIDATE_BOX_SCORES_SQL),
     (quality.orphan_box_scores, quality.ORPHAN_BOX_SCORES_SQL),
