@@ -322,3 +322,34 @@ def test_non_iso_dates_with_a_format(spark):
     team = _games(spark, [(1, 22023, "Regular Season", "2023/10/01", "AAA", "A", "W", 100.0, "BBB", "B", "L", 90.0)])
     rows = team_games(team, ("pts",), min_season=2000, date_format="yyyy/MM/dd").collect()
     assert len(rows) == 2 and rows[0].season == 2023
+
+
+def test_four_factors_on_one_game(spark):
+    import datetime as dt
+
+    from courtside.plans.team_reports import four_factors
+
+    t0 = dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc)
+    # one made-up finished game and its two team-totals rows
+    cols = {
+        "game_id": 1, "season_id": 22019, "game_date": "2020-01-01 00:00:00", "loaded_at": t0,
+        "team_abbreviation_home": "AAA", "team_abbreviation_away": "BBB", "wl_home": "W", "wl_away": "L",
+        "pts_home": 100.0, "pts_away": 90.0,
+        "fgm_home": 40.0, "fga_home": 80.0, "fg3m_home": 10.0, "fta_home": 20.0, "ftm_home": 10.0,
+        "oreb_home": 10.0, "dreb_home": 30.0,
+        "fgm_away": 35.0, "fga_away": 85.0, "fg3m_away": 8.0, "fta_away": 10.0, "ftm_away": 12.0,
+        "oreb_away": 15.0, "dreb_away": 40.0,
+    }
+    games = spark.createDataFrame([tuple(cols.values())], list(cols))
+    box = spark.createDataFrame(
+        [(1, 0, True, 12, t0), (1, 0, False, 15, t0)],
+        "gameId long, personId long, home boolean, turnovers long, loaded_at timestamp",
+    )
+    got = {r.team: r for r in four_factors(games, box).collect()}
+    a = got["AAA"]
+    assert a.efg_pct == pytest.approx((40 + 0.5 * 10) / 80)
+    assert a.tov_pct == pytest.approx(12 / (80 + 0.44 * 20 + 12))
+    assert a.orb_pct == pytest.approx(10 / (10 + 40))
+    assert a.ft_rate == pytest.approx(10 / 80)
+    assert a.opp_efg_pct == pytest.approx(got["BBB"].efg_pct)
+    assert a.opp_tov_pct == pytest.approx(got["BBB"].tov_pct)
