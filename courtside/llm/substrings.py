@@ -16,6 +16,7 @@ from courtside.llm.tables import read_documents, text_slices, utf8_bytes
 MULTIPLIER = 0xBF58476D1CE4E5B9
 CORE = 20  # bytes of the anchor that stands for a window
 HELD_BYTES = 32 << 20  # text whose anchors a task gathers before it passes them on
+PARTS = 16  # into which a bucket of passages is cut, to sort one at a time
 NO_ID = (1 << 63) - 1  # stands for a null doc_id: no document comes after it
 
 
@@ -111,11 +112,11 @@ def in_groups(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def gathered(
     batches: Iterator[pa.RecordBatch], length: int, flush: Callable[[list[tuple]], Iterator[pa.RecordBatch]]
 ) -> Iterator[pa.RecordBatch]:
-    """Give ``flush`` the (ids, texts, anchors) of about HELD_BYTES of text at a time."""
+    """Give ``flush`` the (ids, anchors) of about HELD_BYTES of text at a time."""
     held, size = [], 0
     for part in text_slices(batches, "text", 2 << 20):
         texts = utf8_bytes(part["text"])
-        held.append((part["id"].to_numpy(), texts, anchors(texts, length)))
+        held.append((part["id"].to_numpy(), anchors(texts, length)))
         size += sum(map(len, texts))
         if size >= HELD_BYTES:
             yield from flush(held)
@@ -132,8 +133,8 @@ def shared_cores(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     """
 
     def flush(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        cores = np.concatenate([found[1] for _, _, found in held])
-        ids = np.concatenate([own[found[0]] for own, _, found in held])
+        cores = np.concatenate([found[1] for _, found in held])
+        ids = np.concatenate([own[found[0]] for own, found in held])
         order, lowest, highest = in_groups(cores, ids)
         repeated = np.zeros(len(cores), bool)
         repeated[order] = lowest != highest
@@ -232,21 +233,23 @@ def first_owners(marked: DataFrame, length: int, buckets: int) -> DataFrame:
             texts = list(held)
             keys, lowest, highest = (np.array(c, np.int64) for c in zip(*held.values()))
             rows = []
-            for bucket, at, low, high in by_bucket(keys, np.arange(len(keys)), lowest, highest):
+            for key, at, low, high in by_bucket(keys, np.arange(len(keys)), lowest, highest):
                 own = [texts[k] for k in at]
                 body = b"".join(own)
                 sizes = np.array([len(x) for x in own], np.int64)
-                rows.append((bucket, len(body), pa.compress(body, "zstd", asbytes=True), *map(packed, (sizes, low, high))))
+                packs = map(packed, (sizes, low, high))
+                rows.append((key // PARTS, key % PARTS, len(body), pa.compress(body, "zstd", asbytes=True), *packs))
             held.clear()
-            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "bytes", "body", "sizes", "lowest", "highest"])
+            names = ["bucket", "part", "bytes", "body", "sizes", "lowest", "highest"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
         for part in text_slices(batches, "text", 2 << 20):
             ids = part["id"].to_pylist()
             for row, cores, _, _, passages in marked_passages(part, length):
                 doc = ids[row]
-                for passage, bucket in zip(passages, bucket_of(cores, buckets).tolist()):
+                for passage, bucket in zip(passages, bucket_of(cores, buckets * PARTS).tolist()):
                     _, low, high = held.get(passage, (0, doc, doc))
                     held[passage] = (bucket, min(low, doc), max(high, doc))
             if len(held) >= 300_000:
@@ -255,6 +258,10 @@ def first_owners(marked: DataFrame, length: int, buckets: int) -> DataFrame:
             yield from flush()
 
     def own(table: pa.Table) -> pa.Table:
+        parts = table["part"].unique().to_pylist()
+        return pa.concat_tables(own_part(table.filter(pa.compute.equal(table["part"], k))) for k in parts)
+
+    def own_part(table: pa.Table) -> pa.Table:
         bodies = [pa.decompress(b, n, "zstd", asbytes=True) for b, n in zip(*(table[c].to_pylist() for c in ("body", "bytes")))]
         sizes, lowest, highest = (
             np.concatenate([unpacked(x) for x in table[c].to_pylist()]) for c in ("sizes", "lowest", "highest")
@@ -278,7 +285,7 @@ def first_owners(marked: DataFrame, length: int, buckets: int) -> DataFrame:
             {"passage": names.view(np.int64), "start": offset[edge], "stop": offset[last] + 1, "owner": owner[edge]}
         )
 
-    schema = "bucket int, bytes long, body binary, sizes binary, lowest binary, highest binary"
+    schema = "bucket int, part int, bytes long, body binary, sizes binary, lowest binary, highest binary"
     found = marked.mapInArrow(run, schema).groupBy("bucket")
     owners = found.applyInArrow(own, "passage long, start long, stop long, owner long")
     # tasks may send the same passage, and each copy then has the same owners
