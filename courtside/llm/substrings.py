@@ -37,9 +37,28 @@ def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
-def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def known_spans(text: bytes, known: pa.ListScalar, length: int) -> list[tuple[int, int]]:
+    """Where the lines whose hashes are ``known`` lie."""
+    if not known.is_valid:
+        return []
+    hashes, spans, start = set(known.values.to_pylist()), [], 0
+    for line in text.split(b"\n"):
+        if len(line) >= length and line_hash(line) in hashes:
+            spans.append((start, start + len(line)))
+        start += len(line) + 1
+    return spans
+
+
+def line_hash(line: bytes) -> int:
+    """Signed, as Spark has no unsigned integers."""
+    return xxhash.xxh64_intdigest(line) - (1 << 63)
+
+
+def anchors(texts: list[bytes], length: int, known: list[list[tuple[int, int]]]) -> tuple[np.ndarray, ...]:
     """(text, core hash, first, last): the windows of ``length`` bytes that each anchor stands for.
 
+    Windows inside a ``known`` span of their text are left out.
+
     The anchor of a window is the CORE-byte string in it with the lowest hash,
     the first of equals, so equal windows have equal anchors wherever they are.
     """
@@ -60,11 +79,15 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         low = np.minimum(low[:windows], low[span - width : span - width + windows])
     starts = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-    inside = np.flatnonzero(owner[:windows] == owner[length - 1 :])
+    wanted = owner[:windows] == owner[length - 1 :]
+    for start, spans in zip(starts.tolist(), known):
+        for a, b in spans:
+            wanted[start + a : start + b - length + 1] = False
+    inside = np.flatnonzero(wanted)
     if not len(inside):
-        return anchors([], length)
+        return anchors([], length, [])
     low = low[inside]
-    begin = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+    begin = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (inside[1:] != inside[:-1] + 1)])
     end = np.r_[begin[1:], len(inside)] - 1
     text = owner[inside[begin]].astype(np.int64)
     core = hashes[(low[begin] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
@@ -116,7 +139,8 @@ def gathered(
     held, size = [], 0
     for part in text_slices(batches, "text", 2 << 20):
         texts = utf8_bytes(part["text"])
-        held.append((part["id"].to_numpy(), anchors(texts, length)))
+        known = [known_spans(text, lines, length) for text, lines in zip(texts, part["lines"])]
+        held.append((part["id"].to_numpy(), anchors(texts, length, known)))
         size += sum(map(len, texts))
         if size >= HELD_BYTES:
             yield from flush(held)
@@ -125,6 +149,24 @@ def gathered(
         yield from flush(held)
 
 
+def known_lines(rows: DataFrame, length: int) -> DataFrame:
+    """(id, lines): the hashes of each document's lines that a document with a smaller id has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text", 8 << 20):
+            ids, hashes = [], []
+            for doc, text in zip(part["id"].to_pylist(), utf8_bytes(part["text"])):
+                own = {line_hash(line) for line in text.split(b"\n") if len(line) >= length}
+                ids += [doc] * len(own)
+                hashes += own
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64())], ["id", "line"])
+
+    lines = rows.mapInArrow(run, "id long, line long")
+    repeated = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = lines.join(repeated, "line").where("first < id")
+    return later.groupBy("id").agg(F.collect_set("line").alias("lines"))
+
+
 def shared_cores(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     """(id, cores): the anchors of each document that other documents have too.
 
@@ -178,7 +220,8 @@ def marked_passages(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, in
     A passage is the text of all windows of one anchor.
     """
     texts = utf8_bytes(part["text"])
-    text, core, first, last = anchors(texts, length)
+    known = [known_spans(text, lines, length) for text, lines in zip(texts, part["lines"])]
+    text, core, first, last = anchors(texts, length, known)
     chosen = np.isin(core, part["cores"].flatten().to_numpy().view(np.uint64))
     text, core, first, last = text[chosen], core[chosen], first[chosen], last[chosen]
     edges = np.searchsorted(text, np.arange(len(texts) + 1))
@@ -200,29 +243,31 @@ def suffix_buckets(data: np.ndarray, length: int) -> np.ndarray:
     starts = np.zeros(len(data) + length, np.uint64)
     for k in range(8):
         starts = starts << np.uint64(8) | padded[k : k + len(starts)]
-    _, place, size = np.unique(starts, return_inverse=True, return_counts=True)
-    pointers = (np.cumsum(size) - size)[place]
+    order = np.argsort(starts)
+    pointers = np.empty(len(starts), np.int64)
+    pointers[order] = first_of_runs(starts[order])
     depth = 8
     while depth < length:
         gap = min(depth, length - depth)
         size = np.bincount(pointers, minlength=len(pointers))
-        active = np.flatnonzero(size[pointers] > 1)
-        active = active[active + gap < len(pointers)]
-        own, later = pointers[active], pointers[active + gap]
-        order = np.lexsort((later, own))
-        own, later = own[order], later[order]
-        at = np.arange(len(own))
-        new_bucket = np.r_[True, own[1:] != own[:-1]][: len(own)]
-        new_part = new_bucket | np.r_[True, later[1:] != later[:-1]][: len(own)]
-        bucket_at = np.maximum.accumulate(np.where(new_bucket, at, 0))
-        part_at = np.maximum.accumulate(np.where(new_part, at, 0))
+        active = np.flatnonzero(size[pointers[:-gap]] > 1)
+        # a bucket's number and the number of a bucket further on fit in one integer
+        pairs = pointers[active] << 32 | pointers[active + gap]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
         refined = pointers.copy()
-        refined[active[order]] = own + part_at - bucket_at
+        refined[active[order]] = (pairs >> 32) + first_of_runs(pairs) - first_of_runs(pairs >> 32)
         pointers = refined
         depth += gap
     return pointers[: len(data)]
 
 
+def first_of_runs(values: np.ndarray) -> np.ndarray:
+    """For each place in sorted values, the first place with the same value."""
+    new = np.r_[True, values[1:] != values[:-1]][: len(values)]
+    return np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
+
+
 def first_owners(marked: DataFrame, length: int, buckets: int) -> DataFrame:
     """(passage, start, stop, owner): the first document that has the windows start to stop of a passage."""
 
@@ -266,30 +311,32 @@ def first_owners(marked: DataFrame, length: int, buckets: int) -> DataFrame:
         sizes, lowest, highest = (
             np.concatenate([unpacked(x) for x in table[c].to_pylist()]) for c in ("sizes", "lowest", "highest")
         )
-        text = b"".join(bodies)
+        text, begins = b"".join(bodies), np.cumsum(sizes) - sizes
+        names = [xxhash.xxh64_intdigest(text[a : a + n]) for a, n in zip(begins.tolist(), sizes.tolist())]
+        names, first, place = np.unique(np.array(names, np.uint64), return_index=True, return_inverse=True)
+        low, high = lowest[first], highest[first]
+        np.minimum.at(low, place, lowest)
+        np.maximum.at(high, place, highest)
+        text = b"".join([text[a : a + n] for a, n in zip(begins[first].tolist(), sizes[first].tolist())])
+        sizes = sizes[first]
         pointers = suffix_buckets(np.frombuffer(text, np.uint8), length)
         begins = np.cumsum(sizes) - sizes
         windows = sizes - length + 1
         passage = np.repeat(np.arange(len(sizes)), windows)
         offset = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
-        order, first, _ = in_groups(pointers[begins[passage] + offset], lowest[passage])
+        order, earliest, _ = in_groups(pointers[begins[passage] + offset], low[passage])
         owner = np.empty(len(passage), np.int64)
-        owner[order] = first
+        owner[order] = earliest
         edge = np.flatnonzero(np.r_[True, (passage[1:] != passage[:-1]) | (owner[1:] != owner[:-1])])
         last = np.r_[edge[1:], len(passage)] - 1
-        useful = owner[edge] < highest[passage[edge]]
+        useful = owner[edge] < high[passage[edge]]
         edge, last = edge[useful], last[useful]
-        places = zip(begins[passage[edge]].tolist(), sizes[passage[edge]].tolist())
-        names = np.array([xxhash.xxh64_intdigest(text[a : a + n]) for a, n in places], np.uint64)
-        return pa.table(
-            {"passage": names.view(np.int64), "start": offset[edge], "stop": offset[last] + 1, "owner": owner[edge]}
-        )
+        columns = (names[passage[edge]].view(np.int64), offset[edge], offset[last] + 1, owner[edge])
+        return pa.table(dict(zip(("passage", "start", "stop", "owner"), columns)))
 
     schema = "bucket int, part int, bytes long, body binary, sizes binary, lowest binary, highest binary"
     found = marked.mapInArrow(run, schema).groupBy("bucket")
-    owners = found.applyInArrow(own, "passage long, start long, stop long, owner long")
-    # tasks may send the same passage, and each copy then has the same owners
-    return owners.distinct()
+    return found.applyInArrow(own, "passage long, start long, stop long, owner long")
 
 
 def passage_places(marked: DataFrame, length: int) -> DataFrame:
@@ -325,7 +372,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 <<
     empty.  Rows with one doc_id are never repeats of each other; a null
     doc_id comes after all others.  Other columns are dropped.
 
-    Every window of ``length`` bytes is represented by an anchor inside it.
+    Lines of ``length`` bytes or more that an earlier document has too are
+    found first, since they make up most repeats and need no closer look.  Any
+    other window of ``length`` bytes is represented by an anchor inside it.
     Only anchors that several documents share lead to passages, whose suffixes
     are sorted by ``suffix_buckets`` to find equal windows and the first
     document that has them.
@@ -335,6 +384,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 <<
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
+    rows = rows.join(known_lines(rows, length), "id", "left")
     marked = rows.join(shared_cores(rows, length, buckets), "id")
     owners = first_owners(marked, length, buckets)
     repeats = (
@@ -353,8 +403,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 <<
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for part in text_slices(batches, "text", 8 << 20):
             spans = [
-                merged(found, version(text)) if found.is_valid else []
-                for text, found in zip(utf8_bytes(part["text"]), part["found"])
+                merged(found, version(text), known_spans(text, lines, length))
+                for text, found, lines in zip(utf8_bytes(part["text"]), part["found"], part["lines"])
             ]
             ids = pa.compute.if_else(pa.compute.equal(part["id"], NO_ID), None, part["id"])
             yield pa.RecordBatch.from_arrays([ids, part["text"], pa.array(spans, kind)], ["doc_id", "text", "repeats"])
@@ -363,16 +413,20 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 <<
     return rows.join(repeats, "id", "left").mapInArrow(run, schema)
 
 
-def merged(found: pa.ListScalar, own: int) -> list[dict[str, int]]:
-    """Join the overlapping and touching spans that belong to one version of the text."""
-    values = found.values
-    chosen = values.field("version").to_numpy() == own
-    start, end = values.field("start").to_numpy()[chosen], values.field("end").to_numpy()[chosen]
-    order = np.argsort(start, kind="stable")
-    start, end = start[order], np.maximum.accumulate(end[order]) if len(order) else end
-    first = np.flatnonzero(np.r_[True, start[1:] > end[:-1]]) if len(order) else []
-    last = np.r_[first[1:], len(order)].astype(int) - 1 if len(order) else []
-    return [{"start": int(start[a]), "end": int(end[b])} for a, b in zip(first, last)]
+def merged(found: pa.ListScalar, own: int, known: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Join the overlapping and touching spans: ``known`` ones, and those found for this version of the text."""
+    spans = list(known)
+    if found.is_valid:
+        values = found.values
+        chosen = values.field("version").to_numpy() == own
+        spans += zip(values.field("start").to_numpy()[chosen].tolist(), values.field("end").to_numpy()[chosen].tolist())
+    joined: list[dict[str, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1]["end"]:
+            joined[-1]["end"] = max(end, joined[-1]["end"])
+        else:
+            joined.append({"start": start, "end": end})
+    return joined
 
 
 def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:
