@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtside.operators.deliveries import latest_per_key
 from courtside.session import checkpoint_root
@@ -29,12 +30,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file at ``path`` (replacing one that exists)."""
-    hpath, fs = _fs(spark, path)
-    fs.create(hpath, True).close()
-
-
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
@@ -56,7 +51,8 @@ def merge_latest(
     incoming = latest_per_key(batch, keys, order_col).withColumn(partition_col, partition_expr)
     if path_exists(spark, target_path):
         touched = incoming.select(partition_col).distinct()
-        existing = spark.read.parquet(target_path)
+        # with its schema known, a folder that a stopped first write left empty reads as no rows
+        existing = spark.read.schema(incoming.schema).parquet(target_path)
         # the partition values of one batch are few: the game blocks it covers
         existing = existing.join(F.broadcast(touched), partition_col, "left_semi")
         merged = latest_per_key(
@@ -76,6 +72,8 @@ def merge_latest(
     return merged
 
 
-def read_current(spark: SparkSession, target_path: str, columns: Sequence[str]) -> DataFrame:
-    """The current table without its storage partition column."""
-    return spark.read.parquet(target_path).select(*columns)
+def read_current(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
+    """The current table without its storage partition column; empty if nothing was written yet."""
+    if not path_exists(spark, target_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target_path).select(*schema.fieldNames())

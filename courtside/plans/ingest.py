@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,12 @@ from courtside.functions.expressions import (
     try_local_datetime,
 )
 from courtside.operators.box_scores import TEAM_TOTALS_ID
-from courtside.operators.merge import merge_latest, path_exists, read_current, touch
+from courtside.operators.deliveries import latest_per_key
+from courtside.operators.merge import merge_latest, path_exists, read_current
 from courtside.plans import sql_text, team_seasons
 from courtside.plans.player_seasons import player_season_sql, player_season_stats_from_tables
 from courtside.plans.team_seasons import build_team_season_stats
-from courtside.session import processed_root, scratch_path, use_utc
+from courtside.session import checkpoint_root, processed_root, scratch_path, use_utc
 from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
 
@@ -190,51 +190,21 @@ def validated_player_season_stats(
 # ---------------------------------------------------------------- upsert
 
 
-def _applied_marker(target_path: str, batch_id: str) -> str:
-    return f"{target_path}/_applied/{batch_id}"
-
-
 def upsert(
     spark: SparkSession,
     deliveries: DataFrame,
     target_path: str,
     keys: Sequence[str],
     key_game_col: str,
-    batch_id: str | None = None,
-) -> None:
-    """Merge one batch of deliveries into the current table at ``target_path``.
+) -> DataFrame:
+    """Merge deliveries into the current table at ``target_path`` and return the table.
 
     The table is partitioned by blocks of consecutive game ids, so a batch
-    rewrites only the blocks its games fall in.  With a ``batch_id``, a batch
-    already applied is skipped, so a rerun after a stop resumes from the last
-    applied batch; re-applying is harmless anyway because a merge is
-    idempotent.
+    rewrites only the blocks its games fall in.  A merge is idempotent: after
+    a stop, or with more deliveries than last time, the same call is repeated.
     """
-    if batch_id is not None and path_exists(spark, _applied_marker(target_path, batch_id)):
-        return
     merge_latest(spark, deliveries, target_path, keys, PARTITION, game_block(key_game_col))
-    if batch_id is not None:
-        touch(spark, _applied_marker(target_path, batch_id))
-
-
-def upsert_in_batches(
-    spark: SparkSession,
-    deliveries: DataFrame,
-    target_path: str,
-    keys: Sequence[str],
-    key_game_col: str,
-    cutoffs: Sequence[dt.datetime] = (),
-) -> DataFrame:
-    """Apply deliveries in loaded_at order as batches split at ``cutoffs``."""
-    bounds = [None, *sorted(cutoffs), None]
-    for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
-        batch = deliveries
-        if lo is not None:
-            batch = batch.where(F.col("loaded_at") > F.lit(lo))
-        if hi is not None:
-            batch = batch.where(F.col("loaded_at") <= F.lit(hi))
-        upsert(spark, batch, target_path, keys, key_game_col, batch_id=f"batch-{i:05d}")
-    return read_current(spark, target_path, deliveries.columns)
+    return read_current(spark, target_path, deliveries.schema)
 
 
 def upsert_games(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
@@ -242,7 +212,7 @@ def upsert_games(spark: SparkSession, source_dir: str, target_path: str | None =
     use_utc(spark)
     games = raw.read_declared(spark, source_dir, raw.GAMES)
     target = target_path or scratch_path(spark, "current_games")
-    return upsert_in_batches(spark, games, target, raw.GAME_KEY, "game_id")
+    return upsert(spark, games, target, raw.GAME_KEY, "game_id")
 
 
 def upsert_box_scores(
@@ -252,12 +222,59 @@ def upsert_box_scores(
     use_utc(spark)
     box = raw.read_declared(spark, source_dir, raw.BOX_SCORES)
     target = target_path or scratch_path(spark, "current_box_scores")
-    return upsert_in_batches(spark, box, target, raw.BOX_SCORE_KEY, "gameId")
+    return upsert(spark, box, target, raw.BOX_SCORE_KEY, "gameId")
 
 
 # ---------------------------------------------------------------- incremental refresh
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The number of the last completely written version under ``folder``, 0 if there is none."""
+    version = 0
+    while path_exists(spark, f"{folder}/v{version + 1:06d}/_SUCCESS"):
+        version += 1
+    return version
+
+
+def refresh_seasons(spark: SparkSession, games: DataFrame, work_dir: str, table_name: str) -> DataFrame:
+    """Fold the deliveries in ``games`` that are new into the team-season table of ``work_dir``.
+
+    New are those later than the current version of their game.  Only the
+    season ids they are listed under, or whose games they correct, are
+    recomputed; all other rows are taken from the last version of the table.
+    The new version is written and registered before the current games are
+    merged, so a run that stops part way is made good by the next.
+    """
+    current_path, folder = f"{work_dir}/current_games", f"{work_dir}/team_season_stats"
+    current = read_current(spark, current_path, games.schema)
+    applied = current.select("game_id", F.col("loaded_at").alias("_applied"))
+    changed = (
+        latest_per_key(games, raw.GAME_KEY, "loaded_at")
+        .join(applied, "game_id", "left")
+        .where(F.col("_applied").isNull() | (F.col("loaded_at") > F.col("_applied")))
+        .select(*games.columns)
+        .checkpoint(eager=True)
+    )
+    version = latest_version(spark, folder)
+    last_path, new_path = f"{folder}/v{version:06d}", f"{folder}/v{version + 1:06d}"
+    if version and changed.isEmpty():
+        return spark.read.parquet(last_path)
+    previous = current.join(changed.select("game_id"), "game_id", "left_semi")
+    # a league has a few dozen season ids, so the touched set is small
+    touched = F.broadcast(
+        changed.select("season_id").union(previous.select("season_id")).distinct().checkpoint(eager=True)
+    )
+    upcoming = latest_per_key(current.unionByName(changed), raw.GAME_KEY, "loaded_at")
+    table = build_team_season_stats(upcoming.join(touched, "season_id", "left_semi"))
+    if version:
+        table = spark.read.parquet(last_path).join(touched, "season_id", "left_anti").unionByName(table)
+    # one file at least, so that a table without rows keeps its columns
+    write_parquet(table.coalesce(1) if changed.isEmpty() else table, new_path)
+    catalog.register_location(spark, new_path, table_name)
+    upsert(spark, changed, current_path, raw.GAME_KEY, "game_id")
+    return spark.read.parquet(new_path)
+
+
 def incremental_refresh(
     spark: SparkSession,
     games: DataFrame,
@@ -265,45 +282,20 @@ def incremental_refresh(
     cutoff: dt.datetime | None = None,
     table_name: str = "team_season_stats_incremental",
 ) -> DataFrame:
-    """Build the team-season table up to ``cutoff``, then fold in later deliveries.
+    """Bring the team-season table up to ``cutoff``, then fold in later deliveries.
 
-    After the initial build, later deliveries are merged into the current
-    game table and only the season ids they touch are recomputed: those of
-    the new deliveries and those the superseded versions were listed under
-    (a correction can move a game).  Untouched rows of the table are kept as
-    they are.  The table is republished under ``table_name`` after each step.
+    By default the cutoff lies REFRESH_LAG before the last delivery.  The
+    table and the games it was built from stay in ``work_dir``, so a later
+    call recomputes only what new deliveries touch.
     """
+    checkpoint_root(spark)
     if cutoff is None:
         latest = games.agg(F.max("loaded_at")).first()[0]
-        cutoff = latest - REFRESH_LAG
-    current_path = f"{work_dir}/current_games"
+        cutoff = latest - REFRESH_LAG if latest else dt.datetime.max
     before = games.where(F.col("loaded_at") <= F.lit(cutoff))
-    after = games.where(F.col("loaded_at") > F.lit(cutoff))
-
-    upsert(spark, before, current_path, raw.GAME_KEY, "game_id", batch_id="initial")
-    current = read_current(spark, current_path, games.columns)
-    # each run writes new version folders, so readers of an earlier version
-    # never see its files replaced under them
-    run = uuid.uuid4().hex[:12]
-    table_v0 = f"{work_dir}/team_season_stats/{run}-v0"
-    write_parquet(build_team_season_stats(current), table_v0)
-    catalog.register_location(spark, table_v0, table_name)
-
-    # season ids touched by the later deliveries, before and after they apply
-    previous = current.join(after.select("game_id").distinct(), "game_id", "left_semi")
-    touched = (
-        after.select("season_id").union(previous.select("season_id")).distinct()
-    )
-    touched = touched.checkpoint(eager=True)
-    upsert(spark, after, current_path, raw.GAME_KEY, "game_id", batch_id="later")
-    current = read_current(spark, current_path, games.columns)
-    # a league has a few dozen season ids, so the touched set is small
-    recomputed = build_team_season_stats(current.join(F.broadcast(touched), "season_id", "left_semi"))
-    kept = spark.read.parquet(table_v0).join(F.broadcast(touched), "season_id", "left_anti")
-    table_v1 = f"{work_dir}/team_season_stats/{run}-v1"
-    write_parquet(kept.unionByName(recomputed), table_v1)
-    catalog.register_location(spark, table_v1, table_name)
-    return spark.read.parquet(table_v1)
+    if not before.isEmpty():
+        refresh_seasons(spark, before, work_dir, table_name)
+    return refresh_seasons(spark, games, work_dir, table_name)
 
 
 def incremental_season_refresh(

@@ -93,6 +93,11 @@ def game_features(games: DataFrame) -> DataFrame:
     away = form.where(F.col("location") == "away").select(
         "game_id", *[F.col(c).alias(f"a_{c}") for c in cols]
     )
+    # games without a date have no earlier games to draw form from: theirs is neutral
+    undated = tg.where((F.col("location") == "home") & F.col("game_date").isNull()).select(
+        "game_id", "season_id", F.col("win").cast("double").alias("label"),
+        *[F.lit(0.0).alias(c) for c in HOME_FEATURES],
+    )
     g = home.join(away, "game_id")
 
     def rel(p: str):
@@ -105,7 +110,7 @@ def game_features(games: DataFrame) -> DataFrame:
         (F.col("h_prior_margin") * rel("h") - F.col("a_prior_margin") * rel("a")).alias("d_margin"),
         (F.col("h_last_win_pct") - F.col("a_last_win_pct")).alias("d_last_win_pct"),
         (F.col("h_prior_win_pct") * rel("h") - F.col("a_prior_win_pct") * rel("a")).alias("d_form"),
-    )
+    ).unionByName(undated)
 
 
 HOME_FEATURES = ["d_win_pct", "d_margin", "d_last_win_pct", "d_form"]
@@ -117,10 +122,9 @@ def predict_home_wins(games: DataFrame, scored_season_id: int | None = None) ->
         scored_season_id = feats.agg(F.max("season_id")).first()[0]
     train = feats.where(F.col("season_id") < scored_season_id)
     scored = feats.where(F.col("season_id") == scored_season_id)
-    if train.select("label").distinct().count() < 2:
-        # nothing to learn from: every scored game gets the training home-win rate
-        rate = train.agg(F.avg("label")).first()[0]
-        return scored.select("game_id", F.lit(0.5 if rate is None else rate).cast("double").alias("p_home_win"))
+    # one win and one loss between even teams: what is believed before any game is seen
+    prior = [(label, *[0.0] * len(HOME_FEATURES)) for label in (0.0, 1.0)]
+    train = train.select("label", *HOME_FEATURES).union(games.sparkSession.createDataFrame(prior))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=HOME_FEATURES, outputCol="features"),
@@ -197,13 +201,13 @@ def forecast_points(box: DataFrame, players: DataFrame, target_season: int | Non
     scored = frame.where(
         (F.col("season") == base) & (F.col("games") >= MIN_GAMES) & (F.col("next_games") >= MIN_GAMES)
     )
-    # train on well-sampled pairs; with too little history, on any pair
-    train = earlier.where((F.col("games") >= MIN_GAMES) & (F.col("next_games") >= MIN_GAMES))
-    if train.isEmpty():
-        train = earlier
-    if train.isEmpty():
-        # no earlier pair at all: last season's scoring is the forecast
-        return scored.select("personId", F.col("ppg").alias("predicted_ppg"))
+    # a few players who score as before: what is believed before any pair of seasons is seen
+    prior = [(p, p, 20.0, p, 60.0, 27.0, p) for p in (0.0, 10.0, 20.0, 30.0)]
+    train = (
+        earlier.where((F.col("games") >= MIN_GAMES) & (F.col("next_games") >= MIN_GAMES))
+        .select(*FORECAST_FEATURES, "label")
+        .union(box.sparkSession.createDataFrame(prior))
+    )
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"),
@@ -259,7 +263,10 @@ def archetype_features(box: DataFrame, min_minutes: float = MIN_ARCHETYPE_MINUTE
 
 
 def cluster_archetypes(box: DataFrame, k: int = ARCHETYPES, seed: int = SEED) -> DataFrame:
-    """Player seasons with a k-means cluster id over standardised style features."""
+    """Player seasons of 200 minutes or more, with a k-means cluster id over standardised style features.
+
+    Shorter seasons are left out: rates over so few minutes say little about style.
+    """
     feats = archetype_features(box)
     model = Pipeline(
         stages=[
@@ -274,6 +281,9 @@ def cluster_archetypes(box: DataFrame, k: int = ARCHETYPES, seed: int = SEED) ->
 
 
 def player_archetypes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Player seasons with a k-means cluster id over standardised style features."""
+    """Player seasons of 200 minutes or more, with a k-means cluster id over standardised style features.
+
+    Shorter seasons are left out: rates over so few minutes say little about style.
+    """
     use_utc(spark)
     return cluster_archetypes(raw.read_box_scores(spark, source_dir))

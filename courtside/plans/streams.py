@@ -51,10 +51,10 @@ def stream_current_table(
     target, checkpoint = _run_dirs(spark, f"{table}_stream", work_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, target, keys, key_col, batch_id=f"stream-{batch_id:08d}")
+        upsert(batch.sparkSession, batch, target, keys, key_col)
 
     run_until_drained(delivery_stream(spark, landing_dir, table), merge, checkpoint)
-    return read_current(spark, target, raw.DECLARED[table].fieldNames())
+    return read_current(spark, target, raw.DECLARED[table])
 
 
 def box_score_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def live_team_standings(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert(s, batch, games_path, raw.GAME_KEY, "game_id", batch_id=f"stream-{batch_id:08d}")
+        upsert(s, batch, games_path, raw.GAME_KEY, "game_id")
         blocks = _touched_blocks(batch, "game_id").checkpoint(eager=True)
         current = s.read.parquet(games_path).join(F.broadcast(blocks), PARTITION, "left_semi")
         partials = standings_rows(current, group=(PARTITION,))
@@ -286,7 +286,7 @@ def live_scoring_leaders(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert(s, batch, box_path, raw.BOX_SCORE_KEY, "gameId", batch_id=f"stream-{batch_id:08d}")
+        upsert(s, batch, box_path, raw.BOX_SCORE_KEY, "gameId")
         blocks = _touched_blocks(batch, "gameId").checkpoint(eager=True)
         current = s.read.parquet(box_path).join(F.broadcast(blocks), PARTITION, "left_semi")
         rows = current.where(

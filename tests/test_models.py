@@ -71,3 +71,14 @@ def test_archetypes_separate_styles(spark, sf001):
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     silhouette = ClusteringEvaluator(predictionCol="archetype", featuresCol="features").evaluate(scaled)
     assert silhouette > 0.1
+
+
+def test_home_win_model_keeps_scored_games_without_a_date(spark, odd_dir):
+    from courtside.plans import models
+    from courtside.sources import raw
+
+    games = raw.read_games(spark, odd_dir)
+    season = models.game_features(games).agg({"season_id": "max"}).first()[0]
+    undated = games.where(f"season_id = {season} and game_date is null and wl_home is not null").select("game_id")
+    found = models.predict_home_wins(games, season).select("game_id")
+    assert undated.exceptAll(found).count() == 0 and undated.count() > 0

@@ -50,11 +50,14 @@ def test_restart_gives_batch_result(spark, odd_dir, scratch, job, sql, table):
     assert_same(job(spark, landing, work_dir=work), sql, odd_dir)
 
 
-def test_upsert_in_batches_is_idempotent(spark, odd_dir, scratch):
+def test_upsert_batch_by_batch_is_idempotent(spark, odd_dir, scratch):
     target = os.path.join(scratch, "upsert-batches")
     games = raw.read_declared(spark, odd_dir, raw.GAMES)
     cutoffs = [dt.datetime(2016, 1, 1), dt.datetime(2020, 1, 1)]
-    ingest.upsert_in_batches(spark, games, target, raw.GAME_KEY, "game_id", cutoffs)
+    bounds = [dt.datetime(1970, 1, 1), *cutoffs, dt.datetime(9999, 1, 1)]
+    for low, high in zip(bounds, bounds[1:]):
+        batch = games.where((games.loaded_at > low) & (games.loaded_at <= high))
+        ingest.upsert(spark, batch, target, raw.GAME_KEY, "game_id")
     # the same batches again: already applied, nothing changes
     again = ingest.upsert_in_batches(spark, games, target, raw.GAME_KEY, "game_id", cutoffs)
     assert_same(again, ingest.UPSERT_GAMES_SQL, odd_dir)

@@ -51,20 +51,20 @@ def test_player_pipeline(spark):
     box = _box(
         spark,
         [
-            (1, "2023-10-01T19:30:00-04:00", "John", "Doe", 101, "Regular", 10, 5, 10, 2),
-            (2, "2023-01-01T19:30:00-04:00", "John", "Doe", 101, "Regular", 20, 7, 12, 2),
-            (3, "2023-10-21T19:30:00-04:00", "Jane", "Smith", 102, "Regular", 15, 6, 8, 2),
-            (4, "2023-12-01T19:30:00-04:00", "Jane", "Smith", 102, "Regular", 25, 8, 10, 2),
+            (71, "2019-02-03T18:00:00+01:00", "Ilse", "Varga", 9, "Playoffs", 22, 4, 16, 10),
+            (72, "2019-02-09T18:00:00+01:00", "Ilse", "Varga", 9, "Playoffs", 0, 1, 3, 0),
+            (72, "2019-02-09T18:00:00+01:00", "Tomas", "Oyelaran", 4, "Playoffs", 31, 12, 25, 0),
         ],
     )
     games = _scope_games(
         spark,
-        [(1, 1, "2023-10-01 00:00:00"), (2, 1, "2023-01-01 00:00:00"), (3, 1, "2023-10-21 00:00:00"), (4, 1, "2023-12-01 00:00:00")],
+        [(71, 42018, "2019-02-03 00:00:00"), (72, 42018, "2019-02-09 00:00:00")],
     )
     got = {r.personId: r for r in build_player_season_stats(box, games, SIX).collect()}
-    jane, john = got[102], got[101]
-    assert (jane.season, jane.GP, jane.PTS, jane.REB, jane.FGA, jane.FTA, jane.TSA, jane.TS_PCT) == (2023, 2, 20.0, 7.0, 9.0, 2.0, 9.9, 1.0)
-    assert (john.GP, john.PTS, john.REB, john.FGA, john.FTA, john.TSA, john.TS_PCT) == (2, 15.0, 6.0, 11.0, 2.0, 11.9, 0.6)
+    two, one = got[9], got[4]
+    # attempts 16 + 0.44 * 10 = 20.4 and 3; percentages 22 / 40.8 and 0
+    assert (two.season, two.GP, two.PTS, two.REB, two.FGA, two.FTA, two.TSA, two.TS_PCT) == (2019, 2, 11.0, 2.5, 9.5, 5.0, 11.7, 0.3)
+    assert (one.GP, one.PTS, one.REB, one.FGA, one.FTA, one.TSA, one.TS_PCT) == (1, 31.0, 12.0, 25.0, 0.0, 25.0, 0.6)
 
 
 def test_season_labels_differ_between_players_and_teams(spark):
@@ -138,34 +138,36 @@ def test_team_views_mirror_and_filter(spark):
     games = _games(
         spark,
         [
-            (1, 22023, "Regular Season", "2023-01-01 00:00:00", "AAA", "Team A", "W", 100.0, "BBB", "Team B", "L", 90.0),
-            (2, 12023, "Pre Season", "2023-01-02 00:00:00", "BBB", "Team B", "W", 110.0, "AAA", "Team A", "L", 105.0),
-            (3, 22023, None, "2023-01-03 00:00:00", "BBB", "Team B", "W", 110.0, "AAA", "Team A", "L", 105.0),
-            (4, 22001, "Regular Season", "2001-01-01 00:00:00", "BBB", "Team B", "W", 110.0, "AAA", "Team A", "L", 105.0),
+            (50, 42017, "Playoffs", "2018-05-20 00:00:00", "RVN", "Ravens", "L", 87.0, "OWL", "Owls", "W", 121.0),
+            (51, 12017, "Pre Season", "2018-05-02 00:00:00", "OWL", "Owls", "L", 64.0, "RVN", "Ravens", "W", 66.0),
+            (52, 42017, None, "2018-05-21 00:00:00", "RVN", "Ravens", "W", 99.0, "OWL", "Owls", "L", 98.0),
+            (53, 22009, "Regular Season", "2010-02-14 00:00:00", "OWL", "Owls", "W", 77.0, "RVN", "Ravens", "L", 70.0),
         ],
     )
     rows = team_games(games, ("pts",)).orderBy("game_location").collect()
     assert [(r.game_id, r.game_location, r.team, r.opponent, r.team_pts, r.opponent_pts, r.win_loss, r.season) for r in rows] == [
-        (1, "away", "BBB", "AAA", 90.0, 100.0, "L", 2023),
-        (1, "home", "AAA", "BBB", 100.0, 90.0, "W", 2023),
+        (50, "away", "OWL", "RVN", 121.0, 87.0, "W", 2018),
+        (50, "home", "RVN", "OWL", 87.0, 121.0, "L", 2018),
     ]
 
 
 def test_team_aggregate(spark):
     df = spark.createDataFrame(
         [
-            (2023, "A", "Alpha", 2023, 1, "W", 100.0, 50.0, 95.0, 48.0),
-            (2023, "A", "Alpha", 2023, 2, "L", 90.0, 45.0, 100.0, 47.0),
-            (2023, "B", "Beta", 2023, 3, "W", 110.0, 55.0, 100.0, 50.0),
-            (2023, "B", "Beta", 2023, 4, None, 100.0, 55.0, 100.0, 50.0),
+            (42017, "OWL", "Owls", 2018, 50, "W", 121.0, 40.0, 87.0, 33.0),
+            (42017, "OWL", "Owls", 2018, 54, "W", 84.0, 41.0, 80.0, 36.0),
+            (42017, "OWL", "Owls", 2018, 55, "L", 71.0, 30.0, 103.0, 51.0),
+            (42017, "RVN", "Ravens", 2018, 56, None, 66.0, 28.0, 66.0, 29.0),
         ],
         "season_id long, team string, team_name string, season int, game_id long, win_loss string, "
         "team_pts float, team_reb float, opponent_pts float, opponent_reb float",
     )
     got = {r.team: r for r in aggregate_team_seasons(df, ("pts", "reb")).collect()}
-    a, b = got["A"], got["B"]
-    assert (a.wins, a.losses, a.total_games, a.team_pts, a.team_reb, a.opponent_pts, a.opponent_reb) == (1, 1, 2, 95.0, 47.5, 97.5, 47.5)
-    assert (b.wins, b.losses, b.total_games) == (1, 0, 2)
+    owls, ravens = got["OWL"], got["RVN"]
+    # sums over three games: 276, 111, 270 and 120
+    assert (owls.wins, owls.losses, owls.total_games) == (2, 1, 3)
+    assert (owls.team_pts, owls.team_reb, owls.opponent_pts, owls.opponent_reb) == (92.0, 37.0, 90.0, 40.0)
+    assert (ravens.wins, ravens.losses, ravens.total_games) == (0, 0, 1)
 
 
 def test_two_mirrored_rows_per_kept_game(spark, odd_dir):
