@@ -14,11 +14,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Two words of letters, then a word that holds a digit or an at sign.
+# Two words of letters, then a word that holds a digit or an at sign, and groups of digits after it.
 CANDIDATE = (
     r"(?<![\p{L}\p{N}])\p{L}{1,32}+[\x20\t,:#=]{1,4}+\p{L}{1,32}+[\x20\t:#=]{1,4}+"
-    r"[\p{L}_.+(-]{0,32}[0-9@][^\s,;\"'<>|]{2,63}+"
+    r"[\p{L}_.+(-]{0,32}[0-9@][^\s,;\"'<>|]{0,63}+(?:\x20[(0-9][0-9().-]{1,15}+){0,5}+"
 )
+LEAST_VALUE = 4  # characters; shorter values are mostly counts and list numbers
 LEAD = r"^\p{L}+[\x20\t,:#=]+\p{L}+[\x20\t:#=]+"
 
 
@@ -120,6 +121,7 @@ def mentions_of(examined: DataFrame) -> DataFrame:
             }
         )
         .withColumn("seed", F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
+        .where(F.length("value") >= LEAST_VALUE)
         .select("row", "wording", "value", "start", "end", "seed")
     )
 
