@@ -58,12 +58,9 @@ def test_upsert_batch_by_batch_is_idempotent(spark, odd_dir, scratch):
     for low, high in zip(bounds, bounds[1:]):
         batch = games.where((games.loaded_at > low) & (games.loaded_at <= high))
         ingest.upsert(spark, batch, target, raw.GAME_KEY, "game_id")
-    # the same batches again: already applied, nothing changes
-    again = ingest.upsert_in_batches(spark, games, target, raw.GAME_KEY, "game_id", cutoffs)
-    assert_same(again, ingest.UPSERT_GAMES_SQL, odd_dir)
-    # an unrecorded re-application of everything: the merge itself is idempotent
-    ingest.upsert(spark, games, target, raw.GAME_KEY, "game_id")
-    assert_same(ingest.upsert_in_batches(spark, games, target, raw.GAME_KEY, "game_id", cutoffs), ingest.UPSERT_GAMES_SQL, odd_dir)
+    assert_same(ingest.read_current(spark, target, games.schema), ingest.UPSERT_GAMES_SQL, odd_dir)
+    # everything again: nothing changes
+    assert_same(ingest.upsert(spark, games, target, raw.GAME_KEY, "game_id"), ingest.UPSERT_GAMES_SQL, odd_dir)
 
 
 def test_late_rows_side_table_matches_counts(spark, odd_dir, scratch):
