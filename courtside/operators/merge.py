@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or folder, 0 if there is none."""
+    hpath, fs = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
+
+
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
@@ -39,17 +45,21 @@ def merge_latest(
     partition_expr: Column,
     order_col: str = "loaded_at",
 ) -> DataFrame:
-    """Merge ``batch`` into the current table at ``target_path``; return the merged rows.
+    """Merge ``batch`` into the current table at ``target_path``.
 
-    Only the partitions named by the batch are read and rewritten.  When the
+    Returns the current rows of the partitions that the batch touches, so a
+    caller need not read the table again.  Only these partitions are read and rewritten.  When the
     target exists, the merged rows are checkpointed to the shared checkpoint
     folder first, which cuts the read of the target out of the plan before it
     is overwritten.  Rows are clustered by partition before writing, so each
     rewritten partition gets one file rather than one per shuffle partition.
     """
     columns = batch.columns
+    first_write = not path_exists(spark, target_path)
     incoming = latest_per_key(batch, keys, order_col).withColumn(partition_col, partition_expr)
-    if path_exists(spark, target_path):
+    if first_write:
+        merged = incoming
+    else:
         touched = incoming.select(partition_col).distinct()
         # with its schema known, a folder that a stopped first write left empty reads as no rows
         existing = spark.read.schema(incoming.schema).parquet(target_path)
@@ -60,8 +70,6 @@ def merge_latest(
         )
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
-    else:
-        merged = incoming
     (
         merged.repartition(partition_col)
         .write.mode("overwrite")
@@ -69,7 +77,7 @@ def merge_latest(
         .partitionBy(partition_col)
         .parquet(target_path)
     )
-    return merged
+    return spark.read.schema(incoming.schema).parquet(target_path) if first_write else merged
 
 
 def read_current(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:

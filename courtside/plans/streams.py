@@ -26,7 +26,7 @@ from courtside.plans.ingest import PARTITION, upsert
 from courtside.session import checkpoint_root, scratch_path, use_utc
 from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
-from courtside.streaming.files import delivery_stream, run_until_drained
+from courtside.streaming.files import BYTES_PER_TRIGGER, delivery_stream, run_until_drained
 
 LATE_HOURS = 72
 LEADERS = 10
@@ -41,7 +41,11 @@ def _run_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str
 
 
 def stream_current_table(
-    spark: SparkSession, landing_dir: str, table: str, work_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep a current table (latest delivery per key) from a stream of deliveries."""
     use_utc(spark)
@@ -53,32 +57,42 @@ def stream_current_table(
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, batch, target, keys, key_col)
 
-    run_until_drained(delivery_stream(spark, landing_dir, table), merge, checkpoint)
+    run_until_drained(delivery_stream(spark, landing_dir, table, bytes_per_trigger), merge, checkpoint)
     return read_current(spark, target, raw.DECLARED[table])
 
 
-def box_score_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def box_score_stream_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
     """Keep the current box-score table from a stream of delivery files."""
-    return stream_current_table(spark, source_dir, raw.BOX_SCORES, work_dir)
+    return stream_current_table(spark, source_dir, raw.BOX_SCORES, work_dir, bytes_per_trigger)
 
 
-def games_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def games_stream_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
     """Keep the current game table from a stream of delivery files."""
-    return stream_current_table(spark, source_dir, raw.GAMES, work_dir)
+    return stream_current_table(spark, source_dir, raw.GAMES, work_dir, bytes_per_trigger)
 
 
 # ---------------------------------------------------------------- live standings
 
 
-def _block_partials(blocks: DataFrame, partials: DataFrame, partials_path: str) -> None:
-    """Rewrite the partial aggregates of the touched game blocks.
+def _block_partials(current: DataFrame, partials: DataFrame, partials_path: str) -> None:
+    """Rewrite the partial aggregates of the game blocks in ``current``.
 
-    ``partials`` is computed from the current rows of ``blocks`` only.  Each
-    touched block also gets a marker row with null keys, so a block whose
-    rows all stopped counting is still rewritten (emptied) rather than left
-    with stale partials.
+    ``partials`` is computed from ``current``, all current rows of these
+    blocks.  Each block also gets a marker row with null keys, so a block
+    whose rows all stopped counting is still rewritten (emptied) rather than
+    left with stale partials.
     """
-    markers = blocks.select(
+    markers = current.select(PARTITION).distinct().select(
         PARTITION, *[F.lit(None).cast(t).alias(c) for c, t in partials.dtypes if c != PARTITION]
     )
     (
@@ -90,11 +104,6 @@ def _block_partials(blocks: DataFrame, partials: DataFrame, partials_path: str)
     )
 
 
-def _touched_blocks(batch: DataFrame, key_col: str) -> DataFrame:
-    # one batch covers a stretch of the calendar: a handful of blocks
-    return batch.select(game_block(key_col).alias(PARTITION)).distinct()
-
-
 def standings_rows(current_games: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Games, wins and losses per (season_id, team) over finished current games."""
     done = current_games.where(F.col("wl_home").isNotNull() & F.col("wl_away").isNotNull())
@@ -123,6 +132,7 @@ def live_team_standings(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     table_name: str = "live_team_standings",
 ) -> DataFrame:
     """Win-loss standings kept current as game deliveries stream in.
@@ -137,20 +147,18 @@ def live_team_standings(
     base = work_dir or scratch_path(spark, "live_standings")
     games_path, partials_path = f"{base}/current_games", f"{base}/partials"
     checkpoint = f"{base}/_checkpoint"
+    schema = standings_rows(spark.createDataFrame([], raw.DECLARED[raw.GAMES])).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert(s, batch, games_path, raw.GAME_KEY, "game_id")
-        blocks = _touched_blocks(batch, "game_id").checkpoint(eager=True)
-        current = s.read.parquet(games_path).join(F.broadcast(blocks), PARTITION, "left_semi")
-        partials = standings_rows(current, group=(PARTITION,))
-        _block_partials(blocks, partials, partials_path)
+        current = merge_latest(s, batch, games_path, raw.GAME_KEY, PARTITION, game_block("game_id"))
+        _block_partials(current, standings_rows(current, group=(PARTITION,)), partials_path)
         out = f"{base}/standings/v{batch_id:08d}"
-        write_parquet(_sum_standings(s.read.parquet(partials_path)), out)
+        write_parquet(_sum_standings(read_current(s, partials_path, schema)), out)
         catalog.register_location(s, out, table_name)
 
-    run_until_drained(delivery_stream(spark, source_dir, raw.GAMES), apply, checkpoint)
-    return _sum_standings(spark.read.parquet(partials_path))
+    run_until_drained(delivery_stream(spark, source_dir, raw.GAMES, bytes_per_trigger), apply, checkpoint)
+    return _sum_standings(read_current(spark, partials_path, schema))
 
 
 def _sum_standings(partials: DataFrame) -> DataFrame:
@@ -174,7 +182,10 @@ def _delay_hours() -> Column:
 
 
 def late_arrival_monitor(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Rows per UTC arrival day, how many arrived over 72 hours after tip-off, and the worst delay.
 
@@ -187,7 +198,7 @@ def late_arrival_monitor(
     checkpoint_root(spark)
     base = work_dir or scratch_path(spark, "late_arrivals")
     result, late_path = f"{base}/by_day", f"{base}/late_rows"
-    rows = delivery_stream(spark, source_dir, raw.BOX_SCORES).withColumn("_delay", _delay_hours())
+    rows = delivery_stream(spark, source_dir, raw.BOX_SCORES, bytes_per_trigger).withColumn("_delay", _delay_hours())
     daily = rows.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(F.when(F.col("_delay") > LATE_HOURS, 1).otherwise(0)).cast("long").alias("late_rows"),
@@ -225,7 +236,10 @@ def late_arrival_monitor(
 
 
 def load_volume_windows(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Rows, distinct games and distinct players per one-hour window of load time.
 
@@ -252,7 +266,7 @@ def load_volume_windows(
         )
         write_parquet(pairs.unionByName(counts), f"{partials}/batch={batch_id:08d}")
 
-    run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES), record, checkpoint)
+    run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES, bytes_per_trigger), record, checkpoint)
     per_kind = (
         spark.read.parquet(partials)
         .groupBy("window_start", "kind")
@@ -270,7 +284,11 @@ def load_volume_windows(
 
 
 def live_scoring_leaders(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None, top: int = LEADERS
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+    top: int = LEADERS,
 ) -> DataFrame:
     """Each regular season's top scorers by total points, over current box scores.
 
@@ -286,9 +304,7 @@ def live_scoring_leaders(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert(s, batch, box_path, raw.BOX_SCORE_KEY, "gameId")
-        blocks = _touched_blocks(batch, "gameId").checkpoint(eager=True)
-        current = s.read.parquet(box_path).join(F.broadcast(blocks), PARTITION, "left_semi")
+        current = merge_latest(s, batch, box_path, raw.BOX_SCORE_KEY, PARTITION, game_block("gameId"))
         rows = current.where(
             (game_type_digit("gameId") == 2)
             & (F.col("personId") != TEAM_TOTALS_ID)
@@ -297,9 +313,9 @@ def live_scoring_leaders(
         partials = rows.groupBy(PARTITION, start_year_of_game("gameId").alias("season"), "personId").agg(
             F.sum("points").alias("points"), F.count_distinct("gameId").alias("games")
         )
-        _block_partials(blocks, partials, partials_path)
+        _block_partials(current, partials, partials_path)
 
-    run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES), apply, checkpoint)
+    run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES, bytes_per_trigger), apply, checkpoint)
     totals = (
         spark.read.parquet(partials_path)
         .where(F.col("personId").isNotNull())

@@ -1,7 +1,7 @@
 """File-based delivery streams.
 
 Feeds land as Parquet files in a folder; a stream picks up new files in
-arrival order, a bounded number per micro-batch, with the declared schema of
+arrival order, a bounded amount per micro-batch, with the declared schema of
 the feed (a stream never infers a schema).
 """
 
@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.sources import raw
 
-FILES_PER_TRIGGER = 1
+BYTES_PER_TRIGGER = 64 << 30  # enough work for a large cluster in each micro-batch
 
 
 def delivery_stream(
-    spark: SparkSession, landing_dir: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, landing_dir: str, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
-    """New files named ``<table>.parquet`` or ``<table>-*.parquet`` under ``landing_dir``."""
+    """New files named ``<table>.parquet`` or ``<table>-*.parquet`` under ``landing_dir``.
+
+    A micro-batch takes files up to ``bytes_per_trigger``, one at least.
+    """
     return (
         spark.readStream.schema(raw.DECLARED[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", f"{table}*.parquet")
         .parquet(landing_dir)
     )

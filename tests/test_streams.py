@@ -45,9 +45,18 @@ def test_restart_gives_batch_result(spark, odd_dir, scratch, job, sql, table):
     base = os.path.join(scratch, f"stream-{job.__name__}")
     landing, work = os.path.join(base, "landing"), os.path.join(base, "work")
     _land(odd_dir, table, landing, parts=4, upto=2)
-    job(spark, landing, work_dir=work)
+    job(spark, landing, work_dir=work, bytes_per_trigger=1)
     _land(odd_dir, table, landing, parts=4, upto=4)
-    assert_same(job(spark, landing, work_dir=work), sql, odd_dir)
+    assert_same(job(spark, landing, work_dir=work, bytes_per_trigger=1), sql, odd_dir)
+
+
+@pytest.mark.parametrize("limit,batches", [(1, 3), (1 << 30, 1)])
+def test_micro_batches_are_sized_in_bytes(spark, odd_dir, scratch, limit, batches):
+    base = os.path.join(scratch, f"batches-{batches}")
+    _land(odd_dir, raw.GAMES, f"{base}/landing", parts=3, upto=3)
+    streams.games_stream_ingest(spark, f"{base}/landing", f"{base}/work", bytes_per_trigger=limit)
+    done = [f for f in os.listdir(f"{base}/work/_checkpoint/commits") if f.isdigit()]
+    assert len(done) == batches
 
 
 def test_upsert_batch_by_batch_is_idempotent(spark, odd_dir, scratch):
