@@ -23,7 +23,7 @@ from courtside.functions.expressions import (
 )
 from courtside.operators.box_scores import TEAM_TOTALS_ID
 from courtside.operators.deliveries import latest_per_key
-from courtside.operators.merge import merge_latest, path_exists, read_current
+from courtside.operators.merge import merge_latest, path_exists, read_current, stored_bytes
 from courtside.plans import sql_text, team_seasons
 from courtside.plans.player_seasons import player_season_sql, player_season_stats_from_tables
 from courtside.plans.team_seasons import build_team_season_stats
@@ -32,17 +32,27 @@ from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
 
 REFRESH_LAG = dt.timedelta(days=30)
-# Buckets of the ingested tables, by game id.  Both feeds use the same count,
-# so joins and per-game aggregations between them need no shuffle; on a
-# large cluster pick about one bucket per 256 MB of the larger feed.
-INGEST_BUCKETS = 16
+BUCKET_BYTES = 256 << 20
+LEAST_BUCKETS = 16
 GAME_ID_OF = {raw.GAMES: "game_id", raw.BOX_SCORES: "gameId"}
+PARTITION = "_key_block"
 
 
 def accepted_table(table: str) -> str:
     """Catalog name of a feed's ingested rows."""
     return f"{table}_accepted"
-PARTITION = "_key_block"
+
+
+def bucket_count(spark: SparkSession, source_dir: str) -> int:
+    """How many buckets, by game id, to write the ingested tables in.
+
+    About one per BUCKET_BYTES of the larger feed, so that write tasks stay
+    the same size as the feeds grow.  Both feeds get the same count, so joins
+    and per-game aggregations between them need no shuffle; powers of two
+    keep it steady between deliveries.
+    """
+    largest = max(stored_bytes(spark, raw.table_path(source_dir, table)) for table in GAME_ID_OF)
+    return max(LEAST_BUCKETS, 1 << (largest // BUCKET_BYTES).bit_length())
 
 
 # ---------------------------------------------------------------- ingest
@@ -77,7 +87,7 @@ def ingest_feed(
     source_dir: str,
     table: str,
     output_dir: str,
-    buckets: int = INGEST_BUCKETS,
+    buckets: int | None = None,
 ) -> tuple[str, str]:
     """Validate one feed; write accepted and quarantined rows; return both paths.
 
@@ -86,9 +96,11 @@ def ingest_feed(
     game id (``game_season``), so season jobs prune partitions, and both
     bucketed and sorted by game id, so the season jobs join and aggregate
     per game without shuffling either feed.  Both outputs are overwritten,
-    so a rerun over the same input leaves the same tables.
+    so a rerun over the same input leaves the same tables.  ``buckets`` is
+    taken from the size of the feeds unless given.
     """
     use_utc(spark)
+    buckets = buckets or bucket_count(spark, source_dir)
     df = raw.read_declared(spark, source_dir, table)
     if table == raw.GAMES:
         accepted, quarantined = _split(df, game_rejection_reason())
@@ -128,7 +140,7 @@ def ingest_games(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    buckets: int = INGEST_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Accepted and quarantined row counts and accepted games."""
     out = output_dir or f"{processed_root(spark)}/ingested"
@@ -146,7 +158,7 @@ def ingest_box_scores(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    buckets: int = INGEST_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Accepted and quarantined row counts, accepted games and players."""
     out = output_dir or f"{processed_root(spark)}/ingested"
@@ -167,7 +179,7 @@ def validated_player_season_stats(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
-    buckets: int = INGEST_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The player-season table over validated deliveries.
 
