@@ -28,7 +28,7 @@ from courtside.operators.sequence import running_totals
 from courtside.operators.team_games import finished_team_games
 from courtside.plans.player_reports import current_player_lines, regular_played, whole_years
 from courtside.plans.team_reports import current_games
-from courtside.session import use_utc
+from courtside.session import checkpoint_root, use_utc
 from courtside.sources import raw
 
 SEED = 7
@@ -37,6 +37,12 @@ ARCHETYPES = 6
 MIN_ARCHETYPE_MINUTES = 200.0
 
 
+def computed_once(features: DataFrame) -> DataFrame:
+    """Write the small feature table, so that fitting and scoring do not go back to the feed."""
+    checkpoint_root(features.sparkSession)
+    return features.checkpoint()
+
+
 # ---------------------------------------------------------------- home win
 
 
@@ -117,7 +123,7 @@ HOME_FEATURES = ["d_win_pct", "d_margin", "d_last_win_pct", "d_form"]
 
 
 def predict_home_wins(games: DataFrame, scored_season_id: int | None = None) -> DataFrame:
-    feats = game_features(games)
+    feats = computed_once(game_features(games))
     if scored_season_id is None:
         scored_season_id = feats.agg(F.max("season_id")).first()[0]
     train = feats.where(F.col("season_id") < scored_season_id)
@@ -193,7 +199,7 @@ def forecast_points(box: DataFrame, players: DataFrame, target_season: int | Non
     Training pairs are (season t, season t+1) with t+1 before the target, so
     no target-season value is ever an input.
     """
-    frame = forecast_frame(player_season_features(box, players))
+    frame = forecast_frame(computed_once(player_season_features(box, players)))
     if target_season is None:
         target_season = frame.agg(F.max("season")).first()[0]
     base = target_season - 1
@@ -267,7 +273,7 @@ def cluster_archetypes(box: DataFrame, k: int = ARCHETYPES, seed: int = SEED) ->
 
     Shorter seasons are left out: rates over so few minutes say little about style.
     """
-    feats = archetype_features(box)
+    feats = computed_once(archetype_features(box))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=ARCHETYPE_FEATURES, outputCol="_raw"),

@@ -26,11 +26,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables.
 
     Read from ``spark.checkpoint.dir``; a session that has none set gets one
-    under the warehouse folder, which is shared storage on a cluster.
+    under the warehouse folder.  On a cluster that folder must be shared
+    storage: a path on the driver's own disk is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = warehouse_root(spark) + "/_checkpoints"
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
