@@ -59,8 +59,21 @@ def home_away_splits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pair_records(tg: DataFrame) -> DataFrame:
-    """Records between each ordered pair of teams that met, per season id."""
-    return tg.groupBy("season_id", "team", "opponent").agg(
+    """Records between each ordered pair of teams that met, per season id.
+
+    The home side's result decides a game for both teams, so the two records
+    of a pair always mirror each other, even where the away result is missing.
+    """
+    def side(team: str, opponent: str, own: str, other: str, win: Column) -> Column:
+        return F.struct(
+            F.col(team).alias("team"), F.col(opponent).alias("opponent"),
+            F.col(own).alias("points_for"), F.col(other).alias("points_against"), win.alias("win"),
+        )
+
+    home = side("team", "opponent", "points_for", "points_against", F.col("win"))
+    away = side("opponent", "team", "points_against", "points_for", ~F.col("win"))
+    both = tg.where(F.col("location") == "home").select("season_id", F.inline(F.array(home, away)))
+    return both.groupBy("season_id", "team", "opponent").agg(
         F.count(F.lit(1)).alias("games"),
         _wins().alias("wins"),
         (F.count(F.lit(1)) - _wins()).alias("losses"),
@@ -397,10 +410,13 @@ HOME_AWAY_SPLITS_SQL = (
 )
 
 HEAD_TO_HEAD_SQL = (
+    f"WITH home AS (SELECT * FROM {_TG} WHERE location = 'home'), both_sides AS ("
+    "SELECT season_id, team, opponent, points_for, points_against, win FROM home UNION ALL "
+    "SELECT season_id, opponent, team, points_against, points_for, NOT win FROM home) "
     "SELECT season_id, team, opponent, count(*) AS games, CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS wins, "
     "count(*) - CAST(sum(CAST(win AS INTEGER)) AS BIGINT) AS losses, "
     "CAST(sum(points_for) AS BIGINT) AS points_for, CAST(sum(points_against) AS BIGINT) AS points_against "
-    f"FROM {_TG} GROUP BY season_id, team, opponent"
+    "FROM both_sides GROUP BY season_id, team, opponent"
 )
 
 CONFERENCE_STANDINGS_SQL = (
