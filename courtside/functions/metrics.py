@@ -37,6 +37,9 @@ PLAYER_METRICS: dict[str, str] = {
 # Per-game metrics derived from other box-score columns rather than read.
 DERIVED_PLAYER_METRICS = ("trueShootingAttempts", "trueShootingPercentage")
 
+# Box-score metrics as delivered.
+RAW_PLAYER_METRICS = tuple(m for m in PLAYER_METRICS if m not in DERIVED_PLAYER_METRICS)
+
 # Free-throw weight in true-shooting attempts (FGA + 0.44 * FTA).
 FREE_THROW_WEIGHT = 0.44
 

@@ -24,6 +24,7 @@ from courtside.functions.expressions import (
     null_if_zero_ratio,
     try_instant,
 )
+from courtside.functions.metrics import FREE_THROW_WEIGHT
 from courtside.functions.text import nfc
 from courtside.operators.box_scores import TEAM_TOTALS_ID, played, season_of_game
 from courtside.operators.deliveries import latest_per_key
@@ -278,6 +279,73 @@ def player_per36(spark: SparkSession, source_dir: str) -> DataFrame:
     return per36(_current(spark, source_dir))
 
 
+ADVANCED_INPUTS = {
+    "MIN": "numMinutes", "FGA": "fieldGoalsAttempted", "FGM": "fieldGoalsMade", "FG3A": "threePointersAttempted",
+    "FTA": "freeThrowsAttempted", "TO": "turnovers", "AST": "assists", "BLK": "blocks",
+    "OREB": "reboundsOffensive", "DREB": "reboundsDefensive",
+}
+
+
+def advanced_stats(box: DataFrame) -> DataFrame:
+    """Usage, assist, rebound, block and turnover rates per player and regular season, in percent.
+
+    A player's sums are set against those of both teams over the same games,
+    scaled by the share of the team's minutes that the player was on court.
+    Games without both team-totals rows are left out.
+    """
+    current = season_of_game(latest_per_key(box, raw.BOX_SCORE_KEY)).where("regular")
+    line = F.struct(*[F.col(c).cast("double").alias(k) for k, c in ADVANCED_INPUTS.items()])
+    sides = (
+        current.where(F.col("personId") == TEAM_TOTALS_ID)
+        .groupBy("gameId")
+        .agg(F.max(F.when(F.col("home"), line)).alias("h"), F.max(F.when(~F.col("home"), line)).alias("a"))
+        .where(F.col("h").isNotNull() & F.col("a").isNotNull())
+    )
+    rows = played(current.where(F.col("personId") != TEAM_TOTALS_ID)).where(
+        F.col("numMinutes").isNotNull() & F.col("home").isNotNull()
+    )
+    lines = rows.join(sides, "gameId").select(
+        "personId",
+        "season",
+        "gameId",
+        line.alias("p"),
+        F.when(F.col("home"), F.col("h")).otherwise(F.col("a")).alias("t"),
+        F.when(F.col("home"), F.col("a")).otherwise(F.col("h")).alias("o"),
+    )
+    sums = lines.groupBy("personId", "season").agg(
+        F.count_distinct("gameId").alias("games"),
+        *[F.sum(F.col(side)[k]).alias(f"{side}_{k}") for side in "pto" for k in ADVANCED_INPUTS],
+    )
+
+    def plays(side: str) -> Column:
+        return F.col(f"{side}_FGA") + FREE_THROW_WEIGHT * F.col(f"{side}_FTA") + F.col(f"{side}_TO")
+
+    def over(value: Column, divisor: Column) -> Column:
+        return F.when(divisor > 0, value / divisor)
+
+    def percent(value: Column, divisor: Column) -> Column:
+        return 100 * over(value, divisor)
+
+    share = over(F.col("p_MIN"), F.col("t_MIN") / 5)
+    return sums.select(
+        "personId",
+        "season",
+        "games",
+        F.col("p_MIN").alias("minutes"),
+        percent(plays("p"), share * plays("t")).alias("usage_pct"),
+        percent(F.col("p_AST"), share * F.col("t_FGM") - F.col("p_FGM")).alias("ast_pct"),
+        percent(F.col("p_OREB"), share * (F.col("t_OREB") + F.col("o_DREB"))).alias("oreb_pct"),
+        percent(F.col("p_DREB"), share * (F.col("t_DREB") + F.col("o_OREB"))).alias("dreb_pct"),
+        percent(F.col("p_BLK"), share * (F.col("o_FGA") - F.col("o_FG3A"))).alias("blk_pct"),
+        percent(F.col("p_TO"), plays("p")).alias("tov_pct"),
+    )
+
+
+def player_advanced_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's rates relative to team and opponents, per regular season."""
+    return advanced_stats(raw.read_box_scores(spark, source_dir))
+
+
 def team_stints(lines: DataFrame) -> DataFrame:
     """Player seasons spent with more than one team (all rows, played or not)."""
     team = F.concat_ws(" ", F.col("playerteamCity"), F.col("playerteamName"))
@@ -747,3 +815,32 @@ PLAYER_TEAM_SPLITS_SQL = (
     f"sum(points) AS pts, sum(reboundsTotal) AS reb, sum(assists) AS ast FROM {_REG} "
     "WHERE playerteamCity IS NOT NULL AND playerteamName IS NOT NULL GROUP BY ALL)"
 )
+
+_ADVANCED_SUMS = ", ".join(
+    f"CAST(sum({side}.{c}) AS DOUBLE) AS {side}_{k}" for side in "pto" for k, c in ADVANCED_INPUTS.items()
+)
+
+PLAYER_ADVANCED_STATS_SQL = f"""
+WITH c AS ({sql_text.CURRENT_BOX_SCORES}),
+s AS (
+  SELECT p.personId, {sql_text.game_season('p.gameId')} AS season, count(DISTINCT p.gameId) AS games, {_ADVANCED_SUMS}
+  FROM c AS p
+  JOIN c AS t ON t.gameId = p.gameId AND t.personId = 0 AND t.home = p.home
+  JOIN c AS o ON o.gameId = p.gameId AND o.personId = 0 AND o.home <> p.home
+  WHERE p.personId <> 0 AND p.points IS NOT NULL AND p.numMinutes IS NOT NULL AND {sql_text.game_type('p.gameId')} = 2
+  GROUP BY ALL
+),
+r AS (
+  SELECT *, CASE WHEN t_MIN > 0 THEN p_MIN / (t_MIN / 5) END AS share,
+    p_FGA + 0.44 * p_FTA + p_TO AS p_plays, t_FGA + 0.44 * t_FTA + t_TO AS t_plays
+  FROM s
+)
+SELECT personId, season, games, p_MIN AS minutes,
+  CASE WHEN share * t_plays > 0 THEN 100 * p_plays / (share * t_plays) END AS usage_pct,
+  CASE WHEN share * t_FGM - p_FGM > 0 THEN 100 * p_AST / (share * t_FGM - p_FGM) END AS ast_pct,
+  CASE WHEN share * (t_OREB + o_DREB) > 0 THEN 100 * p_OREB / (share * (t_OREB + o_DREB)) END AS oreb_pct,
+  CASE WHEN share * (t_DREB + o_OREB) > 0 THEN 100 * p_DREB / (share * (t_DREB + o_OREB)) END AS dreb_pct,
+  CASE WHEN share * (o_FGA - o_FG3A) > 0 THEN 100 * p_BLK / (share * (o_FGA - o_FG3A)) END AS blk_pct,
+  CASE WHEN p_plays > 0 THEN 100 * p_TO / p_plays END AS tov_pct
+FROM r
+"""

@@ -21,6 +21,7 @@ UNORDERED = [
     (player_reports.player_game_highs, player_reports.PLAYER_GAME_HIGHS_SQL),
     (player_reports.double_doubles, player_reports.DOUBLE_DOUBLES_SQL),
     (player_reports.player_per36, player_reports.PLAYER_PER36_SQL),
+    (player_reports.player_advanced_stats, player_reports.PLAYER_ADVANCED_STATS_SQL),
     (player_reports.player_team_stints, player_reports.PLAYER_TEAM_STINTS_SQL),
     (player_reports.player_team_splits, player_reports.PLAYER_TEAM_SPLITS_SQL),
     (player_reports.player_age_profile, player_reports.PLAYER_AGE_PROFILE_SQL),
@@ -49,6 +50,7 @@ UNORDERED = [
     (quality.conflicting_game_seasons, quality.CONFLICTING_GAME_SEASONS_SQL),
     (quality.box_score_reconciliation, quality.BOX_SCORE_RECONCILIATION_SQL),
     (quality.late_deliveries, quality.LATE_DELIVERIES_SQL),
+    (quality.correction_log, quality.CORRECTION_LOG_SQL),
     (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
     (ingest.ingest_games, ingest.INGEST_GAMES_SQL),
     (ingest.ingest_box_scores, ingest.INGEST_BOX_SCORES_SQL),
