@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside.operators.deliveries import latest_per_key
-from courtside.session import checkpoint_root
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,6 +35,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
 
 
+def replace_partitions(rows: DataFrame, target_path: str, partition_col: str) -> None:
+    """Overwrite the partitions that ``rows`` fall in; the others stay."""
+    (
+        # clustered, so that each partition gets one file rather than one per shuffle partition
+        rows.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target_path)
+    )
+
+
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
@@ -47,37 +58,38 @@ def merge_latest(
 ) -> DataFrame:
     """Merge ``batch`` into the current table at ``target_path``.
 
-    Returns the current rows of the partitions that the batch touches, so a
-    caller need not read the table again.  Only these partitions are read and rewritten.  When the
-    target exists, the merged rows are checkpointed to the shared checkpoint
-    folder first, which cuts the read of the target out of the plan before it
-    is overwritten.  Rows are clustered by partition before writing, so each
-    rewritten partition gets one file rather than one per shuffle partition.
+    Returns the current rows of the partitions that the batch touches, to be
+    used before the next merge.  Only these partitions are read and rewritten.
+
+    The merged rows are first written whole to a folder beside the partitions,
+    then put in place.  If a run stops while it replaces partitions, that
+    folder is still marked complete, and the next merge starts by putting its
+    rows in place again, so no older row is lost.
     """
     columns = batch.columns
-    first_write = not path_exists(spark, target_path)
     incoming = latest_per_key(batch, keys, order_col).withColumn(partition_col, partition_expr)
-    if first_write:
-        merged = incoming
-    else:
-        touched = incoming.select(partition_col).distinct()
+
+    def read(path: str) -> DataFrame:
         # with its schema known, a folder that a stopped first write left empty reads as no rows
-        existing = spark.read.schema(incoming.schema).parquet(target_path)
-        # the partition values of one batch are few: the game blocks it covers
-        existing = existing.join(F.broadcast(touched), partition_col, "left_semi")
-        merged = latest_per_key(
-            existing.select(*columns, partition_col).unionByName(incoming), keys, order_col
-        )
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target_path)
-    )
-    return spark.read.schema(incoming.schema).parquet(target_path) if first_write else merged
+        return spark.read.schema(incoming.schema).parquet(path)
+
+    if not path_exists(spark, target_path):
+        replace_partitions(incoming, target_path, partition_col)
+        return read(target_path)
+    merged_path = f"{target_path}/_merging/rows"
+    complete = f"{merged_path}/_SUCCESS"
+    if path_exists(spark, complete):
+        replace_partitions(read(merged_path), target_path, partition_col)
+    touched = incoming.select(partition_col).distinct()
+    # the partition values of one batch are few: the game blocks it covers
+    existing = read(target_path).join(F.broadcast(touched), partition_col, "left_semi")
+    merged = latest_per_key(existing.select(*columns, partition_col).unionByName(incoming), keys, order_col)
+    merged.write.mode("overwrite").parquet(merged_path)
+    merged = read(merged_path)
+    replace_partitions(merged, target_path, partition_col)
+    marker, fs = _fs(spark, complete)
+    fs.delete(marker, False)
+    return merged
 
 
 def read_current(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
