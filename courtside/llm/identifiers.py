@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,13 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+FORMS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 # Two words of letters, then a word that holds a digit or an at sign, and groups of digits after it.
 CANDIDATE = (
     r"(?<![\p{L}\p{N}])\p{L}{1,32}+[\x20\t,:#=]{1,4}+\p{L}{1,32}+[\x20\t:#=]{1,4}+"
     r"[\p{L}_.+(-]{0,32}[0-9@][^\s,;\"'<>|]{0,63}+(?:\x20[(0-9][0-9().-]{1,15}+){0,5}+"
 )
+BLOCK = 64  # numbers that are added up together
 LEAST_VALUE = 4  # characters; shorter values are mostly counts and list numbers
 LEAD = r"^\p{L}+[\x20\t,:#=]+\p{L}+[\x20\t:#=]+"
 
@@ -45,28 +50,62 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where lambdas refer to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum up to and including each number.
+
+    An array is copied whenever it grows, so the sums are made in blocks, each
+    from the total of those before it.
+    """
+
+    def sums(own: Column, start: Column) -> Column:
+        return F.aggregate(
+            own, F.array(start), lambda found, x: F.concat(found, F.array(F.element_at(found, -1) + x))
+        )
+
+    def in_blocks(numbers: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(numbers, first, BLOCK))
+
+    def joined_up(blocks: Column) -> Column:
+        zero = F.lit(0).cast("long")
+        totals = F.transform(blocks, lambda own: F.aggregate(own, zero, lambda total, x: total + x))
+        return once(
+            sums(totals, zero),
+            lambda starts: F.flatten(
+                F.transform(blocks, lambda own, k: F.slice(sums(own, F.get(starts, k)), F.lit(2), F.size(own)))
+            ),
+        )
+
+    return once(once(numbers, in_blocks), joined_up)
+
+
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """(kind, start, end, value) of every match, in order; code points, end exclusive.
 
-    Splitting at the matches gives the texts between them, so each start is the
-    sum of all lengths before it.
+    Splitting at the matches gives the texts between them, so each match ends
+    where the lengths of all up to it add up to.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    none = F.array().cast("array<struct<kind:string,start:long,end:long,value:string>>")
-
-    def add(found: Column, pair: Column) -> Column:
-        last = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0))
-        start = last + F.length(pair["gap"])
-        span = F.struct(
-            F.lit(kind).alias("kind"),
-            start.cast("long").alias("start"),
-            (start + F.length(pair["value"])).cast("long").alias("end"),
-            pair["value"].alias("value"),
+    gaps = F.split(text, pattern, -1)
+
+    def spans(values: Column) -> Column:
+        # the text after the last match has no value and goes
+        before = F.slice(gaps, F.lit(1), F.size(values))
+        lengths = F.zip_with(values, before, lambda v, gap: (F.length(v) + F.length(gap)).cast("long"))
+        return F.zip_with(
+            values,
+            running_totals(lengths),
+            lambda v, end: F.struct(
+                F.lit(kind).alias("kind"), (end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")
+            ),
         )
-        return F.when(pair["value"].isNull(), found).otherwise(F.concat(found, F.array(span)))
 
-    return F.aggregate(pairs, none, add)
+    return once(values, spans)
 
 
 def base_spans(text: Column) -> Column:
@@ -75,7 +114,16 @@ def base_spans(text: Column) -> Column:
     def found(kind: str, pattern: str) -> Column:
         return F.filter(matches(text, kind, pattern), lambda s: valid(kind, s["value"]))
 
-    return in_order(F.concat(*map(found, KINDS, (EMAIL, IP, CARD, PHONE))))
+    return in_order(F.concat(*(found(kind, pattern) for kind, pattern in FORMS.items())))
+
+
+def has_fixed_form(value: Column) -> Column:
+    """Whether a short text holds a valid match of any fixed form."""
+
+    def found(kind: str, pattern: str) -> Column:
+        return F.exists(F.regexp_extract_all(value, F.lit(pattern), F.lit(0)), lambda v: valid(kind, v))
+
+    return reduce(Column.__or__, (found(kind, pattern) for kind, pattern in FORMS.items()))
 
 
 def in_order(spans: Column) -> Column:
@@ -107,11 +155,11 @@ def examine(docs: DataFrame) -> DataFrame:
 
 
 def mentions_of(examined: DataFrame) -> DataFrame:
-    """(row, wording, value, start, end, seed): what follows two words; seeds overlap a span of fixed form."""
+    """(row, wording, value, start, end, seed): what follows two words; seeds hold a fixed form."""
     lead = F.regexp_extract("c.value", LEAD, 0)
     start = F.col("c.start") + F.length(lead)
     return (
-        examined.select("row", "spans", F.explode("candidates").alias("c"))
+        examined.select("row", F.explode("candidates").alias("c"))
         .withColumns(
             {
                 "wording": F.regexp_replace(F.lower(lead), r"[^\p{L}]+", " "),
@@ -120,8 +168,8 @@ def mentions_of(examined: DataFrame) -> DataFrame:
                 "end": F.col("c.end"),
             }
         )
-        .withColumn("seed", F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
         .where(F.length("value") >= LEAST_VALUE)
+        .withColumn("seed", has_fixed_form(F.col("value")))
         .select("row", "wording", "value", "start", "end", "seed")
     )
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,10 +76,11 @@ def find_spans(text: str, least: float) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        fixed = list(found)
-        for start, end in sorted(set(assigned_literals(text, least))):
-            if all(end <= a or b <= start for _, a, b in fixed):
-                found.append(("literal", start, end))
+        fixed = sorted((start, end) for _, start, end in found)
+        starts = [start for start, _ in fixed]
+        reach = [0, *accumulate((end for _, end in fixed), max)]  # how far the first spans go
+        literals = set(assigned_literals(text, least))
+        found += [("literal", a, b) for a, b in literals if reach[bisect_left(starts, b)] <= a]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

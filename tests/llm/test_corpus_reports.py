@@ -119,6 +119,13 @@ def test_wording_of_known_identifiers_finds_others(spark):
     assert found[9] == [("context", 18, 27)] and found[10] == []
 
 
+def test_positions_of_many_matches(spark):
+    text = "".join(f"m{k}@host.example é {'.' * (k % 5)}10.0.{k}.7 tok: " for k in range(300)) + "end"
+    row = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    got = ",".join(f"{s.kind}:{s.start}:{s.end}" for s in row.spans if s.kind != "context")
+    assert got == brute.spans_of(text, brute.IDENTIFIERS) and len(row.spans) > 500
+
+
 def test_names_and_constants_mark_secret_literals(spark):
     text = 'seed = "q9Zr-77pLk!2w"\ntitle = "Quarterly-Report-7"\ndb_passphrase = seed\n'
     row = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
