@@ -3,6 +3,11 @@
 Each stage takes what the one before it kept: poor documents go, one document
 of each group of near-duplicates stays, documents with benchmark passages go,
 secrets are replaced, and the rest is packed.
+
+Odd rows are rows like others: a null text counts as an empty one, a null
+doc_id stands for itself, repeated rows are copies of one document, and an empty
+table gives no sequences.  Other columns pass through all stages but the last,
+whatever their names.
 """
 
 from __future__ import annotations
