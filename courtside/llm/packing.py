@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,20 @@ from courtside.llm.tables import read_documents, text_slices
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The token beyond the ranks that the vocabulary's own tokenizer finds in texts.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE encoder for a rank file's content; special strings are ordinary text."""
+def encoder(ranks: bytes, special_tokens: dict[str, int]) -> Callable[[str], list[int]]:
+    """The byte-level BPE encoder for a rank file's content; each special string is one id."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    found = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=special_tokens)
+    return partial(found.encode, allowed_special="all") if special_tokens else found.encode_ordinary
 
 
 def best_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -102,11 +106,13 @@ def pack_documents(
     window: int = 1024,
     end_id: int = 0,
     block_tokens: int = 1 << 22,
+    special_tokens: dict[str, int] | None = None,
 ) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of at most ``window`` tokens.
 
-    A document is its byte-level BPE ids (special strings are ordinary text)
-    followed by ``end_id``; a null text has just ``end_id``.  Returns a row per
+    A document is its byte-level BPE ids followed by ``end_id``; a null text has
+    just ``end_id``.  The strings in ``special_tokens`` are encoded as the ids
+    given there; without it they are ordinary text.  Returns a row per
     piece: doc_id, start (ids of its document before it), length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in the
     sequence.  Each id lies in one piece; pieces of a sequence leave no gaps.
@@ -121,7 +127,7 @@ def pack_documents(
         ranks = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_ordinary
+        encode = encoder(ranks, special_tokens or {})
         sequence = TaskContext.get().partitionId() << 33
         tails: list[tuple[int, int, np.ndarray]] = []
         held, rows = 0, []
@@ -185,4 +191,4 @@ def packing_report(
 ) -> DataFrame:
     """Where every token of every document lies after packing into 1,024-token sequences."""
     docs = read_documents(spark, source_dir)
-    return with_checksums(pack_documents(docs, rank_file or default_rank_file()))
+    return with_checksums(pack_documents(docs, rank_file or default_rank_file(), special_tokens=SPECIAL_TOKENS))

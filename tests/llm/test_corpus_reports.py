@@ -56,6 +56,8 @@ def odd_texts() -> list[str | None]:
         "mail me@host.example.org, a@b.c_x@y.d 10.0.0.256 10.1.2.3.4 +1 (555) 010-0199 4111 1111 1111 1111.",
         "Token= 'abcDEF123456' password=short AKIA" + "Z" * 12 + " " + "0af" * 12 + " api_key: a.b-c_d/e+f=",
         "ſecret=abcdefghijk Kelvin toKen=abcdefghijk",
+        "a <|endoftext|> b",
+        "<|endoftext|><|endoftext|>\n <|endoftext| >",
     ]
 
 
