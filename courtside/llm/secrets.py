@@ -22,9 +22,19 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# name, assignment sign, then a quoted string or a bare word
+# What a type's brackets hold, brackets in them included
+INNER = r"(?:[^\[\]<>(){}=:\"\n]|::)"
+for _ in range(4):
+    INNER = rf"(?:{INNER}|[\[<(]{INNER}*+[\])>])"
+TYPE = (
+    r"(?:[&*]|'\w++\x20|(?:mut|dyn|const|readonly)\x20)*+"
+    rf"(?:[^\W\d](?:[\w.]|::)*+|[\[(]{INNER}*+[\])])(?:[\[<]{INNER}*+[\]>]|[?!*])*+"
+)
+# name, perhaps the end of a subscript or a type, assignment sign, then a quoted string or a bare word
 PAIR = re.compile(
-    r"""(?<![\w.-])([^\W\d][\w.-]*+)["']?[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
+    r"""(?<![\w.-])([^\W\d][\w.-]*+)["']?\]?[\x20\t]*+"""
+    rf"""(?::(?!:)[\x20\t]*+{TYPE}(?:[\x20\t]*+[|&][\x20\t]*+{TYPE})*+"""
+    r"""(?:[\x20\t]++=(?![=>])|=(?=[\x20\t]*+["']))|:=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
     r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"'`,;(){}\[\]]++))"""
 )
 SENSITIVE = {

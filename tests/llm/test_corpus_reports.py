@@ -136,6 +136,31 @@ def test_names_and_constants_mark_secret_literals(spark):
     assert "q9Zr" not in clean[0].text and clean[1].text is None
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'db_passphrase: str = "{}"',
+        "def connect(host, db_passphrase: Optional[Dict[str, str]] | None = '{}'):",
+        'const dbPassphrase: string="{}";',
+        'private val dbPassphrase: String? = "{}"',
+        "static DB_PASSPHRASE: &'static str = \"{}\";",
+        'os.environ["DB_PASSPHRASE"] = "{}"',
+        "settings['db']['passphrase'] = '{}'",
+        "db_passphrase: {}",
+        "db_passphrase: {}= and more",
+    ],
+)
+def test_secret_literals_in_forms_of_assignment(line):
+    # the value is made up for the test
+    text = line.format("q9Zr-77pLk!2w")
+    assert [text[a:b].rstrip("=") for _, a, b in secrets.find_spans(text, 0.35)] == ["q9Zr-77pLk!2w"]
+
+
+def test_types_end_before_the_next_name():
+    text = 'def f(passphrase: List[str], title="Quarterly-Report-7", check=(passphrase: str) => "Quarterly-Report-7")'
+    assert secrets.find_spans(text, 0.35) == []
+
+
 def test_likelihood(spark, source, rows):
     got = {r[0]: r for r in language_model.likelihood_report(spark, source[0]).collect()}
     for want in brute.base_likelihood(rows):
