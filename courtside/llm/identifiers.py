@@ -178,27 +178,36 @@ def trusted_wordings(mentions: DataFrame, rounds: int, least_seeds: int, least_t
     """Wordings that mostly introduce identifiers.
 
     On the graph of wordings and the values they introduce, a wording's trust
-    is the mean belief in its values, with one disbelieved value added; the
-    belief in a value is 1 for a seed and else the trust of its best wording.
+    is the mean belief in its values, with one disbelieved value added.  The
+    belief in a value is 1 for a seed, and a value that a trusted wording
+    introduces becomes a seed.  In the first ``rounds`` rounds other values get
+    the trust of their best wording; after them only new seeds count, until a
+    round trusts no new wording.
     """
     links = cut_lineage(
-        mentions.groupBy("wording", "value").agg(F.max(F.col("seed").cast("int")).alias("seed"))
+        mentions.groupBy("wording", "value").agg(F.max(F.col("seed").cast("double")).alias("belief"))
     )
-    beliefs = links.groupBy("value").agg(F.max("seed").cast("double").alias("belief"))
-    for round_number in range(rounds):
-        trust = (
+    beliefs = links.groupBy("value").agg(F.max("belief").alias("belief"))
+    links = links.select("wording", "value")
+    trusted, known, done = F.col("trust") >= least_trust, -1, 0
+    while True:
+        trust = cut_lineage(
             links.join(beliefs, "value")
             .groupBy("wording")
-            .agg((F.sum("belief") / (F.count("*") + 1)).alias("trust"), F.sum("seed").alias("seeds"))
+            .agg((F.sum("belief") / (F.count("*") + 1)).alias("trust"), F.count_if(F.col("belief") == 1).alias("seeds"))
             .where(F.col("seeds") >= least_seeds)
         )
-        if round_number < rounds - 1:
-            beliefs = cut_lineage(
-                links.join(trust, "wording", "left")
-                .groupBy("value")
-                .agg(F.greatest(F.max(links["seed"]), F.coalesce(F.max("trust"), F.lit(0.0))).alias("belief"))
-            )
-    return trust.where(F.col("trust") >= least_trust).select("wording")
+        done += 1
+        found = trust.where(trusted).count()
+        if done >= rounds and found == known:
+            return trust.where(trusted).select("wording")
+        known = found if done >= rounds else -1
+        told = links.join(trust if done < rounds else trust.where(trusted), "wording")
+        beliefs = cut_lineage(
+            beliefs.union(told.select("value", F.when(trusted, 1.0).otherwise(F.col("trust"))))
+            .groupBy("value")
+            .agg(F.max("belief").alias("belief"))
+        )
 
 
 def find_identifiers(
@@ -209,8 +218,9 @@ def find_identifiers(
     Emails, IP addresses, card and phone numbers are found by their form.  They
     are the seeds of a search for more: the two words before each seed are a
     wording, and wordings that introduce at least ``least_seeds`` different
-    seeds and little else (trust of ``least_trust`` or more) mark whatever
-    else they introduce as identifiers of kind ``context``.
+    seeds and little else (trust of
+    ``least_trust`` or more) mark whatever else they introduce as identifiers of
+    kind ``context``.  Those are seeds in turn.
 
     Positions are code points, ends exclusive.  A null text has no spans;
     repeated rows are kept; other columns are ignored.

@@ -121,6 +121,26 @@ def test_wording_of_known_identifiers_finds_others(spark):
     assert found[9] == [("context", 18, 27)] and found[10] == []
 
 
+def context_values(spark, text: str) -> set[str]:
+    row = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    return {text[s.start : s.end] for s in row.spans if s.kind == "context"}
+
+
+def test_found_identifiers_lead_to_further_wordings(spark):
+    # each wording introduces mostly what the one before it does, and a few badge numbers more
+    phones = [f"+1 (555) 010-{k:04}" for k in range(400)]
+    badges = [f"B{k}-771" for k in range(1000, 1140)]
+    named = {
+        "reach Mara": phones + badges[:100],
+        "staff badge": badges[:130],
+        "door pass": badges[100:138],
+        "locker tag": badges[130:139],
+        "meeting room": [*badges[:2], *(f"R{k}-5" for k in range(100, 120))],
+    }
+    text = "\n".join(f"the {wording} {value}, today" for wording, values in named.items() for value in values)
+    assert context_values(spark, text) == set(badges[:139])
+
+
 def test_positions_of_many_matches(spark):
     text = "".join(f"m{k}@host.example é {'.' * (k % 5)}10.0.{k}.7 tok: " for k in range(300)) + "end"
     row = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
