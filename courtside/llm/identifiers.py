@@ -18,14 +18,15 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 FORMS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
-# Two words of letters, then a word that holds a digit or an at sign, and groups of digits after it.
+# Two words of letters, or one that begins a line, then a word that holds a digit or an at sign,
+# and groups of digits after it.
 CANDIDATE = (
-    r"(?<![\p{L}\p{N}])\p{L}{1,32}+[\x20\t,:#=]{1,4}+\p{L}{1,32}+[\x20\t:#=]{1,4}+"
-    r"[\p{L}_.+(-]{0,32}[0-9@][^\s,;\"'<>|]{0,63}+(?:\x20[(0-9][0-9().-]{1,15}+){0,5}+"
+    r"(?:(?<![\p{L}\p{N}])\p{L}{1,32}+[\x20\t,:#=]{1,4}+\p{L}{1,32}+|(?<![^\r\n])[\x20\t*>-]*+\p{L}{1,32}+\.?+)"
+    r"[\x20\t:#=]++[\p{L}_.+(-]*+[0-9@][^\s,;\"'<>|]*+(?:\x20[(0-9][0-9().-]++)*+"
 )
 BLOCK = 64  # numbers that are added up together
 LEAST_VALUE = 4  # characters; shorter values are mostly counts and list numbers
-LEAD = r"^\p{L}+[\x20\t,:#=]+\p{L}+[\x20\t:#=]+"
+LEAD = r"^[\x20\t*>-]*(?:\p{L}+[\x20\t,:#=]+)?\p{L}+\.?[\x20\t:#=]+"
 
 
 def digits_of(value: Column) -> Column:
@@ -155,14 +156,14 @@ def examine(docs: DataFrame) -> DataFrame:
 
 
 def mentions_of(examined: DataFrame) -> DataFrame:
-    """(row, wording, value, start, end, seed): what follows two words; seeds hold a fixed form."""
+    """(row, wording, value, start, end, seed): what follows a wording; seeds hold a fixed form."""
     lead = F.regexp_extract("c.value", LEAD, 0)
     start = F.col("c.start") + F.length(lead)
     return (
         examined.select("row", F.explode("candidates").alias("c"))
         .withColumns(
             {
-                "wording": F.regexp_replace(F.lower(lead), r"[^\p{L}]+", " "),
+                "wording": F.trim(F.regexp_replace(F.lower(lead), r"[^\p{L}]+", " ")),
                 "value": F.regexp_replace("c.value", LEAD, ""),
                 "start": start,
                 "end": F.col("c.end"),
@@ -216,9 +217,9 @@ def find_identifiers(
     """(doc_id, spans) for every row of ``docs(doc_id, text)``; spans are (kind, start, end).
 
     Emails, IP addresses, card and phone numbers are found by their form.  They
-    are the seeds of a search for more: the two words before each seed are a
-    wording, and wordings that introduce at least ``least_seeds`` different
-    seeds and little else (trust of
+    are the seeds of a search for more: the two words before each seed, or the
+    one that begins its line, are a wording, and wordings that introduce at
+    least ``least_seeds`` different seeds and little else (trust of
     ``least_trust`` or more) mark whatever else they introduce as identifiers of
     kind ``context``.  Those are seeds in turn.
 

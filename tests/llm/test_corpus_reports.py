@@ -141,6 +141,15 @@ def test_found_identifiers_lead_to_further_wordings(spark):
     assert context_values(spark, text) == set(badges[:139])
 
 
+def test_labels_of_one_word_and_long_values(spark):
+    long = "7" + "ab-4" * 40
+    groups = "FR14 2004 1010 0505 0001 3002 6060 1234"
+    values = [*(f"+1 (555) 010-0{k}99" for k in range(9)), "555-0142", long]
+    text = "\n".join(f"Name: Mara\n  Phone:      {value}" for value in values) + f"\nthe Phone: {groups}\nFloor: 4th-2"
+    text += "".join(f"\nthe phone: +1 (555) 011-0{k}99" for k in range(9))
+    assert context_values(spark, text) == {"555-0142", long, groups}
+
+
 def test_positions_of_many_matches(spark):
     text = "".join(f"m{k}@host.example é {'.' * (k % 5)}10.0.{k}.7 tok: " for k in range(300)) + "end"
     row = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
