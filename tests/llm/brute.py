@@ -135,3 +135,31 @@ SECRETS = {
     "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
     "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 32),
 }
+
+
+def source_audit(rows, min_docs=3, limit=200):
+    """(lang, source, part, item, value, rank) for (text, lang, source) rows, term by term."""
+    counts, documents, out = {}, {}, []
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        counts.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(terms)
+        documents.setdefault(lang or "", Counter()).update(set(terms))
+    for lang, sources in counts.items():
+        kept = [t for t, n in documents[lang].items() if n >= min_docs]
+
+        def shares(found):
+            total = sum(found[t] for t in kept)
+            return {t: 1 + 10**9 * (found[t] + 1) // (total + len(kept)) for t in kept}
+
+        def excess(p, q):
+            return (p - q) ** 2 // q
+
+        whole = shares(sum(sources.values(), Counter()))
+        each = {source: shares(found) for source, found in sources.items()}
+        for source, p in each.items():
+            pairs = [(-sum(excess(p[t], q[t]) for t in kept), o.encode()) for o, q in each.items() if o != source]
+            above = [t for t in kept if sources[source][t] and p[t] > whole[t]]
+            terms = sorted((-excess(p[t], whole[t]), t.encode()) for t in above)[:limit]
+            for part, found in (("pair", sorted(pairs)), ("term", terms)):
+                out += [(lang, source, part, item.decode(), -v, k + 1) for k, (v, item) in enumerate(found)]
+    return sorted(out)
