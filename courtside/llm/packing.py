@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from courtside.llm.tables import read_documents, text_slices
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# A run of Unicode white space so long that the pattern's look-ahead would run out of stack.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 # The token beyond the ranks that the vocabulary's own tokenizer finds in texts.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES = (
@@ -34,7 +36,18 @@ def encoder(ranks: bytes, special_tokens: dict[str, int]) -> Callable[[str], lis
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
     found = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=special_tokens)
-    return partial(found.encode, allowed_special="all") if special_tokens else found.encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # as in the pattern, the last white space before a word goes with that word
+            end = gap.end() - (gap.end() < len(text))
+            ids += found.encode(text[start : gap.start()], allowed_special="all")
+            ids += found._encode_single_piece(text[gap.start() : end])
+            start = end
+        return ids + found.encode(text[start:], allowed_special="all")
+
+    return encode
 
 
 def best_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:

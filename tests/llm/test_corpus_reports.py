@@ -201,8 +201,54 @@ def test_word_model_sums_to_one():
     customers = np.array([900, 40, 3, 1, 0])
     tables = language_model.seat_customers(customers, np.full(5, 0.2), 0.7, 50.0, np.random.default_rng(1))
     assert (tables <= customers).all() and (tables[:4] >= 1).all() and tables[4] == 0
-    model = language_model.WordModel([], np.zeros((1, 1)), 0.6, 1.0, 10, 4)
-    assert sum(map(model.other_chance, (5, 3, 1, 1))) + model.new_chance() == pytest.approx(1)
+    model = language_model.WordModel([], np.zeros((1, 1)), 0.6, 1.0, 10, 4, None)
+    seen, spelt = np.array([5, 3, 1, 1]), np.array([0.3, 0.2, 0.1, 0.1])
+    unseen = model.spelt_share() * (1 - spelt.sum())
+    assert model.other_chance(seen, spelt).sum() + unseen == pytest.approx(1)
+
+
+def test_spellings_of_all_words_sum_to_one(spark):
+    counts = spark.createDataFrame([(b"lomir", 4), (b"lo", 1), (b"\n", 9)], "word binary, n long")
+    spelling = language_model.learn_spelling(counts, codes=8)
+    share = np.where(np.arange(8) == 7, 255 - 6, 1)  # how many bytes have each number
+    assert np.allclose((10**spelling.log_chance * share).sum(2), 1)
+    lo, im, qx = spelling.of([b"lo", b"im", b"qx"])
+    line, first, second = spelling.code[[10, *b"lo"]]
+    assert lo == pytest.approx(sum(spelling.log_chance[x] for x in [(0, 0, first), (0, first, second), (first, second, line)]))
+    assert lo > im > qx
+
+
+def test_real_texts_score_above_gibberish_and_single_words(spark):
+    chance = random.Random(6)
+    words = sorted({"".join(chance.choices(["ka", "lo", "mir", "te"], k=chance.randint(2, 5))) for _ in range(90)})
+    after = {word: chance.sample(words, 3) for word in words}
+
+    def text() -> str:
+        found = [chance.choice(words)]
+        while len(found) < 60:
+            found.append(chance.choice(after[found[-1]]))
+        return " ".join(found)
+
+    training = spark.createDataFrame([(k, text()) for k in range(300)], "doc_id long, text string")
+    counts = language_model.word_counts(training).cache()
+    frequent = language_model.frequent_words(counts)
+    model = language_model.fit(training, counts, frequent)
+    trial = [(1, text()), (2, " ".join(chance.choices(words, k=60))), (3, "miloka telomi " * 30), (4, "xqwv zzgh " * 30)]
+    trial = spark.createDataFrame(trial, training.schema)
+    found = {r.doc_id: r for r in language_model.score_texts(trial, counts, frequent, model).collect()}
+    assert found[1].score > found[1].base_score + 30
+    assert found[1].score > found[2].score > found[3].score > found[4].score
+
+
+def test_long_white_space_keeps_its_ids():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(packing.default_rank_file(), "rb") as file:
+        encode = packing.encoder(file.read(), packing.SPECIAL_TOKENS)
+    gap = " " * 1_000_000
+    for text in (f"one{gap}two", gap, f"one <|endoftext|>{gap}", f"{gap[:70_000]}\n\xa0!{gap[:65_536]}\x1c", "x" * 300_000):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_round_trip(spark, source, rows):
