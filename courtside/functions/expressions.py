@@ -19,8 +19,9 @@ def col_(c: str | Column) -> Column:
 
 
 def _ansi() -> bool:
+    # a thread without an active session gets the explicit check, which works in both modes
     spark = SparkSession.getActiveSession()
-    return spark is None or spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+    return spark is not None and spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
 
 
 def _strict(text: Column, parsed: Column, what: str) -> Column:

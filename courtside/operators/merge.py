@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right under ``path`` whose write has ended, by name."""
+    hpath, fs = _fs(spark, f"{path}/*/_SUCCESS")
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(hpath) or [])
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file or folder, 0 if there is none."""
     hpath, fs = _fs(spark, path)

@@ -34,6 +34,7 @@ from courtside.sources.sink import write_parquet
 REFRESH_LAG = dt.timedelta(days=30)
 BUCKET_BYTES = 256 << 20
 LEAST_BUCKETS = 16
+MOST_BUCKETS = 1 << 16  # Spark refuses tables with more than 100,000
 GAME_ID_OF = {raw.GAMES: "game_id", raw.BOX_SCORES: "gameId"}
 PARTITION = "_key_block"
 
@@ -52,7 +53,7 @@ def bucket_count(spark: SparkSession, source_dir: str) -> int:
     keep it steady between deliveries.
     """
     largest = max(stored_bytes(spark, raw.table_path(source_dir, table)) for table in GAME_ID_OF)
-    return max(LEAST_BUCKETS, 1 << (largest // BUCKET_BYTES).bit_length())
+    return min(max(LEAST_BUCKETS, 1 << (largest // BUCKET_BYTES).bit_length()), MOST_BUCKETS)
 
 
 # ---------------------------------------------------------------- ingest
