@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -20,6 +20,7 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 22
 LEVEL_BITS = 6
 FILTER_BITS = 1 << 27
+MATCH_SHARE = 10  # a link needs matches for one in so many of its shingles at least
 STRAY_MATCHES = 0.02  # other documents that hold a shingle not known to be common, on average
 
 
@@ -109,7 +110,7 @@ def ranked(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.nd
 
 def fewest_matches(size: int) -> int:
     """How many shingles of their prefixes two linked documents share at least, the smaller one having ``size``."""
-    return max(1, size // 20)
+    return max(1, size // MATCH_SHARE)
 
 
 def adaptive_prefix(order: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
@@ -125,7 +126,7 @@ def adaptive_prefix(order: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
     spare, least = n - -(-n * percent // 100), fewest_matches(n)
     level = (order >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)
     holders = np.cumsum(np.where(level > 0, 2.0**level, STRAY_MATCHES))
-    choices = [m for m in (least, 2 * least, 4 * least) if spare + m <= n]
+    choices = [m for m in (least, 3 * least // 2, 2 * least) if spare + m <= n]
     matches = min(choices, key=lambda m: spare + m + n * holders[spare + m - 1] / m)
     return matches, order[: spare + matches]
 
@@ -154,12 +155,14 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def candidate_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """(id, hub): sets that may link meet in a group.
+    """(id, n, hub): sets that may link meet in a group.
 
     All holders of one prefix shingle form a list, and a list is named by its
     smallest set, its hub.  Near-copies have most lists in common, so they meet
     under few hubs.  Sets that share fewer prefix shingles with others than any
-    link would need are left out.
+    link would need are left out.  The others also leave the hubs under which
+    they have least in common, as long as these hold less than half of the
+    matches that a link needs: the rest holds a match that both sets kept.
     """
     held = rows.select("id", "matches", F.explode("prefix").alias("shingle"))
     lists = (
@@ -168,17 +171,20 @@ def candidate_groups(rows: DataFrame, percent: int) -> DataFrame:
         .where("hub != last")
         .drop("last")
     )
-    met = cut_lineage(held.select("id", "shingle").join(lists, "shingle").distinct())
-    size = F.ceil(F.col("n") * percent / 100)
+    met = held.select("id", "shingle").join(lists, "shingle").distinct()
+    met = cut_lineage(met.groupBy("id", "hub").agg(F.count("*").alias("shared"), F.min("asked").alias("asked")))
     own = rows.groupBy("id").agg(F.first("matches").alias("matches"), F.first("n").alias("n"))
-    live = (
-        met.groupBy("id")
-        .agg(F.count("*").alias("shared"), F.min("asked").alias("asked"))
-        .join(own, "id")
-        .where(F.col("shared") >= F.greatest(F.least("asked", "matches"), F.floor(size / 20)))
-        .select("id", "n")
+    least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / MATCH_SHARE))
+    whole = Window.partitionBy("id")
+    rising = whole.orderBy("shared", "hub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        met.join(own, "id")
+        .withColumns({"least": least, "all": F.sum("shared").over(whole), "asked": F.min("asked").over(whole)})
+        .where(F.col("all") >= F.greatest("least", F.least("asked", "matches")))
+        .withColumn("so_far", F.sum("shared").over(rising))
+        .where(2 * F.col("so_far") >= F.col("least"))
     )
-    return cut_lineage(met.select("id", "hub").distinct().join(live, "id"))
+    return cut_lineage(found.select("id", "n", "hub"))
 
 
 def sets_of(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
