@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from courtside.llm.tables import cut_lineage
 
 
+def to_the_end(pointers: DataFrame) -> DataFrame:
+    """``pointers(old, new)``, each going on from where it leads until it ends."""
+    while True:
+        beyond = pointers.select(F.col("old").alias("new"), F.col("new").alias("next")).where("new != next")
+        further = cut_lineage(pointers.join(beyond, "new", "left").select("old", "new", "next"))
+        if further.where("next is not null").isEmpty():
+            return pointers
+        pointers = further.select("old", F.coalesce("next", "new").alias("new"))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges(a, b)`` to one node of its component: (node, root).
 
-    Each round renames every node to its smallest neighbour (or itself) and
-    drops the edges that have closed, so the graph shrinks until none is left.
+    Each round points every node to its smallest neighbour (or itself), follows
+    these pointers to their ends, twice as far in each step, and renames the
+    nodes accordingly.  Edges that have closed go, so the graph shrinks until
+    none is left; a chain of any length takes one round.
     """
     edges = cut_lineage(edges.where("a != b").distinct())
     roots = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
@@ -24,6 +36,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
             .agg(F.min("b").alias("b"))
             .select(F.col("a").alias("old"), F.least("a", "b").alias("new"))
         )
+        parents = to_the_end(parents)
         roots = cut_lineage(
             roots.join(parents, F.col("root") == F.col("old"), "left").select(
                 "node", F.coalesce("new", "root").alias("root")
