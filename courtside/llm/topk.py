@@ -92,7 +92,8 @@ def top_products(
 
     Vectors are range-partitioned by length and searched in buckets of similar
     length.  Queries are sent to the tasks ``query_block`` at a time, each with
-    a first bound from the longest vectors.
+    a first bound from the longest vectors; a block is answered in full before
+    the next one is fetched.
     """
     rows = vectors.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -107,13 +108,14 @@ def top_products(
     longest = rows.orderBy(F.desc("square"), "vec_id").limit(1024).toArrow()
     asked = cut_lineage(rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi"))
     blocks = -(-asked.count() // query_block)
-    found = vectors.sparkSession.createDataFrame([], HITS)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = vectors.sparkSession.createDataFrame([], f"{HITS}, rank int")
     for block in range(blocks):
         own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        found = found.union(rows.mapInArrow(searcher(own, longest, k, bucket), HITS))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        found = rows.mapInArrow(searcher(own, longest, k, bucket), HITS)
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best = best.union(cut_lineage(ranked))
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def ids_and_vectors(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm import (
+    components,
     decontamination,
     identifiers,
     language,
@@ -294,6 +295,31 @@ def test_similar_vectors(spark):
     assert collected(got) == sorted(want, key=str)
 
 
+def test_similar_vectors_report(spark, tmp_path):
+    chance = np.random.default_rng(9)
+    rows = [(k, v.tolist()) for k, v in enumerate(chance.normal(0, 1, (90, 4)))]
+    rows += [(100, None), (120, [0.5, None, 0.1, 0.2]), (140, [float("nan"), 1.0, 1.0, 1.0]), (160, [1.0, float("-inf"), 0.0, 0.0])]
+    rows += [(180, rows[7][1]), (181, rows[7][1])]  # a tie
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    kept = {k: np.floor(64 * np.array(v, np.float32).astype(float)) for k, v in rows if k < 100 or k >= 180}
+    want = []
+    for q in (k for k in kept if k % 20 == 0):
+        best = sorted((-int(kept[q] @ v), k) for k, v in kept.items() if k != q)[:20]
+        want += [(q, n + 1, k, -score) for n, (score, k) in enumerate(best)]
+    assert collected(topk.similar_vectors_report(spark, str(tmp_path))) == sorted(want, key=str)
+
+
+def test_long_chains_are_joined_in_few_rounds(spark, monkeypatch):
+    steps = []
+    inner = components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df: steps.append(1) or inner(df))
+    links = [(k, k + 1) for k in range(400)] + [(1000, 1002), (1001, 1002), (1001, 1003)]
+    found = {r.node: r.root for r in components.component_roots(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {found[k] for k in range(401)} == {found[0]} and {found[k] for k in range(1000, 1004)} == {found[1000]}
+    assert found[0] != found[1000] and len(steps) < 25
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
