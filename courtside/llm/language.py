@@ -20,11 +20,13 @@ MAX_ROWS = 1 << (63 - 3 * LETTER_BITS)
 def letter_table() -> np.ndarray:
     """For each code point, the code kept in n-grams: itself for a letter, a space otherwise.
 
-    Letters beyond the first 2**17 code points are folded onto that range.
+    Letters beyond the first 2**17 code points are folded onto that range, but
+    never onto the space.
     """
     table = np.full(0x110000, ord(" "), np.int64)
     letters = [c for c in range(0x110000) if chr(c).isalpha()]
-    table[letters] = np.array(letters) & ((1 << LETTER_BITS) - 1)
+    folded = np.array(letters) & ((1 << LETTER_BITS) - 1)
+    table[letters] = np.where(folded == ord(" "), 1, folded)  # no letter has code 1
     return table
 
 

@@ -332,13 +332,13 @@ def test_language_and_quality_on_held_out_documents(spark):
 
 def test_texts_without_letters_and_empty_tables(spark):
     schema = "doc_id long, text string, lang string"
-    docs = spark.createDataFrame([(1, None, "aa"), (2, "12 !", "aa"), (3, "word", "aa")], schema)
+    docs = spark.createDataFrame([(1, None, "aa"), (2, "12 !", "aa"), (3, "word", "aa"), (4, "\U00020020", "aa")], schema)
     found = language.identify(docs.drop("lang"), language.learn_profiles(docs)).collect()
-    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "aa"}
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "aa", 4: "aa"}
     none = spark.createDataFrame([], schema)
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert simhash.near_duplicates(none).count() == 0
     assert substrings.repeated_spans(none).count() == 0
     assert identifiers.find_identifiers(none).count() == 0
-    assert quality.score_quality(docs, quality.fit_quality(none, labels)).where("predicted = 1").count() == 3
+    assert quality.score_quality(docs, quality.fit_quality(none, labels)).where("predicted = 1").count() == 4
     assert topk.top_products(*[spark.createDataFrame([], "vec_id long, vector array<long>")] * 2).count() == 0
