@@ -1,4 +1,4 @@
-"""Raw inputs: the game-result feed, the box-score feed and two reference lists.
+"""Raw inputs: the game-result feed, the box-score feed, two reference lists and dated rosters.
 
 A source folder holds one Parquet dataset per table, named ``<table>.parquet``
 (a file or a directory of part files).  The season jobs read each dataset by
@@ -18,6 +18,7 @@ GAMES = "games_detail"
 BOX_SCORES = "player_statistics"
 PLAYERS = "players"
 TEAMS = "teams"
+ROSTERS = "rosters"
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -45,6 +46,10 @@ def read_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, TEAMS)
 
 
+def read_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, ROSTERS)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail before any job runs when ``df`` lacks one of ``columns`` (exact names)."""
     present = set(df.columns)

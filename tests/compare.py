@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("games_detail", "player_statistics", "players", "teams")
+TABLES = ("games_detail", "player_statistics", "players", "teams", "rosters")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
