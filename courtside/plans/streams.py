@@ -10,8 +10,11 @@ failure therefore changes nothing, and no row is lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.expressions import (
     game_block,
@@ -20,7 +23,7 @@ from courtside.functions.expressions import (
     try_instant,
 )
 from courtside.operators.box_scores import TEAM_TOTALS_ID
-from courtside.operators.merge import merge_latest, read_current
+from courtside.operators.merge import complete_folders, merge_latest, read_current
 from courtside.plans import sql_text
 from courtside.plans.ingest import PARTITION, upsert
 from courtside.session import checkpoint_root, scratch_path, use_utc
@@ -330,6 +333,110 @@ def live_scoring_leaders(
     )
 
 
+# ---------------------------------------------------------------- matching both feeds
+
+OTHER_FEED = {raw.GAMES: raw.BOX_SCORES, raw.BOX_SCORES: raw.GAMES}
+ALONE = {raw.GAMES: "no box scores", raw.BOX_SCORES: "no game result"}
+ARRIVALS = T.StructType(
+    [
+        T.StructField("game_id", T.LongType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("arrival", T.TimestampType()),
+        T.StructField("_order", T.LongType()),
+    ]
+)
+
+
+def match_arrivals(
+    arrivals: DataFrame, read_until: dict[str, dt.datetime] | None = None, group: tuple[str, ...] = ()
+) -> DataFrame:
+    """Games that arrived in both feeds at most 72 hours apart, and one row per feed of all others.
+
+    ``arrivals(game_id, feed, arrival)`` has the first arrival of each game in
+    each feed.  With ``read_until``, the time up to which each feed was read,
+    a game whose other half may still come in time gives no row yet.
+    """
+    first = {feed: F.min(F.when(F.col("feed") == feed, F.col("arrival"))) for feed in OTHER_FEED}
+    games = arrivals.groupBy(*group, "game_id").agg(
+        first[raw.GAMES].alias("game_arrival"), first[raw.BOX_SCORES].alias("box_arrival")
+    )
+    arrived = {raw.GAMES: F.col("game_arrival"), raw.BOX_SCORES: F.col("box_arrival")}
+    apart = F.abs(F.unix_micros("game_arrival") - F.unix_micros("box_arrival")) / F.lit(3_600_000_000.0)
+    never = F.lit(None).cast("timestamp")
+
+    def row(status: str, game: Column, box: Column, hours: Column) -> Column:
+        return F.struct(
+            F.lit(status).alias("status"), game.alias("game_arrival"), box.alias("box_arrival"), hours.alias("wait_hours")
+        )
+
+    def alone(feed: str) -> Column:
+        seen, other = arrived[feed], OTHER_FEED[feed]
+        certain = F.lit(True)
+        if read_until is not None:
+            passed = F.lit(read_until.get(other)).cast("timestamp") > seen + F.expr(f"interval {LATE_HOURS} hours")
+            certain = arrived[other].isNotNull() | F.coalesce(passed, F.lit(False))
+        times = (seen, never) if feed == raw.GAMES else (never, seen)
+        return F.when(seen.isNotNull() & certain, row(ALONE[feed], *times, F.lit(None).cast("double")))
+
+    matched = row("matched", F.col("game_arrival"), F.col("box_arrival"), apart)
+    rows = F.when(apart <= LATE_HOURS, F.array(matched)).otherwise(F.array_compact(F.array(*[alone(f) for f in OTHER_FEED])))
+    return games.select(*group, "game_id", F.inline(rows))
+
+
+def feed_arrival_matches(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
+    """Match each game's result with its box scores as they arrive, and report those left alone for 72 hours.
+
+    Both feeds form one stream, whose micro-batches merge into a table of
+    first arrivals.  While it runs, ``<work_dir>/settled`` holds the games
+    that are matched or left alone for good: a batch recomputes the blocks of
+    games that it brings something for, and those with a game whose wait ended
+    as the other feed moved on.  The result counts both feeds as ended, so
+    it also has the games that still waited.  First arrivals don't depend on
+    how deliveries are spread over files and batches, nor does the result.
+    """
+    use_utc(spark)
+    checkpoint_root(spark)
+    base = work_dir or scratch_path(spark, "arrivals")
+    arrivals_path, settled_path, clocks = f"{base}/arrivals", f"{base}/settled", f"{base}/read_until"
+
+    def feed(table: str, key: str) -> DataFrame:
+        rows = delivery_stream(spark, source_dir, table, bytes_per_trigger)
+        return rows.select(F.col(key).alias("game_id"), F.lit(table).alias("feed"), F.col("loaded_at").alias("arrival"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        earlier = [c for c in complete_folders(s, clocks) if int(c.rsplit("/", 1)[1]) < batch_id]
+        before = {r.feed: r.arrival for r in s.read.parquet(earlier[-1]).collect()} if earlier else {}
+        newest = {r.feed: r.arrival for r in batch.groupBy("feed").agg(F.max("arrival").alias("arrival")).collect()}
+        now = before | {f: max(t, before.get(f, t)) for f, t in newest.items()}
+        write_parquet(s.createDataFrame(list(now.items()), "feed string, arrival timestamp"), f"{clocks}/{batch_id:08d}")
+        # the merge keeps the row with the greatest order, here the earliest arrival
+        first = batch.groupBy("game_id", "feed").agg(F.min("arrival").alias("arrival"))
+        first = first.withColumn("_order", -F.unix_micros("arrival"))
+        touched = merge_latest(
+            s, first, arrivals_path, ("game_id", "feed"), PARTITION, game_block("game_id"), order_col="_order"
+        ).select(PARTITION)
+        arrivals = s.read.parquet(arrivals_path)
+        wait = F.expr(f"interval {LATE_HOURS} hours")
+        for f, other in OTHER_FEED.items():
+            if now.get(other) != before.get(other):
+                ended = (F.col("feed") == f) & (F.col("arrival") < F.lit(now[other]) - wait)
+                if other in before:
+                    ended &= F.col("arrival") >= F.lit(before[other]) - wait
+                touched = touched.union(arrivals.where(ended).select(PARTITION))
+        current = arrivals.join(touched.distinct(), PARTITION, "left_semi")
+        _block_partials(current, match_arrivals(current, now, (PARTITION,)), settled_path)
+
+    both = feed(raw.GAMES, "game_id").unionByName(feed(raw.BOX_SCORES, "gameId"))
+    run_until_drained(both, apply, f"{base}/_checkpoint")
+    return match_arrivals(read_current(spark, arrivals_path, ARRIVALS))
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
 BOX_SCORE_STREAM_INGEST_SQL = sql_text.CURRENT_BOX_SCORES
@@ -368,3 +475,14 @@ LIVE_SCORING_LEADERS_SQL = (
     "CAST(rank() OVER (PARTITION BY season ORDER BY points DESC) AS INTEGER) AS leader_rank FROM t) "
     f"WHERE leader_rank <= {LEADERS}"
 )
+
+FEED_ARRIVAL_MATCHES_SQL = (
+    "WITH a AS (SELECT game_id, g, b, epoch_us(g) - epoch_us(b) AS apart FROM "
+    "(SELECT game_id, min(loaded_at) AS g FROM games_detail GROUP BY game_id) FULL JOIN "
+    "(SELECT gameId AS game_id, min(loaded_at) AS b FROM player_statistics GROUP BY gameId) USING (game_id)), "
+    f"m AS (SELECT *, coalesce(abs(apart) <= {LATE_HOURS} * 3600000000, false) AS near FROM a) "
+    "SELECT game_id, 'matched' AS status, g AS game_arrival, b AS box_arrival, abs(apart) / 3600000000.0 AS wait_hours "
+    "FROM m WHERE near UNION ALL "
+    "SELECT game_id, 'no box scores', g, NULL, NULL FROM m WHERE NOT near AND g IS NOT NULL UNION ALL "
+    "SELECT game_id, 'no game result', NULL, b, NULL FROM m WHERE NOT near AND b IS NOT NULL"
+)

@@ -81,3 +81,38 @@ def test_late_rows_side_table_matches_counts(spark, odd_dir, scratch):
     side = spark.read.parquet(os.path.join(work, "late_rows"))
     assert side.count() == late_total
     assert set(side.columns) == set(raw.BOX_SCORES_SCHEMA.fieldNames())
+
+
+def test_feeds_match_in_any_order_and_after_a_restart(spark, odd_dir, scratch):
+    landing, work = os.path.join(scratch, "match", "landing"), os.path.join(scratch, "match", "work")
+    # all game results land first, then the box scores, in two runs
+    _land(odd_dir, raw.GAMES, landing, parts=2, upto=2)
+    _land(odd_dir, raw.BOX_SCORES, landing, parts=3, upto=1)
+    streams.feed_arrival_matches(spark, landing, work_dir=work, bytes_per_trigger=1)
+    settled = spark.read.parquet(f"{work}/settled").where("game_id is not null")
+    known = {(r.game_id, r.status) for r in settled.collect()}
+    _land(odd_dir, raw.BOX_SCORES, landing, parts=3, upto=3)
+    final = streams.feed_arrival_matches(spark, landing, work_dir=work, bytes_per_trigger=1)
+    assert_same(final, streams.FEED_ARRIVAL_MATCHES_SQL, odd_dir)
+    # what was reported while box scores were missing still holds, games left alone among it
+    assert known <= {(r.game_id, r.status) for r in final.collect()}
+    assert {status for _, status in known} >= {"matched", "no box scores"}
+
+
+def test_exactly_72_hours_apart_and_still_waiting(spark):
+    start = dt.datetime(2021, 1, 1)
+    late = start + dt.timedelta(hours=72)
+    rows = [
+        (1, raw.GAMES, start), (1, raw.BOX_SCORES, late),
+        (2, raw.GAMES, start), (2, raw.BOX_SCORES, late + dt.timedelta(microseconds=1)),
+        (3, raw.GAMES, start), (4, raw.BOX_SCORES, late),
+    ]  # made-up arrivals
+    arrivals = spark.createDataFrame(rows, "game_id long, feed string, arrival timestamp")
+
+    def found(read_until=None):
+        return sorted((r.game_id, r.status, r.wait_hours) for r in streams.match_arrivals(arrivals, read_until).collect())
+
+    apart = [(1, "matched", 72.0), (2, "no box scores", None), (2, "no game result", None)]
+    assert found() == [*apart, (3, "no box scores", None), (4, "no game result", None)]
+    assert found({raw.GAMES: late, raw.BOX_SCORES: late}) == apart
+    assert found({raw.BOX_SCORES: late + dt.timedelta(seconds=1)}) == [*apart, (3, "no box scores", None)]
