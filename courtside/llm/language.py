@@ -35,22 +35,24 @@ def gram_counts(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.n
 
     An n-gram is its letter codes packed into one integer.  Runs of anything
     but letters count as one space, which may begin or end an n-gram.  Texts of
-    more than a million characters are read in parts, each as if it stood alone.
+    more than a million characters are read in parts that begin with the last
+    two characters before them, so that no n-gram is lost or counted twice.
     """
-    found = [
-        (row, f" {text[first : first + SLICE_CHARS].lower()} ")
-        for row, text in enumerate(texts)
-        for first in range(0, len(text), SLICE_CHARS)
-    ]
+    found = []
+    for row, text in enumerate(texts):
+        text = f" {text.lower()} "
+        for first in range(0, len(text), SLICE_CHARS):
+            before = min(first, 2)
+            found.append((row, text[first - before : first + SLICE_CHARS], before))
     counts = []
-    group: list[tuple[int, str]] = []
+    group: list[tuple[int, str, int]] = []
     size = 0
-    for row, part in [*found, (0, None)]:
+    for row, part, before in [*found, (0, None, 0)]:
         if group and (part is None or size + len(part) > SLICE_CHARS):
             counts.append(count_group(group, letters))
             group, size = [], 0
         if part is not None:
-            group.append((row, part))
+            group.append((row, part, before))
             size += len(part)
     keys = np.concatenate([k for k, _ in counts]) if counts else np.zeros(0, np.int64)
     numbers = np.concatenate([n for _, n in counts]) if counts else np.zeros(0, np.int64)
@@ -60,20 +62,25 @@ def gram_counts(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.n
     return keys >> 3 * LETTER_BITS, keys & ((1 << 3 * LETTER_BITS) - 1), numbers
 
 
-def count_group(group: list[tuple[int, str]], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes = letters[np.frombuffer("".join(p for _, p in group).encode("utf-32-le", "replace"), np.uint32)]
-    rows = np.repeat([r for r, _ in group], [len(p) for _, p in group]) << 3 * LETTER_BITS
+def count_group(group: list[tuple[int, str, int]], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the n-grams that end after the first characters of each (row, part, characters seen before)."""
+    codes = letters[np.frombuffer("".join(p for _, p, _ in group).encode("utf-32-le", "replace"), np.uint32)]
+    sizes = [len(p) for _, p, _ in group]
+    rows = np.repeat([r for r, _, _ in group], sizes) << 3 * LETTER_BITS
+    new = np.ones(len(codes), bool)
+    for first, (_, _, before) in zip(np.cumsum([0, *sizes]), group):
+        new[first : first + before] = False
     space = codes == ord(" ")
     keep = ~(space & np.r_[False, space[:-1]] & (rows == np.r_[-1, rows[:-1]]))
-    codes, rows, space = codes[keep], rows[keep], space[keep]
+    codes, rows, space, new = codes[keep], rows[keep], space[keep], new[keep]
     pair = codes[:-1] << LETTER_BITS | codes[1:]
     triple = codes[:-2] << 2 * LETTER_BITS | pair[1:]
     same = rows[:-2] == rows[2:]
     keys = np.concatenate(
         [
-            (rows | codes)[~space],
-            (rows[1:] | pair)[(rows[1:] == rows[:-1])],
-            (rows[2:] | triple)[same & ~space[1:-1]],
+            (rows | codes)[~space & new],
+            (rows[1:] | pair)[(rows[1:] == rows[:-1]) & new[1:]],
+            (rows[2:] | triple)[same & ~space[1:-1] & new[2:]],
         ]
     )
     return np.unique(keys, return_counts=True)

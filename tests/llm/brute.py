@@ -163,3 +163,27 @@ def source_audit(rows, min_docs=3, limit=200):
             for part, found in (("pair", sorted(pairs)), ("term", terms)):
                 out += [(lang, source, part, item.decode(), -v, k + 1) for k, (v, item) in enumerate(found)]
     return sorted(out)
+
+
+def letter_groups(text: str | None) -> Counter:
+    """Counts of the 1- to 3-letter groups of a text, each as one number of 17 bits a letter."""
+    letters = re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in f" {(text or '').lower()} "))
+    groups = (letters[i : i + n] for n in (1, 2, 3) for i in range(len(letters) - n + 1))
+    kept = (g for g in groups if g != " " and not (len(g) == 3 and g[1] == " "))
+    return Counter(sum(ord(c) << 17 * k for k, c in enumerate(reversed(g))) for g in kept)
+
+
+def language(text: str | None, known: list[tuple[str | None, str]], size: int) -> tuple[str, float]:
+    """The language whose ranking of letter groups is nearest to the text's, and how near it is."""
+
+    def ranking(counts: Counter) -> list[int]:
+        return sorted(counts, key=lambda g: (-counts[g], g))[:size]
+
+    own = ranking(letter_groups(text))
+    costs = []
+    for name in sorted({lang for lang, _ in known if lang}):
+        theirs = ranking(sum((letter_groups(t) for lang, t in known if lang == name), Counter()))
+        place = {g: i for i, g in enumerate(theirs)}
+        costs.append((sum(abs(place[g] - i) if g in place else size for i, g in enumerate(own)), name))
+    cost, name = min(costs)
+    return (name, round(1 - cost / (len(own) * size), 9)) if own else ("und", 0.0)

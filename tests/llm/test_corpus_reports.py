@@ -330,6 +330,24 @@ def test_language_and_quality_on_held_out_documents(spark):
     assert judged.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+@pytest.mark.parametrize("part", [3, 7, 1 << 20])
+def test_letter_groups_of_cut_texts(monkeypatch, part):
+    monkeypatch.setattr(language, "SLICE_CHARS", part)
+    texts = ["", " ", "Ab", "a  --  b", "one, two;  three 4 five", "ÉÉ ñandú!!", "x" * 30, "ab cd " * 9]
+    rows, grams, numbers = language.gram_counts(texts, language.letter_table())
+    found = dict(zip(zip(rows.tolist(), grams.tolist()), numbers.tolist()))
+    assert found == {(i, g): n for i, text in enumerate(texts) for g, n in brute.letter_groups(text).items()}
+
+
+def test_language_equals_plain_ranking(spark):
+    known = [("aa", "the cat sat on the mat"), ("aa", "then that hat"), ("bb", "el gato se sienta"), ("bb", "la mesa ésta"), (None, "x")]
+    texts = ["that cat", "la gata", "THE mesa", "zzz", "12", None, "the the the the"]
+    profiles = language.learn_profiles(spark.createDataFrame(known, "lang string, text string"), size=30)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r.lang_pred, round(r.score, 9)) for r in sorted(language.identify(docs, profiles, size=30).collect())]
+    assert found == [brute.language(text, known, 30) for text in texts]
+
+
 def test_texts_without_letters_and_empty_tables(spark):
     schema = "doc_id long, text string, lang string"
     docs = spark.createDataFrame([(1, None, "aa"), (2, "12 !", "aa"), (3, "word", "aa"), (4, "\U00020020", "aa")], schema)
