@@ -130,7 +130,7 @@ def exact_shares(counts: np.ndarray, total: int, kinds: int) -> np.ndarray:
 
 def compare_sources(terms: pa.Table, groups: pa.Table) -> pa.Table:
     """For each two sources of a language, the excess of the first summed over the given terms."""
-    names, totals = groups["source"].to_pylist(), groups["total"].to_pylist()
+    names, totals = groups["name"].to_pylist(), groups["total"].to_pylist()
     kinds = groups["kinds"][0].as_py() if names else 0
     number = {name: k for k, name in enumerate(names)}
     spelling = terms["term"].combine_chunks().dictionary_encode()
@@ -158,7 +158,7 @@ def source_pairs(terms: DataFrame, groups: DataFrame, buckets: int) -> DataFrame
     bucket = F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
     dealt = terms.select("lang", bucket.alias("bucket"), "source", "term", "n").groupBy("lang", "bucket")
-    sides = groups.select("lang", every.alias("bucket"), "source", "total", "kinds").groupBy("lang", "bucket")
+    sides = groups.select("lang", every.alias("bucket"), F.col("source").alias("name"), "total", "kinds").groupBy("lang", "bucket")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return (
         dealt.cogroup(sides)
