@@ -16,6 +16,7 @@ from courtside.llm.tables import read_documents, text_slices, utf8_bytes
 MULTIPLIER = 0xBF58476D1CE4E5B9
 CORE = 20  # bytes of the anchor that stands for a window
 HELD_BYTES = 32 << 20  # text whose anchors a task gathers before it passes them on
+HELD_CORES = 4 << 20  # anchors that Spark may send to every task
 PARTS = 16  # into which a bucket of passages is cut, to sort one at a time
 NO_ID = (1 << 63) - 1  # stands for a null doc_id: no document comes after it
 
@@ -214,22 +215,43 @@ def shared_cores(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
-def marked_passages(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, bytes, np.ndarray, list[bytes]]]:
-    """(row, id, text, first window, passages) for the anchors that ``cores`` names.
+def crowded_cores(shared: DataFrame, most: int, small: bool) -> DataFrame:
+    """(id, crowded): those of each document's ``cores`` that more than ``most`` documents have.
 
-    A passage is the text of all windows of one anchor.
+    ``small`` says that there are few enough of them for every task to hold.
+    """
+    cores = shared.select("id", F.explode("cores").alias("core"))
+    crowded = cores.groupBy("core").count().where(F.col("count") > most).select("core")
+    found = cores.join(F.broadcast(crowded) if small else crowded, "core")
+    return found.groupBy("id").agg(F.collect_list("core").alias("crowded"))
+
+
+def marked_passages(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray, bytes, np.ndarray, list[bytes]]]:
+    """(row, keys, text, first windows, passages) for the anchors that ``cores`` names.
+
+    A passage is the text of all windows of one anchor, and its key is the
+    anchor's.  Anchors that are ``crowded`` give one passage for each window,
+    with a key of its own, so the texts around a common phrase spread out.
     """
     texts = utf8_bytes(part["text"])
     known = [known_spans(text, lines, length) for text, lines in zip(texts, part["lines"])]
     text, core, first, last = anchors(texts, length, known)
     chosen = np.isin(core, part["cores"].flatten().to_numpy().view(np.uint64))
     text, core, first, last = text[chosen], core[chosen], first[chosen], last[chosen]
+    crowded = np.isin(core, part["crowded"].flatten().to_numpy().view(np.uint64))
+    times = np.where(crowded, last - first + 1, 1)
+    text, core, crowded, last = (np.repeat(x, times) for x in (text, core, crowded, last))
+    first = np.repeat(first - np.cumsum(times) + times, times) + np.arange(len(text))
+    last = np.where(crowded, first, last)
     edges = np.searchsorted(text, np.arange(len(texts) + 1))
     for row, own in enumerate(texts):
         a, b = edges[row], edges[row + 1]
         if a < b:
             spans = zip(first[a:b].tolist(), (last[a:b] + length).tolist())
-            yield row, core[a:b], own, first[a:b], [own[x:y] for x, y in spans]
+            passages = [own[x:y] for x, y in spans]
+            for k in np.flatnonzero(crowded[a:b]).tolist():
+                core[a + k] = xxhash.xxh64_intdigest(passages[k])
+            yield row, core[a:b], own, first[a:b], passages
 
 
 def suffix_buckets(data: np.ndarray, length: int) -> np.ndarray:
@@ -364,7 +386,9 @@ def version(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text)
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 << 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, length: int = 50, bucket_bytes: int = 16 << 20, crowd: int = 10_000
+) -> DataFrame:
     """Add ``repeats`` to ``docs(doc_id, text)``: the byte spans that earlier documents have too.
 
     A byte is in a span if some string of ``length`` bytes that covers it also
@@ -377,7 +401,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 <<
     other window of ``length`` bytes is represented by an anchor inside it.
     Only anchors that several documents share lead to passages, whose suffixes
     are sorted by ``suffix_buckets`` to find equal windows and the first
-    document that has them.
+    document that has them.  Where more than ``crowd`` documents share an
+    anchor, such as a common phrase between different words, its windows are
+    dealt out one by one, so that no task gets all of them.
     """
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text")
@@ -385,7 +411,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 <<
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
     rows = rows.join(known_lines(rows, length), "id", "left")
-    marked = rows.join(shared_cores(rows, length, buckets), "id")
+    shared = shared_cores(rows, length, buckets)
+    # a text has fewer anchors than bytes, which bounds how many can be crowded
+    crowded = crowded_cores(shared, crowd, total // crowd <= HELD_CORES)
+    marked = rows.join(shared, "id").join(crowded, "id", "left")
     owners = first_owners(marked, length, buckets)
     repeats = (
         passage_places(marked, length)

@@ -89,6 +89,37 @@ def test_near_duplicates(spark, source, rows):
     assert collected(got) == sorted([(i, format(p, "016x"), c) for i, p, c in want], key=str)
 
 
+def test_passages_around_a_common_phrase(spark):
+    """The phrase is shorter than a passage; only what repeats around it counts, and no task gets all of it."""
+    chance = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+
+    def filler(n: int) -> str:
+        return "".join(chance.choices(letters, k=n))
+
+    phrase, ends = "as was said in the report before, ", [filler(12) for _ in range(4)]
+    texts = [f"{filler(40)}{chance.choice(ends)}{phrase}{chance.choice(ends)}{filler(40)}" for _ in range(120)]
+    rows = [(k, text) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {r.doc_id: r.repeats for r in substrings.repeated_spans(docs).collect()}
+    assert sum(map(len, want.values())) > 60
+    for k, text in rows:
+        covered = set()
+        for start in range(len(text) - 49):
+            if any(text[start : start + 50] in earlier for earlier in texts[:k]):
+                covered.update(range(start, start + 50))
+        assert covered == {at for span in want[k] for at in range(span.start, span.end)}
+    split = {r.doc_id: r.repeats for r in substrings.repeated_spans(docs, crowd=20).collect()}
+    assert split == want
+
+    known = [[] for _ in texts]
+    anchors = substrings.anchors([x.encode() for x in texts], 50, known)[1]
+    common = [int(x) - (1 << 64) * (int(x) >> 63) for x in set(anchors.tolist()) if (anchors == x).sum() > 20]
+    batch = spark.createDataFrame([(t, [], common, common) for t in texts], "text string, lines array<long>, cores array<long>, crowded array<long>")
+    keys = np.concatenate([x[1] for x in substrings.marked_passages(batch.toArrow().to_batches()[0], 50)])
+    assert common and np.unique(keys, return_counts=True)[1].max() < 20
+
+
 def test_repeated_passages(spark, source, rows):
     assert collected(substrings.repeated_passage_report(spark, source[0])) == sorted(brute.repeats(rows), key=str)
 
