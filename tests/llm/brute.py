@@ -187,3 +187,33 @@ def language(text: str | None, known: list[tuple[str | None, str]], size: int) -
         costs.append((sum(abs(place[g] - i) if g in place else size for i, g in enumerate(own)), name))
     cost, name = min(costs)
     return (name, round(1 - cost / (len(own) * size), 9)) if own else ("und", 0.0)
+
+
+def quality_features(text):
+    """What a document's quality is judged by, character by character and word by word."""
+    data = (text or "").encode()
+    size, words = max(len(data), 1), WORD.findall(lower(text))
+    lines = [x for x in data.split(b"\n") if x.strip(b" \t\n\r\v\f")]
+    kinds = Counter()
+    for c in data:
+        if c in b"ABCDEFGHIJKLMNOPQRSTUVWXYZ":
+            kinds["upper"] += 1
+        elif c in b"0123456789":
+            kinds["digit"] += 1
+        elif c in b",.":
+            kinds["stop"] += 1
+        elif c > 127:
+            kinds["high"] += 1
+        elif c not in b"abcdefghijklmnopqrstuvwxyz \t\n\r\v\f":
+            kinds["other"] += 1
+    shares = [kinds[k] / size for k in ("upper", "digit", "stop", "other", "high")]
+    shares.append(sum(a == b for a, b in zip(words, words[1:])) / max(len(words), 1))
+    shares.append(1 - len(set(lines)) / max(len(lines), 1))
+    return [
+        math.log(1 + len(data)),
+        math.log(1 + len(lines)),
+        *map(math.sqrt, shares),
+        len(set(words)) / max(len(words), 1) ** 0.8,
+        min(size / max(len(words), 1), 40) / 10,
+        float(not words),
+    ]

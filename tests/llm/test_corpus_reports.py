@@ -351,6 +351,28 @@ def test_long_chains_are_joined_in_few_rounds(spark, monkeypatch):
     assert found[0] != found[1000] and len(steps) < 25
 
 
+def test_quality_scores(spark, rows):
+    """Scores equal those of plainly counted features, and the weights are the likeliest ones."""
+    weights = np.linspace(-1, 1, 12)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = quality.score_quality(docs, quality.QualityModel(weights, 0.5)).collect()
+    assert len(got) == len(rows)
+    for (_, text), row in zip(rows, got):
+        odds = np.exp(np.dot(weights, brute.quality_features(text)) - 0.5) * 3 / 7
+        assert row.score == pytest.approx(odds / (1 + odds))
+        assert row.predicted == (row.score >= 0.3)
+
+    # one good and one bad document: every pair has the same gap
+    good, bad = np.array([[1.0, 2.0]]), np.array([[0.0, 0.0]])
+    best = quality.rank_pairs(good, bad, pairs=10, penalty=0.1)
+
+    def loss(w):
+        return np.log1p(np.exp(-(good - bad)[0] @ w)) + 0.05 * w @ w
+
+    nearby = [best + np.array([a, b]) for a in (-0.01, 0, 0.01) for b in (-0.01, 0, 0.01) if a or b]
+    assert all(loss(best) < loss(w) for w in nearby)
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
