@@ -235,7 +235,7 @@ def late_arrival_monitor(
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    return spark.read.parquet(result).select("load_date", "row_count", "late_rows", "max_delay_hours")
+    return read_current(spark, result, daily.schema)
 
 
 def load_volume_windows(

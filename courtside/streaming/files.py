@@ -19,15 +19,15 @@ BYTES_PER_TRIGGER = 64 << 30  # enough work for a large cluster in each micro-ba
 def delivery_stream(
     spark: SparkSession, landing_dir: str, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
-    """New files named ``<table>.parquet`` or ``<table>-*.parquet`` under ``landing_dir``.
+    """New files of ``<table>.parquet`` or ``<table>-*.parquet`` under ``landing_dir``.
 
-    A micro-batch takes files up to ``bytes_per_trigger``, one at least.
+    Each of these is a file, or a folder of part files.  A micro-batch takes
+    files up to ``bytes_per_trigger``, one at least.
     """
     return (
         spark.readStream.schema(raw.DECLARED[table])
         .option("maxBytesPerTrigger", bytes_per_trigger)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(landing_dir)
+        .parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
     )
 
 

@@ -50,6 +50,21 @@ def test_restart_gives_batch_result(spark, odd_dir, scratch, job, sql, table):
     assert_same(job(spark, landing, work_dir=work, bytes_per_trigger=1), sql, odd_dir)
 
 
+FOLDER_CASES = [
+    (streams.late_arrival_monitor, streams.LATE_ARRIVAL_MONITOR_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FOLDER_CASES, ids=[c[0].__name__ for c in FOLDER_CASES])
+def test_feeds_stored_as_folders_of_part_files(spark, odd_dir, scratch, job, sql):
+    base = os.path.join(scratch, f"folders-{job.__name__}")
+    feed = raw.read_declared(spark, odd_dir, raw.BOX_SCORES)
+    feed.repartition(3).write.parquet(raw.table_path(f"{base}/landing", raw.BOX_SCORES))
+    assert_same(job(spark, f"{base}/landing", work_dir=f"{base}/work"), sql, odd_dir)
+    os.makedirs(f"{base}/nothing")
+    assert job(spark, f"{base}/nothing", work_dir=f"{base}/idle").count() == 0
+
+
 @pytest.mark.parametrize("limit,batches", [(1, 3), (1 << 30, 1)])
 def test_micro_batches_are_sized_in_bytes(spark, odd_dir, scratch, limit, batches):
     base = os.path.join(scratch, f"batches-{batches}")
