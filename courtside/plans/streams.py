@@ -33,6 +33,14 @@ from courtside.streaming.files import BYTES_PER_TRIGGER, delivery_stream, run_un
 
 LATE_HOURS = 72
 LEADERS = 10
+LEADER_PARTIALS = T.StructType(
+    [
+        T.StructField("season", T.IntegerType()),
+        T.StructField("personId", T.LongType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("games", T.LongType()),
+    ]
+)
 
 
 def _run_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -320,7 +328,7 @@ def live_scoring_leaders(
 
     run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES, bytes_per_trigger), apply, checkpoint)
     totals = (
-        spark.read.parquet(partials_path)
+        read_current(spark, partials_path, LEADER_PARTIALS)
         .where(F.col("personId").isNotNull())
         .groupBy("season", "personId")
         .agg(F.sum("points").cast("long").alias("points"), F.sum("games").cast("long").alias("games"))
