@@ -41,6 +41,14 @@ LEADER_PARTIALS = T.StructType(
         T.StructField("games", T.LongType()),
     ]
 )
+VOLUME_PARTIALS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
 
 
 def _run_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -279,7 +287,7 @@ def load_volume_windows(
 
     run_until_drained(delivery_stream(spark, source_dir, raw.BOX_SCORES, bytes_per_trigger), record, checkpoint)
     per_kind = (
-        spark.read.parquet(partials)
+        read_current(spark, partials, VOLUME_PARTIALS)
         .groupBy("window_start", "kind")
         .agg(F.count_distinct("id").alias("_ids"), F.sum("rows").alias("_rows"))
     )
