@@ -115,7 +115,7 @@ def top_scorers(spark: SparkSession, source_dir: str, n: int = TOP_SCORERS_LIMIT
     """The 100 player-season rows with the highest PTS, ties broken by the key."""
     use_utc(spark)
     table = build_player_season_stats(
-        raw.read_box_scores(spark, source_dir), raw.read_games(spark, source_dir)
+        raw.read_box_scores(spark, source_dir), raw.read_games(spark, source_dir), by_game=False
     )
     return top_rows_by_points(table, n)
 
