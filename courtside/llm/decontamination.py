@@ -26,8 +26,8 @@ class WindowSearch:
 
     ``shift`` tells for each block of words how far its last occurrence in any
     sequence lies from the end; a block that is in none lets the search jump
-    by almost a whole sequence.  Where the shift is zero, the sequences ending
-    in that block are compared with the document directly.
+    by almost a whole sequence.  Where the shift is zero, the words up to there
+    are looked up among all sequences, so a block that ends many of them costs no more.
     """
 
     def __init__(self, length: int, windows: dict[tuple[bytes, ...], set[str]]) -> None:
@@ -36,12 +36,10 @@ class WindowSearch:
         self.windows = windows
         self.jump = length - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], list[tuple[bytes, ...]]] = defaultdict(list)
         for window in windows:
             for end in range(self.block, length + 1):
                 key = window[end - self.block : end]
                 self.shift[key] = min(self.shift.get(key, self.jump), length - end)
-            self.ending[window[length - self.block :]].append(window)
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """(first word, items) of every occurrence, from left to right."""
@@ -51,10 +49,9 @@ class WindowSearch:
             key = tuple(words[end - block : end])
             move = shift(key, jump)
             if not move:
-                found = tuple(words[end - self.length : end])
-                for window in self.ending[key]:
-                    if window == found:
-                        yield end - self.length, self.windows[window]
+                owners = self.windows.get(tuple(words[end - self.length : end]))
+                if owners is not None:
+                    yield end - self.length, owners
                 move = 1
             end += move
 
