@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtside.llm.tables import in_fold, read_documents, text_slices, utf8_bytes
+from courtside.llm.tables import cut_lineage, in_fold, read_documents, text_slices, utf8_bytes
 
 THRESHOLD = 0.3
 ROOTS = slice(2, 9)  # small shares are told apart better by their square roots
@@ -78,6 +78,59 @@ def rank_pairs(good: np.ndarray, bad: np.ndarray, pairs: int, penalty: float) ->
     return weights
 
 
+def score_column(weights: np.ndarray) -> Column:
+    return sum((F.col("features")[k] * float(w) for k, w in enumerate(weights)), F.lit(0.0))
+
+
+def rank_all(learned: DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights of ``rank_pairs`` for every pair of a good and a bad row of ``learned(quality, features)``.
+
+    Newton steps from ``weights``.  In each, Spark adds up the rows by label and
+    score, in some thousand narrow ranges; what a pair adds depends on its rows'
+    scores alone, so pairs of ranges stand for the pairs of their rows.
+    """
+    size = len(weights)
+    middle = np.array(learned.agg(*[F.avg(F.col("features")[k]) for k in range(size)]).first(), float)
+    columns = [F.col("features")[k] - float(m) for k, m in enumerate(middle)]
+    first, second = np.triu_indices(size)
+    sums = [F.count(F.lit(1)), *map(F.sum, columns), *(F.sum(columns[i] * columns[j]) for i, j in zip(first, second))]
+    named = [column.cast("double").alias(f"sum_{k}") for k, column in enumerate(sums)]
+    for _ in range(30):
+        # ranges of 1/64 around the middle, wider far from it
+        place = F.round(256 * F.asinh((score_column(weights) - float(middle @ weights)) / 4)).alias("place")
+        table = learned.groupBy("quality", place).agg(*named).toPandas().sort_values(["quality", "place"])
+        (n, x, xx), (m, y, yy) = (
+            (rows[:, 0], rows[:, 1 : size + 1], rows[:, size + 1 :])
+            for rows in (table.loc[table["quality"] == label].to_numpy(float)[:, 2:] for label in (1, 0))
+        )
+        lost = 1 / (1 + np.exp(np.clip((x @ weights / n)[:, None] - y @ weights / m, -500, 500)))
+        bend, pairs = lost * (1 - lost), n.sum() * m.sum()
+        slope = ((lost @ m) @ x - (n @ lost) @ y) / pairs - penalty * weights
+        curve = np.zeros((size, size))
+        curve[first, second] = curve[second, first] = (bend @ m) @ xx + (n @ bend) @ yy
+        mixed = x.T @ bend @ y
+        step = np.linalg.solve((curve - mixed - mixed.T) / pairs + penalty * np.eye(size), slope)
+        weights = weights + step
+        if abs(step).max() < 1e-4 * (1 + abs(weights).max()):
+            break
+    return weights
+
+
+def score_at(scores: DataFrame, rank: int) -> float:
+    """The value of ``scores(score)`` that has ``rank`` others before it in order, found by ever narrower ranges."""
+    score = F.col("score")
+    low, high = scores.agg(F.min(score), F.max(score)).first()
+    while low < high:
+        place = F.floor((score - low) / ((high - low) / 4096))
+        ranges = scores.where(score.between(low, high)).groupBy(place.alias("place"))
+        for r in sorted(ranges.agg(F.count(score).alias("n"), F.min(score).alias("low"), F.max(score).alias("high")).collect()):
+            if rank < r.n:
+                low, high = r.low, r.high
+                break
+            rank -= r.n
+    return low
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -87,37 +140,32 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``docs(doc_id, text)`` whose id has a row in ``labels(doc_id, quality)``.
 
-    At most ``max_labels`` labels are used, drawn by a hash of the id.  The
-    threshold is the quantile of the labelled documents' scores that equals
-    the share of rejected ones.  Null labels are skipped; if either label is
-    missing, every document is accepted.
+    Every label counts, and every pair of a good and a bad document.  The
+    search for the weights starts from those that ``pairs`` pairs of at most
+    ``max_labels`` labels give, which saves passes over the rest.  The threshold
+    is the score that as many labelled documents stay under as are labelled
+    bad.  Null labels are skipped; if either label is missing, every document
+    is accepted.
     """
-    drawn = (
-        labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("quality"))
-        .dropna()
-        .orderBy(F.xxhash64("id"), "id", "quality")
-        .limit(max_labels)
-    )
-    rows = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("text"))
+    known = labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("quality"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 8 << 20):
             values = pa.array([features(x).tolist() for x in utf8_bytes(part["text"])], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays(
-                [part["id"].cast(pa.int64()), part["quality"], values], ["id", "quality", "features"]
-            )
-
-    # the drawn labels are bounded by max_labels, so they can always be broadcast
-    found = rows.join(F.broadcast(drawn), "id").select("id", "quality", "text")
-    learned = found.mapInArrow(run, "id long, quality int, features array<double>").toPandas()
-    learned = learned.sort_values("id", kind="stable")
-    values = np.array(learned["features"].tolist()).reshape(len(learned), len(features(b"")))
-    good, bad = values[learned["quality"] == 1], values[learned["quality"] == 0]
-    if not len(good) or not len(bad):
+            yield pa.RecordBatch.from_arrays([part["id"], values], ["id", "features"])
+
+    # texts are turned into a few numbers before the join, so it never moves them
+    found = rows.mapInArrow(run, "id long, features array<double>").join(known.where("quality in (0, 1)"), "id")
+    learned = cut_lineage(found)
+    number = {r.quality: r.n for r in learned.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(number) < 2:
         return QualityModel(np.zeros(len(features(b""))), 0.0)
-    weights = rank_pairs(good, bad, pairs, penalty)
-    centre = float(np.quantile(np.r_[good, bad] @ weights, len(bad) / (len(good) + len(bad))))
-    return QualityModel(weights, centre)
+    drawn = learned.orderBy(F.xxhash64("id"), "id", "quality").limit(max_labels).toPandas()
+    good, bad = (np.array(drawn["features"][drawn["quality"] == label].tolist()) for label in (1, 0))
+    start = rank_pairs(good, bad, pairs, penalty) if len(good) and len(bad) else np.zeros(len(features(b"")))
+    weights = rank_all(learned, start, penalty)
+    return QualityModel(weights, score_at(learned.select(score_column(weights).alias("score")), number[0]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

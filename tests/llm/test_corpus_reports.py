@@ -351,6 +351,25 @@ def test_long_chains_are_joined_in_few_rounds(spark, monkeypatch):
     assert found[0] != found[1000] and len(steps) < 25
 
 
+def test_passages_with_a_common_end_are_looked_up_at_once():
+    """A phrase that ends many passages costs a text full of it no comparison with each."""
+    items = [(str(k), f"p{k} of the") for k in range(20_000)]
+    (search,) = decontamination.build_searches(items, 3)
+    compared = 0
+
+    class Word(bytes):
+        __hash__ = bytes.__hash__
+
+        def __eq__(self, other):
+            nonlocal compared
+            compared += 1
+            return bytes.__eq__(self, other)
+
+    found = list(search.find([Word(w) for w in b"x of the p7 of the".split() * 50]))
+    assert found == [(at, {"7"}) for at in range(3, 300, 6)]
+    assert compared < 5000
+
+
 def test_quality_scores(spark, rows):
     """Scores equal those of plainly counted features, and the weights are the likeliest ones."""
     weights = np.linspace(-1, 1, 12)
@@ -373,6 +392,22 @@ def test_quality_scores(spark, rows):
     assert all(loss(best) < loss(w) for w in nearby)
 
 
+def test_quality_learns_from_every_label(spark):
+    """However few labels the search starts from, the weights are the likeliest for all pairs."""
+    chance = random.Random(3)
+    texts = [" ".join(chance.choices(["Ka", "lo.", "mir", "te", "42", "#"], k=chance.randint(3, 60))) for _ in range(80)]
+    marks = [int(chance.random() < (0.8 if len(text) > 90 else 0.3)) for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, quality int")
+    model = quality.fit_quality(docs, labels, max_labels=9, penalty=0.01)
+    values = np.array([quality.features(text.encode()) for text in texts])
+    good, bad = (values[np.array(marks) == mark] for mark in (1, 0))
+    gaps = (good[:, None] - bad).reshape(-1, values.shape[1])
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ model.weights))) / len(gaps) - 0.01 * model.weights
+    assert abs(slope).max() < 1e-5
+    assert sum(values @ model.weights < model.centre - 1e-9) == len(bad)
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
