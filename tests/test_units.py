@@ -355,3 +355,16 @@ def test_four_factors_on_one_game(spark):
     assert a.ft_rate == pytest.approx(10 / 80)
     assert a.opp_efg_pct == pytest.approx(got["BBB"].efg_pct)
     assert a.opp_tov_pct == pytest.approx(got["BBB"].tov_pct)
+
+
+def test_tasks_keep_their_size_as_tables_grow(spark):
+    from courtside.session import LARGEST_PARTS, TASK_INPUT_BYTES, size_tasks
+
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "12")
+    own.conf.set(LARGEST_PARTS[0], "8m")
+    size_tasks(own, 10 * TASK_INPUT_BYTES)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "12"
+    size_tasks(own, 500 * TASK_INPUT_BYTES)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert [own.conf.get(key) for key in LARGEST_PARTS] == ["8m", str(TASK_INPUT_BYTES)]
