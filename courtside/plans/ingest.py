@@ -32,7 +32,7 @@ from courtside.sources import catalog, raw
 from courtside.sources.sink import write_parquet
 
 REFRESH_LAG = dt.timedelta(days=30)
-BUCKET_BYTES = 256 << 20
+BUCKET_BYTES = 32 << 20  # a task sorts a bucket's rows, which take over ten times the room of the file
 LEAST_BUCKETS = 16
 MOST_BUCKETS = 1 << 16  # Spark refuses tables with more than 100,000
 GAME_ID_OF = {raw.GAMES: "game_id", raw.BOX_SCORES: "gameId"}
