@@ -143,8 +143,8 @@ def fit_quality(
     Every label counts, and every pair of a good and a bad document.  The
     search for the weights starts from those that ``pairs`` pairs of at most
     ``max_labels`` labels give, which saves passes over the rest.  The threshold
-    is the score that as many labelled documents stay under as are labelled
-    bad.  Null labels are skipped; if either label is missing, every document
+    is the quantile of all labelled documents' scores that equals the share of
+    bad ones.  Null labels are skipped; if either label is missing, every document
     is accepted.
     """
     known = labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("quality"))
@@ -165,7 +165,9 @@ def fit_quality(
     good, bad = (np.array(drawn["features"][drawn["quality"] == label].tolist()) for label in (1, 0))
     start = rank_pairs(good, bad, pairs, penalty) if len(good) and len(bad) else np.zeros(len(features(b"")))
     weights = rank_all(learned, start, penalty)
-    return QualityModel(weights, score_at(learned.select(score_column(weights).alias("score")), number[0]))
+    scores = learned.select(score_column(weights).alias("score"))
+    below, above = (score_at(scores, rank) for rank in (number[0] - 1, number[0]))
+    return QualityModel(weights, below + (above - below) * number[1] / (number[0] + number[1]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
