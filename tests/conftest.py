@@ -10,7 +10,9 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from courtside.session import OPEN_FILES
 
 
 def data_root() -> str:
@@ -47,3 +49,16 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture
+def open_files(spark, monkeypatch) -> list[int]:
+    """For each Parquet table written since, how many files its tasks may hold open instead of sorting."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        seen.append(int(spark.conf.get(OPEN_FILES)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
