@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from courtside.functions.expressions import start_year_of_game
 from courtside.plans.nightly import STORED_SEASON, State
-from courtside.session import use_utc
+from courtside.session import unsorted_writes, use_utc
 
 STORED = "box_scores"
 FILE_BYTES = 128 << 20
@@ -86,7 +86,8 @@ def compact(spark: SparkSession, store: str, file_bytes: int = FILE_BYTES) -> Da
         dealt = [s.select("*", season.alias(STORED_SEASON), F.pmod(place, number).alias("_part")) for s in sources]
         rows = dealt[0] if len(dealt) == 1 else dealt[0].unionByName(dealt[1])
         path = state.new_path(STORED)
-        rows.repartition(STORED_SEASON, "_part").drop("_part").write.partitionBy(STORED_SEASON).parquet(path)
+        with unsorted_writes(spark):  # a task may write a whole file of file_bytes
+            rows.repartition(STORED_SEASON, "_part").drop("_part").write.partitionBy(STORED_SEASON).parquet(path)
         source = sources[0] if len(sources) == 1 else sources[0].unionByName(sources[1])
         changes = {(STORED, s): f"{path}/{STORED_SEASON}={s}" for s in parts}
         written = spark.read.schema(schema).parquet(*changes.values())

@@ -54,3 +54,10 @@ def test_large_seasons_get_several_files(spark, small_dir, tmp_path):
         folder = next(tmp_path.glob(f"data/*/*={r.season}"))
         size = sum(f.stat().st_size for f in folder.glob("*.parquet"))
         assert 1 <= r.files_after <= -(-size // limit)
+
+
+def test_seasons_are_rewritten_without_sorting_tasks(spark, small_dir, tmp_path, open_files):
+    raw.read_box_scores(spark, small_dir).write.parquet(f"{tmp_path}/loads")
+    open_files.clear()
+    compaction.compact(spark, str(tmp_path))
+    assert open_files[0] > 1  # the commit record that follows is not partitioned
