@@ -46,7 +46,8 @@ def frequent_groups(box: DataFrame, min_wins: int = MIN_WINS, largest: int = LAR
         )
         if size == 1:
             continue
-        grown = grown.checkpoint()
+        if size < largest:  # the largest groups are only counted
+            grown = grown.checkpoint()
         counted = grown.groupBy("players").agg(F.count(F.lit(1)).alias("games"), F.count_if("win").alias("wins"))
         frequent = counted.where(F.col("wins") >= min_wins).checkpoint()
         levels.append(frequent.select("players", F.lit(size).alias("group_size"), "games", "wins"))
