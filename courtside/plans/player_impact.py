@@ -10,7 +10,7 @@ from courtside.operators.box_scores import TEAM_TOTALS_ID, played, season_of_gam
 from courtside.operators.deliveries import latest_per_key
 from courtside.operators.sequence import running_totals
 from courtside.plans import sql_text
-from courtside.session import checkpoint_root, use_utc
+from courtside.session import checkpoint_root, planned_partitions, use_utc
 from courtside.sources import raw
 
 TOTALS = ("games", "wins", "margin", "margins")
@@ -110,6 +110,12 @@ def court_shares(games: DataFrame, box: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` stored by ``keys``, so that joins on just these keys leave them where they are."""
+    with planned_partitions(rows.sparkSession):
+        return rows.repartition(*keys).sortWithinPartitions(*keys).checkpoint()
+
+
 def solve_ridge(rows: DataFrame, targets: DataFrame, penalty: float, tolerance: float, most_steps: int = 500) -> DataFrame:
     """(season_id, personId, value) minimising the squared errors of each season plus ``penalty`` times the squares.
 
@@ -117,19 +123,21 @@ def solve_ridge(rows: DataFrame, targets: DataFrame, penalty: float, tolerance:
     matrix, ``targets(game_id, margin)`` what its rows should sum to.  The
     home advantage bears no penalty.  Conjugate gradients: a step joins the
     entries with the current direction and adds up twice, by game and by player, so nothing
-    but a few sums per season passes through the driver.  A season is done
+    but a few sums per season passes through the driver.  The entries are stored
+    once by player and once by game, so a step shuffles only sums.  A season is done
     when no value can be off by more than about ``tolerance``.
     """
+    of_player, of_game = dealt_by(rows, *UNKNOWN), dealt_by(rows, "game_id")
     held = F.when(F.col("personId") == HOME, 0.0).otherwise(penalty)
-    start = rows.join(targets, "game_id").groupBy(*UNKNOWN).agg(
+    start = of_game.join(targets, "game_id").groupBy(*UNKNOWN).agg(
         F.sum(F.col("x") * F.col("margin")).alias("rest"), (F.sum(F.col("x") ** 2)).alias("diagonal")
     )
     state = start.withColumns({"diagonal": F.col("diagonal") + held, "value": F.lit(0.0)})
     state = state.withColumn("step", F.col("rest") / F.col("diagonal")).checkpoint()
     rest, image, step, scale = (F.col(c) for c in ("rest", "image", "step", "diagonal"))
     for _ in range(most_steps):
-        by_game = rows.join(state.select(*UNKNOWN, "step"), [*UNKNOWN]).groupBy("game_id").agg(F.sum(F.col("x") * step).alias("t"))
-        images = rows.join(by_game, "game_id").groupBy(*UNKNOWN).agg(F.sum(F.col("x") * F.col("t")).alias("image"))
+        by_game = of_player.join(state.select(*UNKNOWN, "step"), [*UNKNOWN]).groupBy("game_id").agg(F.sum(F.col("x") * step).alias("t"))
+        images = of_game.join(by_game, "game_id").groupBy(*UNKNOWN).agg(F.sum(F.col("x") * F.col("t")).alias("image"))
         state = state.join(images, [*UNKNOWN]).withColumn("image", image + held * step).checkpoint()
         sums = state.groupBy("season_id").agg(
             F.sum(rest * rest).alias("left"),
@@ -169,7 +177,7 @@ def rate_impact(games: DataFrame, box: DataFrame, penalty: float = 10.0, toleran
     shares = court_shares(games, box).checkpoint()
     targets = shares.groupBy("season_id", "game_id").agg(F.first("margin").alias("margin"))
     home = targets.select("season_id", "game_id", F.lit(HOME).cast("long").alias("personId"), F.lit(1.0).alias("x"))
-    rows = shares.select("season_id", "game_id", "personId", "x").union(home).checkpoint()
+    rows = shares.select("season_id", "game_id", "personId", "x").union(home)
     impact = solve_ridge(rows, targets.select("game_id", "margin"), penalty, tolerance)
     played_in = shares.groupBy(*UNKNOWN).agg(F.count_distinct("game_id").alias("games"), F.sum("minutes").alias("minutes"))
     return played_in.join(impact, [*UNKNOWN]).withColumnRenamed("value", "impact")

@@ -164,3 +164,12 @@ def test_impact_against_a_direct_solution(spark, odd_dir):
         assert own.minutes.to_numpy() == pytest.approx(rows.groupby("personId").minutes.sum().to_numpy())
         seen += len(own)
     assert seen == len(found) > 0
+
+
+def test_stored_entries_are_not_shuffled_again(spark, scratch):
+    rows = spark.range(300).selectExpr("id % 7 AS game_id", "id AS personId", "1.0D AS x")
+    stored = player_impact.dealt_by(rows, "game_id")
+    sums = spark.range(7).selectExpr("id AS game_id", "2.0D AS t").hint("shuffle_merge")
+    joined = stored.join(sums, "game_id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert joined.selectExpr("sum(x * t)").first()[0] == 600
